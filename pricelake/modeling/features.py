@@ -181,3 +181,79 @@ def regression_metrics(predictions: DataFrame) -> DataFrame:
     )
 
 
+
+
+# Reference SQL (DuckDB, tables as views) of the feature tables.
+LABEL_ENCODE_SQL = """
+SELECT 'city' AS kind, city_id AS label, CAST(row_number() OVER (ORDER BY city_id) - 1 AS INTEGER) AS code
+FROM (SELECT DISTINCT city_id FROM silver_prices WHERE city_id IS NOT NULL)
+UNION ALL
+SELECT 'fuel', fuel_type, CAST(row_number() OVER (ORDER BY fuel_type) - 1 AS INTEGER)
+FROM (SELECT DISTINCT fuel_type FROM silver_prices WHERE fuel_type IS NOT NULL)
+"""
+
+CALENDAR_FEATURES_SQL = """
+SELECT city_id, applicable_on, fuel_type,
+       CAST(isodow(applicable_on) - 1 AS INTEGER) AS day_of_week,
+       CAST(day(applicable_on) AS INTEGER) AS day_of_month,
+       CAST(month(applicable_on) AS INTEGER) AS month,
+       CAST(year(applicable_on) AS INTEGER) AS year,
+       CAST(date_diff('day', (SELECT min(applicable_on) FROM silver_prices), applicable_on) AS INTEGER) AS days_since_start
+FROM silver_prices
+"""
+
+FEATURE_MATRIX_SQL = """
+WITH c AS (SELECT city_id, CAST(row_number() OVER (ORDER BY city_id) - 1 AS INTEGER) AS city_encoded
+           FROM (SELECT DISTINCT city_id FROM silver_prices)),
+f AS (SELECT fuel_type, CAST(row_number() OVER (ORDER BY fuel_type) - 1 AS INTEGER) AS fuel_encoded
+      FROM (SELECT DISTINCT fuel_type FROM silver_prices)),
+s AS (SELECT min(applicable_on) AS start FROM silver_prices)
+SELECT p.city_id, p.applicable_on, p.fuel_type, c.city_encoded, f.fuel_encoded,
+       CAST(isodow(p.applicable_on) - 1 AS INTEGER) AS day_of_week,
+       CAST(day(p.applicable_on) AS INTEGER) AS day_of_month,
+       CAST(month(p.applicable_on) AS INTEGER) AS month,
+       CAST(year(p.applicable_on) AS INTEGER) AS year,
+       CAST(date_diff('day', s.start, p.applicable_on) AS INTEGER) AS days_since_start,
+       CAST(p.retail_price AS DOUBLE) AS label
+FROM silver_prices p JOIN c USING (city_id) JOIN f USING (fuel_type) CROSS JOIN s
+WHERE p.retail_price IS NOT NULL
+"""
+
+TRAIN_TEST_SPLIT_SQL = """
+SELECT city_id, applicable_on, fuel_type,
+       CASE WHEN ('0x' || substr(md5('42|' || city_id || '|' || strftime(applicable_on, '%Y-%m-%d') || '|' || fuel_type), 1, 8))::UBIGINT
+                 <= 858993459 THEN 'test' ELSE 'train' END AS split
+FROM silver_prices WHERE retail_price IS NOT NULL
+"""
+
+FUTURE_GRID_SQL = """
+WITH c AS (SELECT city_id, CAST(row_number() OVER (ORDER BY city_id) - 1 AS INTEGER) AS city_encoded
+           FROM (SELECT DISTINCT city_id FROM silver_prices)),
+f AS (SELECT fuel_type, CAST(row_number() OVER (ORDER BY fuel_type) - 1 AS INTEGER) AS fuel_encoded
+      FROM (SELECT DISTINCT fuel_type FROM silver_prices)),
+s AS (SELECT min(applicable_on) AS start, max(applicable_on) AS last FROM silver_prices),
+d AS (SELECT CAST(g AS DATE) AS forecast_date, s.start
+      FROM s, generate_series(s.last + INTERVAL 1 DAY, s.last + INTERVAL 365 DAY, INTERVAL 1 DAY) t(g))
+SELECT d.forecast_date, c.city_id, f.fuel_type, c.city_encoded, f.fuel_encoded,
+       CAST(isodow(d.forecast_date) - 1 AS INTEGER) AS day_of_week,
+       CAST(day(d.forecast_date) AS INTEGER) AS day_of_month,
+       CAST(month(d.forecast_date) AS INTEGER) AS month,
+       CAST(year(d.forecast_date) AS INTEGER) AS year,
+       CAST(date_diff('day', d.start, d.forecast_date) AS INTEGER) AS days_since_start
+FROM d CROSS JOIN c CROSS JOIN f
+"""
+
+BASELINE_REGRESSION_METRICS_SQL = """
+WITH m AS (SELECT city_id, applicable_on, fuel_type, CAST(retail_price AS DOUBLE) AS label,
+                  CASE WHEN ('0x' || substr(md5('42|' || city_id || '|' || strftime(applicable_on, '%Y-%m-%d') || '|' || fuel_type), 1, 8))::UBIGINT
+                       <= 858993459 THEN 'test' ELSE 'train' END AS split
+           FROM silver_prices WHERE retail_price IS NOT NULL),
+tr AS (SELECT city_id, fuel_type, avg(label) AS sm FROM m WHERE split = 'train' GROUP BY ALL),
+g AS (SELECT avg(label) AS gm FROM m WHERE split = 'train'),
+t AS (SELECT m.label, coalesce(tr.sm, g.gm) AS prediction FROM m LEFT JOIN tr USING (city_id, fuel_type) CROSS JOIN g
+      WHERE m.split = 'test')
+SELECT 'series_mean' AS model, count(*) AS n_test, round(avg(abs(label - prediction)), 2) AS mae,
+       round(sqrt(avg((label - prediction) ^ 2)), 2) AS rmse,
+       CASE WHEN var_pop(label) > 0 THEN round(1 - sum((label - prediction) ^ 2) / (var_pop(label) * count(*)), 4) END AS r2
+FROM t
+"""

@@ -98,3 +98,28 @@ def key_uniqueness_audit(bronze: DataFrame, silver: DataFrame, gold: DataFrame)
         .unionByName(repeated_keys(silver, "silver_prices", schemas.SILVER_KEY))
         .unionByName(repeated_keys(gold, "state_analytics", schemas.GOLD_KEY))
     )
+
+
+# Reference SQL (DuckDB, tables as views) of the repeated-key audit.
+KEY_UNIQUENESS_AUDIT_SQL = """
+WITH b AS (SELECT city_id, applicable_on, count(*) AS occ, count(DISTINCT (city_id, city_name, state_id, state_name,
+                  country_id, applicable_on, raw_data, ingestion_timestamp)) AS d
+           FROM bronze_prices GROUP BY ALL),
+s AS (SELECT city_id, applicable_on, fuel_type, count(*) AS occ,
+             count(DISTINCT (city_id, city_name, state_id, state_name, applicable_on, fuel_type, retail_price,
+                   price_change, change_interval, retail_unit, currency, processed_timestamp)) AS d
+      FROM silver_prices GROUP BY ALL),
+g AS (SELECT state_id, report_date, fuel_type, count(*) AS occ,
+             count(DISTINCT (state_id, state_name, report_date, fuel_type, avg_price, min_price, max_price,
+                   price_std_dev, city_count, computed_timestamp)) AS d
+      FROM state_analytics GROUP BY ALL)
+SELECT 'bronze_prices' AS table_name,
+       coalesce(city_id, '') || '|' || coalesce(strftime(applicable_on, '%Y-%m-%d'), '') AS key_text,
+       occ AS occurrences, d AS distinct_rows FROM b WHERE occ > 1
+UNION ALL
+SELECT 'silver_prices', coalesce(city_id, '') || '|' || coalesce(strftime(applicable_on, '%Y-%m-%d'), '') || '|' ||
+       coalesce(fuel_type, ''), occ, d FROM s WHERE occ > 1
+UNION ALL
+SELECT 'state_analytics', coalesce(state_id, '') || '|' || coalesce(strftime(report_date, '%Y-%m-%d'), '') || '|' ||
+       coalesce(fuel_type, ''), occ, d FROM g WHERE occ > 1
+"""

@@ -223,3 +223,92 @@ def quality_metrics(bronze: DataFrame, silver: DataFrame, gold: DataFrame, run_i
             "bronze_to_silver_ratio"
         ),
     )
+
+
+def _mean_sql(expr: str, scale: int = 2) -> str:
+    """DuckDB text of the exact mean of a 2-place decimal, rounded half away from zero."""
+    units = f"sum(CAST({expr} * 100 AS HUGEINT)) * {10 ** (scale - 2)}"
+    n = f"count({expr})"
+    return (
+        f"CAST(sign({units}) * ((2 * abs({units}) + {n}) // (2 * {n})) / {10 ** scale} "
+        f"AS DECIMAL(10,{scale}))"
+    )
+
+
+# Reference SQL (DuckDB, tables as views) of the exploration reports.
+FUEL_COMPARISON_SQL = f"""
+SELECT fuel_type, {_mean_sql('retail_price')} AS avg_price, min(retail_price) AS min_price,
+       max(retail_price) AS max_price
+FROM silver_prices GROUP BY fuel_type
+"""
+
+DATASET_PROFILE_SQL = """
+SELECT count(*) AS row_count, 8 AS column_count, min(applicable_on) AS first_date,
+       max(applicable_on) AS last_date, count(DISTINCT city_id) AS city_count,
+       count(DISTINCT fuel_type) AS fuel_count
+FROM silver_prices
+"""
+
+NUMERIC_SUMMARY_SQL = f"""
+SELECT 'retail_price' AS column_name, count(retail_price) AS count,
+       CAST({_mean_sql('retail_price')} AS DOUBLE) AS mean, round(stddev_samp(retail_price), 2) AS std,
+       CAST(min(retail_price) AS DOUBLE) AS min, CAST(max(retail_price) AS DOUBLE) AS max
+FROM silver_prices
+UNION ALL
+SELECT 'price_change', count(price_change), CAST({_mean_sql('price_change')} AS DOUBLE),
+       round(stddev_samp(price_change), 2), CAST(min(price_change) AS DOUBLE), CAST(max(price_change) AS DOUBLE)
+FROM silver_prices
+"""
+
+PRICE_DISTRIBUTION_SQL = """
+WITH p AS (SELECT fuel_type, CAST(retail_price AS DOUBLE) AS price FROM silver_prices WHERE retail_price IS NOT NULL),
+q AS (SELECT fuel_type, count(*) AS n, quantile_cont(price, 0.25) AS q1, quantile_cont(price, 0.5) AS median,
+             quantile_cont(price, 0.75) AS q3 FROM p GROUP BY fuel_type),
+f AS (SELECT *, q1 - 1.5 * (q3 - q1) AS lo, q3 + 1.5 * (q3 - q1) AS hi FROM q)
+SELECT f.fuel_type, f.n, f.q1, f.median, f.q3,
+       min(p.price) FILTER (WHERE p.price >= f.lo) AS lower_whisker,
+       max(p.price) FILTER (WHERE p.price <= f.hi) AS upper_whisker,
+       count(*) FILTER (WHERE p.price < f.lo OR p.price > f.hi) AS outliers
+FROM f JOIN p USING (fuel_type)
+GROUP BY f.fuel_type, f.n, f.q1, f.median, f.q3
+"""
+
+SILVER_PREVIEW_SQL = """
+SELECT city_id, city_name, applicable_on, fuel_type, retail_price, price_change
+FROM silver_prices
+ORDER BY applicable_on DESC, city_id, fuel_type, processed_timestamp DESC, retail_price DESC NULLS LAST
+LIMIT 12
+"""
+
+GOLD_PREVIEW_SQL = """
+SELECT state_name, fuel_type, avg_price, min_price, max_price, city_count
+FROM state_analytics
+ORDER BY state_name ASC NULLS LAST, fuel_type, report_date, state_id
+LIMIT 12
+"""
+
+LATEST_PRICE_SQL = """
+SELECT city_id, fuel_type, max(applicable_on) AS latest_date,
+       arg_max(retail_price, (applicable_on, processed_timestamp, retail_price)) AS current_price
+FROM silver_prices WHERE retail_price IS NOT NULL
+GROUP BY city_id, fuel_type
+"""
+
+PRICE_SERIES_SQL = """
+SELECT city_id, city_name, fuel_type, applicable_on, retail_price
+FROM silver_prices WHERE fuel_type IN ('petrol', 'diesel')
+"""
+
+LAYER_COUNTS_SQL = """
+SELECT 'Bronze' AS layer, count(*) AS records, 'Raw provider history items, one per city and day' AS description FROM bronze_prices
+UNION ALL SELECT 'Silver', count(*), 'Normalized prices, one per city, day and fuel' FROM silver_prices
+UNION ALL SELECT 'Gold', count(*), 'State statistics per day and fuel' FROM state_analytics
+"""
+
+QUALITY_METRICS_SQL = """
+WITH c AS (SELECT (SELECT count(*) FROM bronze_prices) AS b, (SELECT count(*) FROM silver_prices) AS s,
+                  (SELECT count(*) FROM state_analytics) AS g)
+SELECT 'etl_quality_run-2025-02-01' AS run_name, b AS bronze_records, s AS silver_records, g AS gold_records,
+       s / greatest(b, 1) AS bronze_to_silver_ratio
+FROM c
+"""

@@ -194,3 +194,62 @@ def national_summary(gold: DataFrame) -> DataFrame:
         F.coalesce(F.col("_max").cast("double"), zero).alias("national_max"),
         F.coalesce(F.col("_cities").cast("long"), F.lit(0).cast("long")).alias("total_cities"),
     )
+
+
+# Reference SQL (DuckDB, tables as views).  Means and slopes are computed in
+# integer units and rounded half away from zero: sign(a) * ((2|a| + b) // 2b).
+STATE_ANALYTICS_SQL = """
+WITH p AS (SELECT *, CAST(retail_price * 100 AS HUGEINT) AS c FROM silver_prices WHERE retail_price IS NOT NULL),
+g AS (SELECT state_id, max(state_name) AS state_name, applicable_on AS report_date, fuel_type,
+             sum(c) AS s, count(*) AS n, min(retail_price) AS min_price, max(retail_price) AS max_price,
+             stddev_samp(retail_price) AS sd, count(DISTINCT city_id) AS city_count
+      FROM p GROUP BY state_id, applicable_on, fuel_type)
+SELECT state_id, state_name, report_date, fuel_type,
+       CAST(sign(s) * ((2 * abs(s) + n) // (2 * n)) / 100 AS DECIMAL(10,2)) AS avg_price,
+       min_price, max_price,
+       CAST(CASE WHEN n > 1 THEN round(sd, 4) END AS DECIMAL(10,4)) AS price_std_dev,
+       CAST(city_count AS INTEGER) AS city_count
+FROM g
+"""
+
+NATIONAL_SUMMARY_SQL = """
+WITH l AS (SELECT * FROM state_analytics WHERE report_date = (SELECT max(report_date) FROM state_analytics)),
+g AS (SELECT fuel_type, report_date, sum(CAST(avg_price * 100 AS HUGEINT)) AS s, count(avg_price) AS n,
+             min(min_price) AS mn, max(max_price) AS mx, sum(city_count) AS cities
+      FROM l GROUP BY fuel_type, report_date)
+SELECT fuel_type, report_date,
+       coalesce(CASE WHEN n > 0 THEN CAST(sign(s) * ((2 * abs(s) + n) // (2 * n)) / 100 AS DOUBLE) END, 0) AS national_avg,
+       coalesce(CAST(mn AS DOUBLE), 0) AS national_min,
+       coalesce(CAST(mx AS DOUBLE), 0) AS national_max,
+       coalesce(CAST(cities AS BIGINT), 0) AS total_cities
+FROM g
+"""
+
+PRICE_TRENDS_SQL = """
+WITH p AS (
+  SELECT *, CAST(date_diff('day', DATE '2024-12-20', applicable_on) AS HUGEINT) AS x,
+         CAST(retail_price * 100 AS HUGEINT) AS y
+  FROM silver_prices
+  WHERE retail_price IS NOT NULL AND applicable_on >= DATE '2024-12-20' - INTERVAL 30 DAY),
+g AS (
+  SELECT city_id, max(city_name) AS city_name, max(state_id) AS state_id, fuel_type,
+         min(applicable_on) AS trend_start_date, max(applicable_on) AS trend_end_date,
+         count(*) AS n, sum(x) AS sx, sum(x * x) AS sxx, sum(y) AS sy, sum(x * y) AS sxy,
+         sum(CAST(price_change * 100 AS HUGEINT)) AS cs, count(price_change) AS cn,
+         max(retail_price) - min(retail_price) AS total_change,
+         arg_max(retail_price, (-epoch(applicable_on), processed_timestamp, retail_price)) AS start_price,
+         arg_max(retail_price, (epoch(applicable_on), processed_timestamp, retail_price)) AS end_price
+  FROM p GROUP BY city_id, fuel_type HAVING count(*) >= 5),
+s AS (SELECT *, n * sxy - sx * sy AS num, n * sxx - sx * sx AS den FROM g),
+r AS (SELECT *,
+        CASE WHEN den > 0 THEN sign(num) * ((2 * abs(num * 10000) + den * 86400) // (2 * den * 86400)) END AS sec6
+      FROM s)
+SELECT city_id, city_name, state_id, fuel_type, trend_start_date, trend_end_date,
+       CAST(n AS INTEGER) AS days_count,
+       CAST(CASE WHEN den > 0 THEN sign(sec6) * ((2 * abs(sec6) + 100) // 200) / 10000 END AS DECIMAL(10,4)) AS price_trend_slope,
+       CAST(CASE WHEN den > 0 THEN sign(num) * ((2 * abs(num * 100) + den) // (2 * den)) / 10000 END AS DECIMAL(10,4)) AS slope_per_day,
+       CAST(CASE WHEN cn > 0 THEN sign(cs) * ((2 * abs(cs * 100) + cn) // (2 * cn)) / 10000 END AS DECIMAL(10,4)) AS avg_daily_change,
+       CAST(total_change AS DECIMAL(10,2)) AS total_change,
+       start_price, end_price, CAST(end_price - start_price AS DECIMAL(10,2)) AS net_change
+FROM r
+"""

@@ -62,3 +62,24 @@ def request_plan(locations: DataFrame) -> DataFrame:
 def request_plan_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Endpoints planned from the location list of ``source_dir``."""
     return request_plan(read_table(spark, source_dir, "locations"))
+
+
+# Reference SQL (DuckDB) for the endpoint plan.
+REQUEST_PLAN_SQL = """
+WITH k AS (
+  SELECT state_id, city_id,
+    CASE WHEN kind = 'history' AND state_id IS NOT NULL AND city_id IS NOT NULL THEN 'history'
+         WHEN kind = 'today' AND state_id IS NOT NULL AND city_id IS NOT NULL THEN 'today_city'
+         WHEN kind = 'today' AND state_id IS NOT NULL AND city_id IS NULL THEN 'today_state'
+         WHEN kind = 'today' AND state_id IS NULL AND city_id IS NULL THEN 'today_all' END AS endpoint_kind
+  FROM locations)
+SELECT DISTINCT
+  CASE endpoint_kind WHEN 'history' THEN 'history/india/' || state_id || '/' || city_id
+                     WHEN 'today_city' THEN 'today/india/' || state_id || '/' || city_id
+                     WHEN 'today_state' THEN 'today/india/' || state_id
+                     ELSE 'today/india' END AS endpoint,
+  endpoint_kind,
+  state_id,
+  city_id
+FROM k WHERE endpoint_kind IS NOT NULL
+"""

@@ -45,3 +45,10 @@ def layer_scan(silver: DataFrame) -> DataFrame:
 def layer_scan_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver's analysis columns read from ``source_dir``."""
     return layer_scan(read_table(spark, source_dir, "silver_prices"))
+
+
+# Reference SQL (DuckDB, tables as views) for the analysis scan.
+LAYER_SCAN_SQL = """
+SELECT city_id, city_name, state_id, state_name, applicable_on, fuel_type, retail_price, price_change
+FROM silver_prices
+"""
