@@ -10,7 +10,10 @@ Both model families see the seven features as plain numbers.
 
 The grid search scores every combination by five-fold cross-validated R^2
 (folds from ``features.with_fold``), runs several fits concurrently, and
-refits each family's winner on all training rows.  Results (the score table
+refits each family's winner on all training rows.  Boosted combinations
+that differ only in their round count share one fit per fold: the model
+after r rounds is a prefix of the longest run, and its validation loss comes
+from ``evaluateEachIteration``.  Results (the score table
 and both refitted models) are saved under the shared work folder, keyed by a
 fingerprint of the silver contents, so scoring, evaluation and forecasting
 jobs reuse them instead of tuning again.
@@ -23,7 +26,6 @@ import itertools
 import json
 from dataclasses import dataclass
 
-from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import (
     GBTRegressionModel,
@@ -31,7 +33,6 @@ from pyspark.ml.regression import (
     RandomForestRegressionModel,
     RandomForestRegressor,
 )
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,6 +41,8 @@ from pricelake.modeling.features import FEATURE_COLUMNS, FOLDS, KEY, with_fold,
 
 SEED = 42
 MAX_BINS = 64
+# Histogram memory per tree-level pass; larger values grow more nodes per pass.
+TREE_MEMORY_MB = 1024
 GBT_MIN_ROWS_PER_LEAF = 20
 # Child-size bound that stands for "split a node only when it holds s rows".
 MIN_SPLIT_TO_CHILD = {2: 1, 5: 3, 10: 5}
@@ -68,6 +71,8 @@ def forest(n_estimators: int, max_depth: int, min_samples_split: int) -> RandomF
         bootstrap=True,
         subsamplingRate=1.0,
         maxBins=MAX_BINS,
+        maxMemoryInMB=TREE_MEMORY_MB,
+        cacheNodeIds=True,
         seed=SEED,
     )
 
@@ -81,6 +86,8 @@ def boosted(n_estimators: int, max_depth: int, learning_rate: float) -> GBTRegre
         lossType="squared",
         featureSubsetStrategy="all",
         maxBins=MAX_BINS,
+        maxMemoryInMB=TREE_MEMORY_MB,
+        cacheNodeIds=True,
         seed=SEED,
     )
 
@@ -111,27 +118,75 @@ def boosted_trees(features: DataFrame, params: dict | None = None) -> DataFrame:
     return fit_and_score(features, boosted(**p))[1]
 
 
-def _grid(family: str, grid: dict):
+def _grid(grid: dict):
     names = list(grid)
     for values in itertools.product(*[grid[n] for n in names]):
         yield dict(zip(names, values))
 
 
-def _param_maps(family: str, grid: dict):
-    if family == "random_forest":
-        est = forest(**FOREST_DEFAULT)
-        maps = [
-            {est.numTrees: g["n_estimators"], est.maxDepth: g["max_depth"],
-             est.minInstancesPerNode: MIN_SPLIT_TO_CHILD.get(g["min_samples_split"], max(1, g["min_samples_split"] // 2))}
-            for g in _grid(family, grid)
-        ]
-    else:
-        est = boosted(**BOOSTED_DEFAULT)
-        maps = [
-            {est.maxIter: g["n_estimators"], est.maxDepth: g["max_depth"], est.stepSize: g["learning_rate"]}
-            for g in _grid(family, grid)
-        ]
-    return est, maps, list(_grid(family, grid))
+def _r2(scored: DataFrame, prediction: str = "prediction") -> float:
+    """1 - SSE/SST of a scored fold, SST around the fold's own mean."""
+    err = F.col("label") - F.col(prediction)
+    row = scored.agg(F.sum(err * err).alias("sse"), (F.var_pop("label") * F.count(F.lit(1))).alias("sst")).first()
+    return float("nan") if not row["sst"] else 1.0 - row["sse"] / row["sst"]
+
+
+def _boosted_fold_scores(train: DataFrame, valid: DataFrame, base: dict, rounds: list[int]) -> list[tuple]:
+    """One fit with the most rounds; R^2 after each requested round count.
+
+    Without row or feature subsampling boosting is deterministic, so the
+    model after r rounds is exactly the one a fit with r rounds produces;
+    ``evaluateEachIteration`` gives its validation loss (mean squared error).
+    """
+    model = boosted(max(rounds), base["max_depth"], base["learning_rate"]).fit(train)
+    losses = model.evaluateEachIteration(valid, "squared")
+    var = valid.agg(F.var_pop("label")).first()[0] or 0.0
+    out = []
+    for r in rounds:
+        r2 = float("nan") if var == 0 else 1.0 - losses[r - 1] / var
+        out.append(({**base, "n_estimators": r}, r2))
+    return out
+
+
+def _forest_fold_scores(train: DataFrame, valid: DataFrame, base: dict) -> list[tuple]:
+    model = forest(base["n_estimators"], base["max_depth"], base["min_samples_split"]).fit(train)
+    return [(base, _r2(model.transform(valid)))]
+
+
+def cross_validate(
+    train: DataFrame, forest_grid: dict, boosted_grid: dict, parallelism: int = 8
+) -> list[tuple]:
+    """Mean five-fold R^2 of every combination: ``(model, params, cv_r2)`` in grid order.
+
+    Folds are fitted concurrently from a thread pool (each fit is itself a
+    distributed Spark job); boosted round counts share one fit per fold.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    tasks = []
+    for fold in range(FOLDS):
+        fit_on = train.where(F.col("fold") != fold)
+        valid = train.where(F.col("fold") == fold)
+        for combo in _grid(forest_grid):
+            tasks.append(("random_forest", lambda c=combo, t=fit_on, v=valid: _forest_fold_scores(t, v, c)))
+        rounds = sorted(boosted_grid["n_estimators"])
+        rest = {k: v for k, v in boosted_grid.items() if k != "n_estimators"}
+        for base in _grid(rest):
+            tasks.append(
+                ("boosted_trees", lambda b=base, t=fit_on, v=valid, r=rounds: _boosted_fold_scores(t, v, b, r))
+            )
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        results = list(pool.map(lambda task: (task[0], task[1]()), tasks))
+    sums: dict[tuple, list[float]] = {}
+    for family, scored in results:
+        for params, r2 in scored:
+            sums.setdefault((family, json.dumps(params, sort_keys=True)), []).append(r2)
+    rows = []
+    for family, grid in (("random_forest", forest_grid), ("boosted_trees", boosted_grid)):
+        for combo in _grid(grid):
+            scores = sums[(family, json.dumps(combo, sort_keys=True))]
+            rows.append((family, combo, sum(scores) / len(scores)))
+    return rows
 
 
 @dataclass
@@ -171,36 +226,24 @@ def grid_search(
             pass
     rows = _assembled(with_fold(with_split(features).where(F.col("split") == "train")))
     train = rows.select("features", "label", "fold").persist()
-    evaluator = RegressionEvaluator(metricName="r2")
-    score_rows, models = [], {}
-    for family, grid in (("random_forest", forest_grid), ("boosted_trees", boosted_grid)):
-        est, maps, combos = _param_maps(family, grid)
-        cv = CrossValidator(
-            estimator=est,
-            estimatorParamMaps=maps,
-            evaluator=evaluator,
-            numFolds=FOLDS,
-            foldCol="fold",
-            parallelism=parallelism,
-            seed=SEED,
-        )
-        fitted = cv.fit(train)
-        models[family] = fitted.bestModel
-        for combo, score in zip(combos, fitted.avgMetrics):
-            score_rows.append(
-                (
-                    family,
-                    combo["n_estimators"],
-                    combo["max_depth"],
-                    combo.get("min_samples_split"),
-                    combo.get("learning_rate"),
-                    float(score),
-                )
-            )
+    scored = cross_validate(train, forest_grid, boosted_grid, parallelism)
+    score_rows = [
+        (family, p["n_estimators"], p["max_depth"], p.get("min_samples_split"), p.get("learning_rate"), float(r2))
+        for family, p, r2 in scored
+    ]
+    scores = spark.createDataFrame(score_rows, CV_COLUMNS)
+    scores.write.mode("overwrite").parquet(f"{path}/cv_scores")
+    best = {r["model"]: r for r in _winners(spark.read.parquet(f"{path}/cv_scores")).collect()}
+    fit_rows = train.select("features", "label")
+    rf = best["random_forest"]
+    forest(rf["n_estimators"], rf["max_depth"], rf["min_samples_split"]).fit(fit_rows).write().overwrite().save(
+        f"{path}/random_forest"
+    )
+    gb = best["boosted_trees"]
+    boosted(gb["n_estimators"], gb["max_depth"], gb["learning_rate"]).fit(fit_rows).write().overwrite().save(
+        f"{path}/boosted_trees"
+    )
     train.unpersist()
-    spark.createDataFrame(score_rows, CV_COLUMNS).write.mode("overwrite").parquet(f"{path}/cv_scores")
-    models["random_forest"].write().overwrite().save(f"{path}/random_forest")
-    models["boosted_trees"].write().overwrite().save(f"{path}/boosted_trees")
     return _load(spark, path)
 
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pricelake import schemas
 from pricelake.functions import json as J
 from pricelake.operators.upsert import collapse_latest, keyed_merge
+from pricelake.sources.payloads import spread
 
 NAME_LIMIT = 100
 COUNTRY_ID = "india"
@@ -40,23 +41,17 @@ def _too_long(*cols: Column) -> Column:
     return out
 
 
-def payload_units(payloads: DataFrame) -> DataFrame:
-    """Every payload-level reject and every history item of status-200 payloads.
-
-    Columns: ``payload_id, position, city_id, city_name, state_id, state_name,
-    applicable_on, raw_data, reasons``.  Rows with an empty ``reasons`` array
-    are bronze candidates.  Copies of a landed payload yield identical rows;
-    ``distinct_units`` removes them.
-    """
+def _decoded(payloads: DataFrame) -> DataFrame:
+    """Status-200 payloads with their identity fields and history array decoded once."""
     body = F.col("body")
-    usable = payloads.where(F.col("status_code") == 200).select(
+    usable = spread(payloads.where(F.col("status_code") == 200)).select(
         "payload_id", body, J.parse(body).alias("_doc")
     )
     doc = F.col("_doc")
     is_obj = doc.isNotNull() & J.is_object_text(body)
     history = J.member(doc, "history")
     items = J.as_array(history)
-    staged = usable.select(
+    return usable.select(
         "payload_id",
         is_obj.alias("_is_obj"),
         F.when(is_obj, history.isNotNull() & items.isNull()).alias("_bad_history"),
@@ -67,7 +62,10 @@ def payload_units(payloads: DataFrame) -> DataFrame:
         J.string_member(doc, "stateName").alias("state_name"),
     )
 
-    payload_rejects = staged.where(~F.col("_is_obj") | F.col("_bad_history")).select(
+
+def _payload_level(decoded: DataFrame) -> DataFrame:
+    """Whole-payload rejects: not a JSON object, or history present but not an array."""
+    return decoded.where(~F.col("_is_obj") | F.col("_bad_history")).select(
         "payload_id",
         F.lit(None).cast("int").alias("position"),
         F.lit(None).cast("string").alias("city_id"),
@@ -79,7 +77,10 @@ def payload_units(payloads: DataFrame) -> DataFrame:
         _reasons((~F.col("_is_obj"), "not_json"), (F.col("_bad_history"), "history_not_array")).alias("reasons"),
     )
 
-    exploded = staged.where(F.col("_is_obj") & ~F.col("_bad_history")).select(
+
+def _item_level(decoded: DataFrame) -> DataFrame:
+    """Every history item of the usable payloads with its (possibly empty) reasons."""
+    exploded = decoded.where(F.col("_is_obj") & ~F.col("_bad_history")).select(
         "payload_id",
         "city_id",
         "city_name",
@@ -92,7 +93,7 @@ def payload_units(payloads: DataFrame) -> DataFrame:
     item_is_obj = F.coalesce(raw.startswith("{"), F.lit(False))
     date_text = F.when(item_is_obj, J.string_member(item, "applicableOn"))
     date = F.try_to_date(date_text, "yyyy-MM-dd")
-    item_rows = exploded.select(
+    return exploded.select(
         "payload_id",
         F.col("position").cast("int").alias("position"),
         "city_id",
@@ -109,7 +110,24 @@ def payload_units(payloads: DataFrame) -> DataFrame:
             (_too_long(F.col("city_id"), F.col("city_name"), F.col("state_id"), F.col("state_name")), "too_long"),
         ).alias("reasons"),
     )
-    return payload_rejects.unionByName(item_rows)
+
+
+def payload_units(payloads: DataFrame) -> DataFrame:
+    """Every payload-level reject and every history item of status-200 payloads.
+
+    Columns: ``payload_id, position, city_id, city_name, state_id, state_name,
+    applicable_on, raw_data, reasons``.  Rows with an empty ``reasons`` array
+    are bronze candidates.  Copies of a landed payload yield identical rows;
+    ``distinct_units`` removes them.  Materialise the result when both
+    rejects and candidates are needed, or each use decodes the bodies again.
+    """
+    decoded = _decoded(payloads)
+    return _payload_level(decoded).unionByName(_item_level(decoded))
+
+
+def accepted_items(payloads: DataFrame) -> DataFrame:
+    """Bronze candidates only (the item path alone, each body decoded once)."""
+    return _item_level(_decoded(payloads)).where(F.size("reasons") == 0).drop("reasons")
 
 
 def distinct_units(units: DataFrame) -> DataFrame:
@@ -125,8 +143,7 @@ def payload_rejects(payloads: DataFrame) -> DataFrame:
 
 def bronze_flatten(payloads: DataFrame) -> DataFrame:
     """One bronze candidate per accepted history item of the landed payloads."""
-    units = payload_units(payloads).where(F.size("reasons") == 0).drop("reasons")
-    return distinct_units(units)
+    return distinct_units(accepted_items(payloads))
 
 
 def collapse_incoming(items: DataFrame) -> DataFrame:
@@ -178,13 +195,13 @@ def bronze_merge(stored: DataFrame, incoming: DataFrame, run_ts: Column) -> Data
 
 def bronze_upsert(stored: DataFrame, payloads: DataFrame, run_ts: Column) -> DataFrame:
     """The bronze table after merging ``payloads`` into ``stored`` (both as read)."""
-    accepted = payload_units(payloads).where(F.size("reasons") == 0)
-    return bronze_merge(collapse_stored(stored), collapse_incoming(accepted), run_ts)
+    return bronze_merge(collapse_stored(stored), collapse_incoming(accepted_items(payloads)), run_ts)
 
 
 __all__ = [
     "bronze_flatten",
     "bronze_merge",
+    "accepted_items",
     "bronze_upsert",
     "collapse_incoming",
     "collapse_stored",

@@ -60,19 +60,16 @@ def _number(value: Column) -> tuple[Column, Column, Column]:
     return F.when(ok, rounded.cast("decimal(10,2)")), not_numeric, out_of_range
 
 
-def fuel_units(bronze_items: DataFrame) -> DataFrame:
-    """Every fuel row and every item-level reject of collapsed bronze rows.
-
-    Columns: the normalized columns plus ``reasons`` (empty for good rows).
-    Item-level rejects carry a NULL ``fuel_type``.
-    """
+def _fuel_objects(bronze_items: DataFrame) -> DataFrame:
     doc = J.parse(F.col("raw_data"))
-    staged = bronze_items.select(
+    return bronze_items.select(
         "city_id", "city_name", "state_id", "state_name", "applicable_on", J.member(doc, "fuel").alias("_fuel")
     )
+
+
+def _item_rejects(staged: DataFrame) -> DataFrame:
     fuel = F.col("_fuel")
-    fuel_map = J.as_object(fuel)
-    item_rejects = staged.where(fuel.isNotNull() & fuel_map.isNull()).select(
+    return staged.where(fuel.isNotNull() & J.as_object(fuel).isNull()).select(
         "city_id",
         "city_name",
         "state_id",
@@ -81,6 +78,10 @@ def fuel_units(bronze_items: DataFrame) -> DataFrame:
         *[F.lit(None).cast(t).alias(c) for c, t in _NULL_FUEL_COLUMNS],
         F.array(F.lit("fuel_not_object")).alias("reasons"),
     )
+
+
+def _fuel_rows(staged: DataFrame) -> DataFrame:
+    fuel_map = J.as_object(F.col("_fuel"))
     members = staged.where(fuel_map.isNotNull()).select(
         "city_id",
         "city_name",
@@ -90,8 +91,7 @@ def fuel_units(bronze_items: DataFrame) -> DataFrame:
         F.explode(fuel_map).alias("fuel_type", "_value"),
     )
     value = F.col("_value")
-    value_obj = J.as_object(value).isNotNull()
-    body = F.when(value_obj, value)
+    body = F.when(J.as_object(value).isNotNull(), value)
     price, price_nan, price_oor = _number(J.member(body, "retailPrice"))
     change, change_nan, change_oor = _number(J.member(body, "retailPriceChange"))
     flags = [
@@ -103,7 +103,7 @@ def fuel_units(bronze_items: DataFrame) -> DataFrame:
     reasons = F.array_sort(
         F.array_compact(F.array(*[F.when(F.coalesce(c, F.lit(False)), F.lit(code)) for c, code in flags]))
     )
-    rows = members.select(
+    return members.select(
         "city_id",
         "city_name",
         "state_id",
@@ -117,7 +117,23 @@ def fuel_units(bronze_items: DataFrame) -> DataFrame:
         J.text_member(body, "currency").alias("currency"),
         reasons.alias("reasons"),
     )
-    return item_rejects.unionByName(rows)
+
+
+def fuel_units(bronze_items: DataFrame) -> DataFrame:
+    """Every fuel row and every item-level reject of collapsed bronze rows.
+
+    Columns: the normalized columns plus ``reasons`` (empty for good rows).
+    Item-level rejects carry a NULL ``fuel_type``.  Materialise the result
+    when both parts are needed, or each use parses the items again.
+    """
+    staged = _fuel_objects(bronze_items)
+    return _item_rejects(staged).unionByName(_fuel_rows(staged))
+
+
+def fuel_rows(bronze_items: DataFrame) -> DataFrame:
+    """Good typed fuel rows only (the fuel path alone)."""
+    rows = _fuel_rows(_fuel_objects(bronze_items))
+    return rows.where(F.size("reasons") == 0).select(*NORMALIZED_COLUMNS)
 
 
 _NULL_FUEL_COLUMNS = [
@@ -132,8 +148,7 @@ _NULL_FUEL_COLUMNS = [
 
 def silver_normalize(bronze: DataFrame) -> DataFrame:
     """Typed fuel rows of the stored bronze table, one per ``(city_id, applicable_on, fuel_type)``."""
-    units = fuel_units(collapse_stored(bronze))
-    return units.where(F.size("reasons") == 0).select(*NORMALIZED_COLUMNS)
+    return fuel_rows(collapse_stored(bronze))
 
 
 def silver_rejects(bronze: DataFrame) -> DataFrame:

@@ -133,8 +133,10 @@ def bronze_flatten(spark: SparkSession, source_dir: str) -> DataFrame:
     return B.bronze_flatten(_t(spark, source_dir, "payloads"))
 
 
-def _store(spark: SparkSession, source_dir: str, label: str, layers: tuple[str, ...]) -> LayerStore:
-    return LayerStore.create(spark, label).import_layers(source_dir, layers)
+def _store(
+    spark: SparkSession, source_dir: str, label: str, layers: tuple[str, ...], keyed: bool = True
+) -> LayerStore:
+    return LayerStore.create(spark, label).import_layers(source_dir, layers, keyed=keyed)
 
 
 def bronze_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -193,15 +195,14 @@ def daily_state_prices(spark: SparkSession, source_dir: str) -> DataFrame:
     city and day (last item's JSON, first names), their fuel rows are typed as
     in silver, and the priced rows are aggregated per state, day and fuel.
     """
-    units = B.payload_units(_t(spark, source_dir, "payloads"))
-    items = B.collapse_incoming(units.where(F.size("reasons") == 0))
-    fuel_rows = S.fuel_units(items).where(F.size("reasons") == 0)
-    return G.state_analytics(fuel_rows)
+    items = B.collapse_incoming(B.accepted_items(_t(spark, source_dir, "payloads")))
+    return G.state_analytics(S.fuel_rows(items))
 
 
 def state_analytics_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """The gold state table after the gold stage merged fresh statistics."""
-    store = _store(spark, source_dir, "gold-upsert", ("silver", "gold_state"))
+    # The statistics are defined over silver as stored, repeated rows included.
+    store = _store(spark, source_dir, "gold-upsert", ("silver", "gold_state"), keyed=False)
     R.aggregate_to_gold(store, PARAMS)
     return store.read("gold_state")
 
@@ -214,7 +215,7 @@ def trend_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def aggregate_to_gold(spark: SparkSession, source_dir: str) -> DataFrame:
-    store = _store(spark, source_dir, "aggregate", ("silver", "gold_state", "run_log"))
+    store = _store(spark, source_dir, "aggregate", ("silver", "gold_state", "run_log"), keyed=False)
     R.aggregate_to_gold(store, PARAMS)
     return R.run_rows(store, PARAMS, ["aggregate_to_gold"])
 

@@ -58,9 +58,6 @@ class LayerStore:
         self.spark = prepare(spark)
         self.root = root.rstrip("/")
         self.files_per_partition = files_per_partition
-        for name in LAYOUT:
-            if not self._exists(self.path(name)):
-                self._write_empty(name)
 
     @classmethod
     def create(cls, spark: SparkSession, label: str = "store", **kwargs) -> "LayerStore":
@@ -85,16 +82,12 @@ class LayerStore:
         hpath, fs = self._fs(path)
         fs.delete(hpath, True)
 
-    def _write_empty(self, name: str) -> None:
-        schema, part, _ = LAYOUT[name]
-        writer = self.spark.createDataFrame([], schema).write.mode("overwrite")
-        if part:
-            writer = writer.partitionBy(part)
-        writer.parquet(self.path(name))
-
     # -- reads ---------------------------------------------------------------------------
     def read(self, name: str) -> DataFrame:
+        """The table as stored; a table never written yet reads as empty."""
         schema, _, _ = LAYOUT[name]
+        if not self._exists(self.path(name)):
+            return self.spark.createDataFrame([], schema)
         df = self.spark.read.schema(schema).parquet(self.path(name))
         return df.select(*schema.fieldNames())
 
@@ -131,15 +124,22 @@ class LayerStore:
         )
         self._delete_own(staging)
 
-    def replace(self, name: str, df: DataFrame) -> None:
-        """Overwrite the whole table; an empty ``df`` leaves it empty."""
+    def replace(self, name: str, df: DataFrame, reads_self: bool = False) -> None:
+        """Overwrite the whole table; an empty ``df`` leaves it empty.
+
+        ``reads_self`` marks a ``df`` computed from this table, which is then
+        written to a staging copy first.
+        """
         schema, part, _ = LAYOUT[name]
-        staging, staged = self._stage(name, df)
-        writer = self._layout(name, staged).write.mode("overwrite")
+        staging = None
+        if reads_self:
+            staging, df = self._stage(name, df)
+        writer = self._layout(name, df).write.mode("overwrite")
         if part:
             writer = writer.partitionBy(part)
         writer.parquet(self.path(name))
-        self._delete_own(staging)
+        if staging:
+            self._delete_own(staging)
 
     def append(self, name: str, df: DataFrame) -> None:
         _, part, _ = LAYOUT[name]
@@ -158,18 +158,27 @@ class LayerStore:
         self._delete_own(path)
 
     # -- import of stored tables -------------------------------------------------------
-    def import_layers(self, source_dir: str, layers: tuple[str, ...] = ("bronze", "silver", "gold_state", "run_log")) -> "LayerStore":
+    def import_layers(
+        self,
+        source_dir: str,
+        layers: tuple[str, ...] = ("bronze", "silver", "gold_state", "run_log"),
+        keyed: bool = True,
+    ) -> "LayerStore":
         """Load stored tables of a source folder into the store.
 
-        Keyed layers hold one row per key, so repeated stored keys collapse to
-        the latest row (greatest time stamp, ties by the other columns);
-        the run log is copied as it is.
+        With ``keyed`` the bronze and silver layers hold one row per key, so
+        repeated stored keys collapse to the latest row (greatest time stamp,
+        ties by the other columns).  Without it they are copied as stored,
+        repeats included, for jobs defined over the table exactly as it is.
+        The gold state table and the run log are copied as they are.
         """
         spark = self.spark
         if "bronze" in layers:
-            self.replace("bronze", collapse_stored(read_table(spark, source_dir, "bronze_prices")))
+            bronze = read_table(spark, source_dir, "bronze_prices")
+            self.replace("bronze", collapse_stored(bronze) if keyed else bronze)
         if "silver" in layers:
-            self.replace("silver", collapse_stored_silver(read_table(spark, source_dir, "silver_prices")))
+            silver = read_table(spark, source_dir, "silver_prices")
+            self.replace("silver", collapse_stored_silver(silver) if keyed else silver)
         if "gold_state" in layers:
             self.replace("gold_state", read_table(spark, source_dir, "state_analytics"))
         if "run_log" in layers:

@@ -53,8 +53,7 @@ def _batch_params(params: R.RefreshParams, batch_id: int) -> R.RefreshParams:
 
 def _touched_dates(spark: SparkSession, payloads: DataFrame) -> DataFrame:
     """Distinct dates of a batch's accepted items (bounded by the calendar)."""
-    units = B.payload_units(payloads).where(F.size("reasons") == 0)
-    return units.select("applicable_on").distinct()
+    return B.accepted_items(payloads).select("applicable_on").distinct()
 
 
 def run_stream(
