@@ -49,8 +49,14 @@ def dense_codes(labels: DataFrame, column: str, partitions: int | None = None) -
     return codes, total
 
 
-def attach(rows: DataFrame, codes: DataFrame, n_codes: int, on: str) -> DataFrame:
-    """Join codes to rows, broadcasting the code table only when it is small enough."""
+def attach(rows: DataFrame, codes: DataFrame, n_codes: int, on: str, code: str) -> DataFrame:
+    """Join codes to rows; a label without a code fails the job instead of getting one.
+
+    The code table is broadcast only when it is small enough, otherwise the
+    join shuffles.
+    """
     side = F.broadcast(codes) if n_codes <= BROADCAST_CODES_MAX else codes
-    return rows.join(side, on, "left")
+    joined = rows.join(side, on, "left")
+    unseen = F.raise_error(F.concat(F.lit(f"unseen {on} label: "), F.coalesce(F.col(on), F.lit("NULL"))))
+    return joined.withColumn(code, F.coalesce(F.col(code), unseen.cast("int")))
 

@@ -76,8 +76,8 @@ def feature_matrix(silver: DataFrame, encoders: Encoders | None = None) -> DataF
     """Features and label of every silver row that has a price, repeats included."""
     enc = encoders or fit_encoders(silver)
     rows = silver.where(F.col("retail_price").isNotNull()).select(*KEY, "retail_price")
-    rows = attach(rows, enc.cities, enc.n_cities, "city_id")
-    rows = attach(rows, enc.fuels, enc.n_fuels, "fuel_type")
+    rows = attach(rows, enc.cities, enc.n_cities, "city_id", "city_encoded")
+    rows = attach(rows, enc.fuels, enc.n_fuels, "fuel_type", "fuel_encoded")
     cols = calendar_columns(F.col("applicable_on"), F.lit(enc.start))
     return rows.select(
         *KEY,

@@ -8,7 +8,6 @@ contents and reuses the saved result afterwards.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pricelake.modeling import features as FE
 from pricelake.modeling import forecast as FC
@@ -99,7 +98,7 @@ def _forecast(spark: SparkSession, source_dir: str) -> DataFrame:
 def forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """The scored grid, written once to the work folder and read back."""
     store = LayerStore.create(spark, "forecast")
-    path, written = store.staging_table("forecast", _forecast(spark, source_dir))
+    _, written = store.staging_table("forecast", _forecast(spark, source_dir))
     return written
 
 

@@ -21,6 +21,7 @@ jobs reuse them instead of tuning again.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import itertools
 import json
@@ -43,6 +44,11 @@ SEED = 42
 MAX_BINS = 64
 # Histogram memory per tree-level pass; larger values grow more nodes per pass.
 TREE_MEMORY_MB = 1024
+# Boosting checkpoints its running predictions every this many rounds.
+CHECKPOINT_EVERY = 50
+# Rows per partition of a cached training set; small sets use few partitions
+# so each tree-level job schedules few tasks, large sets use every core.
+ROWS_PER_TRAINING_PARTITION = 50_000
 GBT_MIN_ROWS_PER_LEAF = 20
 # Child-size bound that stands for "split a node only when it holds s rows".
 MIN_SPLIT_TO_CHILD = {2: 1, 5: 3, 10: 5}
@@ -72,7 +78,7 @@ def forest(n_estimators: int, max_depth: int, min_samples_split: int) -> RandomF
         subsamplingRate=1.0,
         maxBins=MAX_BINS,
         maxMemoryInMB=TREE_MEMORY_MB,
-        cacheNodeIds=True,
+        checkpointInterval=CHECKPOINT_EVERY,
         seed=SEED,
     )
 
@@ -87,7 +93,7 @@ def boosted(n_estimators: int, max_depth: int, learning_rate: float) -> GBTRegre
         featureSubsetStrategy="all",
         maxBins=MAX_BINS,
         maxMemoryInMB=TREE_MEMORY_MB,
-        cacheNodeIds=True,
+        checkpointInterval=CHECKPOINT_EVERY,
         seed=SEED,
     )
 
@@ -96,12 +102,37 @@ def _assembled(rows: DataFrame) -> DataFrame:
     return assembler().transform(rows)
 
 
-def fit_and_score(features: DataFrame, estimator) -> tuple[object, DataFrame]:
+def _cached_training_rows(rows: DataFrame) -> DataFrame:
+    """Cache training rows in as many partitions as their size calls for (at least 2)."""
+    n = rows.count()
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    parts = max(2, min(cores, -(-n // ROWS_PER_TRAINING_PARTITION)))
+    cached = rows.repartition(parts).persist()
+    cached.count()
+    return cached
+
+
+def within_training_range(scored: DataFrame, train: DataFrame) -> DataFrame:
+    """Clamp forest predictions to the training label range.
+
+    A forest predicts means of training labels, so this only removes
+    floating-point excursions (averaging equal labels can land 1e-13 below
+    them) and keeps the range guarantee exact.
+    """
+    lo, hi = train.agg(F.min("label"), F.max("label")).first()
+    if lo is None:
+        return scored
+    return scored.withColumn("prediction", F.least(F.greatest("prediction", F.lit(lo)), F.lit(hi)))
+
+
+def fit_and_score(features: DataFrame, estimator, clamp: bool = False) -> tuple[object, DataFrame]:
     """Fit on the training split; return the model and the scored test rows."""
     rows = _assembled(with_split(features))
-    train = rows.where(F.col("split") == "train").select("features", "label").persist()
+    train = _cached_training_rows(rows.where(F.col("split") == "train").select("features", "label"))
     model = estimator.fit(train)
     scored = model.transform(rows.where(F.col("split") == "test")).select(*KEY, "label", "prediction")
+    if clamp:
+        scored = within_training_range(scored, train)
     train.unpersist()
     return model, scored
 
@@ -109,7 +140,7 @@ def fit_and_score(features: DataFrame, estimator) -> tuple[object, DataFrame]:
 def random_forest(features: DataFrame, params: dict | None = None) -> DataFrame:
     """Test rows scored by a forest (100 trees, depth 10, minimum split 2 by default)."""
     p = {**FOREST_DEFAULT, **(params or {})}
-    return fit_and_score(features, forest(**p))[1]
+    return fit_and_score(features, forest(**p), clamp=True)[1]
 
 
 def boosted_trees(features: DataFrame, params: dict | None = None) -> DataFrame:
@@ -153,30 +184,68 @@ def _forest_fold_scores(train: DataFrame, valid: DataFrame, base: dict) -> list[
     return [(base, _r2(model.transform(valid)))]
 
 
+def _task_id(family: str, params: dict, fold: int) -> str:
+    text = json.dumps([family, params, fold], sort_keys=True).encode()
+    return hashlib.md5(text).hexdigest()[:16]
+
+
 def cross_validate(
-    train: DataFrame, forest_grid: dict, boosted_grid: dict, parallelism: int = 8
+    train: DataFrame,
+    forest_grid: dict,
+    boosted_grid: dict,
+    parallelism: int = 8,
+    progress_dir: str | None = None,
 ) -> list[tuple]:
     """Mean five-fold R^2 of every combination: ``(model, params, cv_r2)`` in grid order.
 
-    Folds are fitted concurrently from a thread pool (each fit is itself a
-    distributed Spark job); boosted round counts share one fit per fold.
+    Fits run concurrently from a thread pool (each fit is itself a
+    distributed Spark job), longest first; boosted round counts share one fit
+    per fold.  With ``progress_dir`` every finished (fit, fold) result is
+    saved there at once and reused by a later call, so an interrupted search
+    resumes instead of starting over.
     """
     from concurrent.futures import ThreadPoolExecutor
 
+    spark = train.sparkSession
+    done: dict[str, list] = {}
+    if progress_dir:
+        try:
+            for row in spark.read.parquet(f"{progress_dir}/*").collect():
+                done[row["task"]] = json.loads(row["scores"])
+        except Exception:
+            done = {}
+
     tasks = []
     for fold in range(FOLDS):
         fit_on = train.where(F.col("fold") != fold)
         valid = train.where(F.col("fold") == fold)
         for combo in _grid(forest_grid):
-            tasks.append(("random_forest", lambda c=combo, t=fit_on, v=valid: _forest_fold_scores(t, v, c)))
+            cost = combo["n_estimators"] * combo["max_depth"]
+            run = functools.partial(_forest_fold_scores, fit_on, valid, combo)
+            tasks.append((cost, "random_forest", _task_id("random_forest", combo, fold), run))
         rounds = sorted(boosted_grid["n_estimators"])
         rest = {k: v for k, v in boosted_grid.items() if k != "n_estimators"}
         for base in _grid(rest):
-            tasks.append(
-                ("boosted_trees", lambda b=base, t=fit_on, v=valid, r=rounds: _boosted_fold_scores(t, v, b, r))
-            )
+            cost = max(rounds) * base["max_depth"] * 4
+            run = functools.partial(_boosted_fold_scores, fit_on, valid, base, rounds)
+            tasks.append((cost, "boosted_trees", _task_id("boosted_trees", {**base, "rounds": rounds}, fold), run))
+
+    def execute(task):
+        _, family, task_id, run = task
+        if task_id in done:
+            return family, [(p, r2) for p, r2 in done[task_id]]
+        scored = run()
+        if progress_dir:
+            payload = json.dumps([[p, r2] for p, r2 in scored])
+            spark.createDataFrame([(task_id, payload)], "task string, scores string").write.mode(
+                "overwrite"
+            ).parquet(f"{progress_dir}/{task_id}")
+        return family, scored
+
+    # Longest fits first, so the pool does not end waiting on one of them.
+    tasks.sort(key=lambda task: -task[0])
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        results = list(pool.map(lambda task: (task[0], task[1]()), tasks))
+        results = list(pool.map(execute, tasks))
     sums: dict[tuple, list[float]] = {}
     for family, scored in results:
         for params, r2 in scored:
@@ -201,17 +270,21 @@ class Tuned:
 
 
 def _fingerprint(features: DataFrame) -> str:
+    """Order-independent content fingerprint: row count and sums of two bounded row hashes."""
+    bound = F.lit(2_147_483_647)
     row = features.agg(
-        F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64(*features.columns)).cast("string").alias("h")
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.pmod(F.xxhash64(*features.columns), bound)).alias("a"),
+        F.sum(F.pmod(F.hash(*features.columns), bound)).alias("b"),
     ).first()
-    return f"{row['n']}-{row['h']}".replace("-", "m")
+    return f"{row['n']}-{row['a']}-{row['b']}"
 
 
 def grid_search(
     features: DataFrame,
     forest_grid: dict = FOREST_GRID,
     boosted_grid: dict = BOOSTED_GRID,
-    parallelism: int = 8,
+    parallelism: int = 16,
     reuse: bool = True,
 ) -> Tuned:
     """Five-fold CV over both grids, winners refitted on all training rows, results saved."""
@@ -225,8 +298,8 @@ def grid_search(
         except Exception:
             pass
     rows = _assembled(with_fold(with_split(features).where(F.col("split") == "train")))
-    train = rows.select("features", "label", "fold").persist()
-    scored = cross_validate(train, forest_grid, boosted_grid, parallelism)
+    train = _cached_training_rows(rows.select("features", "label", "fold"))
+    scored = cross_validate(train, forest_grid, boosted_grid, parallelism, progress_dir=f"{path}/cv_progress")
     score_rows = [
         (family, p["n_estimators"], p["max_depth"], p.get("min_samples_split"), p.get("learning_rate"), float(r2))
         for family, p, r2 in scored
@@ -280,10 +353,13 @@ def _load(spark: SparkSession, path: str) -> Tuned:
 
 def holdout_predictions(features: DataFrame, tuned: Tuned) -> DataFrame:
     """Two rows per test row: the actual price and each tuned model's prediction."""
-    test = _assembled(with_split(features).where(F.col("split") == "test"))
+    split = with_split(features)
+    test = _assembled(split.where(F.col("split") == "test"))
     out = None
     for name, model in (("random_forest", tuned.forest), ("boosted_trees", tuned.boosted)):
         scored = model.transform(test).select(*KEY, "label", F.lit(name).alias("model"), "prediction")
+        if name == "random_forest":
+            scored = within_training_range(scored, split.where(F.col("split") == "train"))
         out = scored if out is None else out.unionByName(scored)
     return out
 

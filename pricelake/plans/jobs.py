@@ -10,7 +10,7 @@ source folder is never modified and every call starts from the same state.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricelake.operators import audit as A
@@ -82,16 +82,18 @@ def price_series(spark: SparkSession, source_dir: str) -> DataFrame:
 def layer_showcase(spark: SparkSession, source_dir: str) -> DataFrame:
     """The exploration report: previews, fuel comparison and layer counts in one table.
 
-    One row per report line: ``section``, ``line`` (order within the
-    section) and ``content``, the line's columns as JSON.
+    One row per report line: ``section``, ``line`` (1-based position within
+    the section, in the section's display order) and ``content``, the line's
+    columns as JSON.  Every section is small (a top-k or a per-fuel or
+    per-layer summary), so numbering lines with a window is cheap.
     """
     bronze = _t(spark, source_dir, "bronze_prices")
     silver = _t(spark, source_dir, "silver_prices")
     gold = _t(spark, source_dir, "state_analytics")
     sections = [
-        ("bronze_preview", E.bronze_preview(bronze), ["applicable_on", "city_id"]),
-        ("silver_preview", E.silver_preview(silver), ["applicable_on", "city_id", "fuel_type"]),
-        ("gold_preview", E.gold_preview(gold), ["state_name", "fuel_type"]),
+        ("bronze_preview", E.bronze_preview(bronze), [F.col("applicable_on").desc(), F.col("city_id")]),
+        ("silver_preview", E.silver_preview(silver), [F.col("applicable_on").desc(), "city_id", "fuel_type"]),
+        ("gold_preview", E.gold_preview(gold), [F.col("state_name").asc_nulls_last(), "fuel_type"]),
         ("fuel_comparison", E.fuel_comparison(silver), ["fuel_type"]),
         ("layer_counts", E.layer_counts(bronze, silver, gold), ["layer"]),
     ]
@@ -99,12 +101,11 @@ def layer_showcase(spark: SparkSession, source_dir: str) -> DataFrame:
     for name, df, order in sections:
         part = df.select(
             F.lit(name).alias("section"),
+            F.row_number().over(Window.partitionBy(F.lit(name)).orderBy(*order)).alias("line"),
             F.to_json(F.struct(*df.columns)).alias("content"),
-            *[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)],
         )
-        part = part.select("section", "content", F.struct(*[f"_o{i}" for i in range(len(order))]).alias("_order"))
-        out = part if out is None else out.unionByName(part, allowMissingColumns=True)
-    return out.select("section", "content")
+        out = part if out is None else out.unionByName(part)
+    return out
 
 
 # -- payloads and bronze ------------------------------------------------------------------

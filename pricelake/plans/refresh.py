@@ -103,6 +103,13 @@ def _quarantine(stage: str, unit: Column, df: DataFrame, payload_id: Column, pos
     )
 
 
+def _split_counts(units: DataFrame) -> tuple[int, int]:
+    """(accepted, rejected) unit counts in one pass."""
+    rejected = F.size("reasons") > 0
+    row = units.agg(F.count_if(~rejected).alias("ok"), F.count_if(rejected).alias("bad")).first()
+    return int(row["ok"] or 0), int(row["bad"] or 0)
+
+
 def _run_stage(store: LayerStore, params: RefreshParams, task_id: str, layer: str, body) -> Row:
     start = _now()
     try:
@@ -125,8 +132,7 @@ def extract_to_bronze(store: LayerStore, payloads: DataFrame, params: RefreshPar
         staging, units = store.staging_table("bronze_units", B.payload_units(payloads))
         rejects = B.distinct_units(units.where(F.size("reasons") > 0))
         accepted = units.where(F.size("reasons") == 0)
-        n_items = B.distinct_units(accepted).count()
-        n_rejects = rejects.count()
+        n_items, n_rejects = _split_counts(B.distinct_units(units))
         n_fetch_failed = (
             payloads.where(is_failure(F.col("status_code"))).select("payload_id").distinct().count()
         )
@@ -170,8 +176,7 @@ def transform_to_silver(
         staging, units = store.staging_table("silver_units", S.fuel_units(bronze))
         rejects = units.where(F.size("reasons") > 0)
         good = units.where(F.size("reasons") == 0).select(*S.NORMALIZED_COLUMNS)
-        n_good = good.count()
-        n_rejects = rejects.count()
+        n_good, n_rejects = _split_counts(units)
         store.append(
             "quarantine",
             _quarantine(

@@ -18,7 +18,6 @@ from __future__ import annotations
 import dataclasses
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pricelake import schemas
 from pricelake.config import prepare
