@@ -7,10 +7,10 @@ from contextlib import redirect_stdout
 from pricelake.plans import jobs
 
 
-def _plan(df) -> str:
+def _plan(df, mode: str = "formatted") -> str:
     buf = io.StringIO()
     with redirect_stdout(buf):
-        df.explain("formatted")
+        df.explain(mode)
     return buf.getvalue()
 
 
@@ -32,9 +32,9 @@ def test_statistics_stay_in_the_jvm(spark, sf001):
     for df in (jobs.state_analytics(spark, sf001), jobs.daily_state_prices(spark, sf001),
                jobs.fuel_comparison(spark, sf001)):
         df.collect()  # adaptive plans show their final, code-generated form after a run
-        plan = _plan(df)
+        plan = _plan(df, "simple")
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-        assert "WholeStageCodegen" in plan
+        assert "*(" in plan  # operators fused by whole-stage code generation
 
 
 def test_previews_are_top_k(spark, sf001):
