@@ -123,3 +123,44 @@ UNION ALL
 SELECT 'state_analytics', coalesce(state_id, '') || '|' || coalesce(strftime(report_date, '%Y-%m-%d'), '') || '|' ||
        coalesce(fuel_type, ''), occ, d FROM g WHERE occ > 1
 """
+
+
+def price_change_audit(silver: DataFrame, tolerance: float = 0.005) -> DataFrame:
+    """Reported day-over-day change against the stored prices, per city and fuel.
+
+    Silver first collapses to one row per key (latest ``processed_timestamp``).
+    Within each ``(city_id, fuel_type)`` series ordered by date, a row whose
+    previous day is present and both prices are known is compared: the
+    actual change is the price minus the previous day's price, and the row is
+    a mismatch when the reported ``price_change`` is NULL or differs by more
+    than ``tolerance``.  One row per series with at least one compared day:
+    ``compared``, ``mismatches``, ``max_abs_gap`` (largest absolute difference
+    between reported and actual change, NULL reported changes excluded) and
+    the first mismatching date.  A series holds one row per day, so the
+    window's partitions stay bounded by the calendar even for a hot city.
+    """
+    from pyspark.sql import Window
+
+    from pricelake.operators.silver import collapse_stored_silver
+
+    rows = collapse_stored_silver(silver).select("city_id", "fuel_type", "applicable_on", "retail_price", "price_change")
+    w = Window.partitionBy("city_id", "fuel_type").orderBy("applicable_on")
+    with_prev = rows.select(
+        "*",
+        F.lag("applicable_on").over(w).alias("_prev_date"),
+        F.lag("retail_price").over(w).alias("_prev_price"),
+    )
+    compared = with_prev.where(
+        (F.datediff("applicable_on", "_prev_date") == 1)
+        & F.col("retail_price").isNotNull()
+        & F.col("_prev_price").isNotNull()
+    )
+    actual = F.col("retail_price") - F.col("_prev_price")
+    gap = F.abs(F.col("price_change") - actual)
+    mismatch = F.col("price_change").isNull() | (gap > F.lit(tolerance))
+    return compared.groupBy("city_id", "fuel_type").agg(
+        F.count(F.lit(1)).alias("compared"),
+        F.count_if(mismatch).alias("mismatches"),
+        F.max(gap).cast("decimal(10,2)").alias("max_abs_gap"),
+        F.min(F.when(mismatch, F.col("applicable_on"))).alias("first_mismatch_on"),
+    )

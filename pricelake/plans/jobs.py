@@ -249,6 +249,10 @@ def key_uniqueness_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def price_change_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.price_change_audit(_t(spark, source_dir, "silver_prices"))
+
+
 def quality_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     """Layer counts and ratio of the stored tables, also appended to the metric table."""
     row = E.quality_metrics(

@@ -266,3 +266,36 @@ def test_fetch_isolates_failures(spark):
     assert len(rows) == 6
     failed = [r for r in rows if r.status_code is None]
     assert len(failed) == 1 and "TimeoutError" in failed[0].error
+
+
+def test_price_change_audit_against_brute_force(spark):
+    from pricelake.operators.audit import price_change_audit
+
+    rows = [
+        ("c1", "s", "2025-01-01", "petrol", "100.00", "0.00"),
+        ("c1", "s", "2025-01-02", "petrol", "101.00", "1.00"),   # agrees
+        ("c1", "s", "2025-01-03", "petrol", "101.50", "0.00"),   # disagrees by 0.50
+        ("c1", "s", "2025-01-05", "petrol", "103.00", "9.00"),   # gap in dates: not compared
+        ("c1", "s", "2025-01-06", "petrol", None, "0.00"),       # no price: not compared
+        ("c1", "s", "2025-01-07", "petrol", "103.00", None),     # previous price unknown
+        ("c2", "s", "2025-01-01", "diesel", "90.00", None),
+        ("c2", "s", "2025-01-02", "diesel", "90.00", None),      # reported change missing
+    ]
+    silver = _silver(spark, rows)
+    out = {(r.city_id, r.fuel_type): r for r in price_change_audit(silver).collect()}
+    # Brute force over the same rows.
+    series = {}
+    for city, _, date, fuel, price, change in rows:
+        series.setdefault((city, fuel), []).append((dt.date.fromisoformat(date), price, change))
+    for key, days in series.items():
+        days.sort()
+        compared = mismatches = 0
+        for (d0, p0, _), (d1, p1, c1) in zip(days, days[1:]):
+            if (d1 - d0).days == 1 and p0 is not None and p1 is not None:
+                compared += 1
+                actual = Decimal(p1) - Decimal(p0)
+                if c1 is None or abs(Decimal(c1) - actual) > Decimal("0.005"):
+                    mismatches += 1
+        assert (out[key].compared, out[key].mismatches) == (compared, mismatches)
+    assert out[("c1", "petrol")].max_abs_gap == Decimal("0.50")
+    assert out[("c1", "petrol")].first_mismatch_on == dt.date(2025, 1, 3)
