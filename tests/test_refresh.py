@@ -85,3 +85,30 @@ def test_streams_equal_batch(spark, sf001):
         read_table(spark, sf001, "silver_prices"), B.bronze_upsert(bronze, payloads, _ts()), _ts()
     )
     assert _same(silver, expected, drop=("processed_timestamp",))
+
+
+def test_failed_stage_logs_and_reraises(spark):
+    store = LayerStore.create(spark, "t-fail")
+    params = R.RefreshParams(run_id="failing-run")
+
+    def body():
+        raise ValueError("made-up stage failure for the test")
+
+    try:
+        R._run_stage(store, params, "transform_to_silver", "silver", body)
+    except ValueError:
+        pass
+    else:
+        raise AssertionError("the stage error must propagate")
+    row = store.read("run_log").where("run_id = 'failing-run'").first()
+    assert row.status == "failed" and row.records_processed == 0
+    assert "made-up stage failure" in row.error_message
+    assert row.start_time <= row.end_time
+
+
+def test_replayed_success_is_logged_once(spark):
+    store = LayerStore.create(spark, "t-replay")
+    params = R.RefreshParams(run_id="replayed-run")
+    for _ in range(2):
+        R._run_stage(store, params, "aggregate_to_gold", "gold", lambda: (3, 0))
+    assert store.read("run_log").where("run_id = 'replayed-run'").count() == 1
