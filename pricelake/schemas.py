@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql.types import (
     ArrayType,
-    BooleanType,
     DateType,
     DecimalType,
     DoubleType,
@@ -176,4 +175,3 @@ TEXT_LIMITS = {
 # Largest magnitude a decimal(10,2) price or change can hold, exclusive.
 MONEY_LIMIT = 100_000_000
 
-RESULT_BOOL = BooleanType()
