@@ -9,9 +9,9 @@ which the jobs' semantics depend on.
 Written tables (layer stores, staging tables, saved models, stream
 checkpoints) live under one shared folder.  On a cluster that folder must be
 visible to every executor, so it is taken from ``spark.checkpoint.dir`` (or
-the directory already registered with ``SparkContext.setCheckpointDir``).
-Only a local-mode session without any such setting gets a fresh temporary
-folder, registered as its checkpoint directory.
+the directory given to ``SparkContext.setCheckpointDir``).  Only a
+local-mode session without any such setting falls back to a fixed folder in
+the machine's temporary directory.
 """
 
 from __future__ import annotations
@@ -41,27 +41,30 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """Return the shared folder for written tables and checkpoints.
+    """Return the shared folder for written tables, saved models and checkpoints.
 
-    Reads ``spark.checkpoint.dir`` or the context's checkpoint directory.  A
-    local-mode session with neither gets a new temporary folder, which is also
-    registered as the checkpoint directory so ``DataFrame.checkpoint`` works.
+    The folder is ``spark.checkpoint.dir`` when configured, else the folder
+    given to ``SparkContext.setCheckpointDir`` (which checkpoints into a
+    per-context subfolder of it).  The base is therefore the same for every
+    session pointed at it, so saved models and partial results are found
+    again.  A local-mode session with neither setting uses a fixed folder in
+    the machine's temporary directory; on a cluster one must be configured.
+    The context's checkpoint directory is registered when it is missing.
     """
     sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
-        "spark.checkpoint.dir", None
-    )
-    if not configured:
-        if not sc.master.startswith("local"):
-            raise RuntimeError(
-                "set spark.checkpoint.dir to a folder shared by all executors"
-            )
-        configured = tempfile.mkdtemp(prefix="pricelake-")
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir().rstrip("/")
+    if configured:
+        base = configured
+    elif current:
+        base = current.rstrip("/").rsplit("/", 1)[0]
+    elif sc.master.startswith("local"):
+        base = os.path.join(tempfile.gettempdir(), "pricelake-shared")
+    else:
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+    if not current:
+        sc.setCheckpointDir(base)
+    return base.rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, label: str) -> str:
