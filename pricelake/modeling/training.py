@@ -199,8 +199,8 @@ def cross_validate(
     """Mean five-fold R^2 of every combination: ``(model, params, cv_r2)`` in grid order.
 
     Fits run concurrently from a thread pool (each fit is itself a
-    distributed Spark job), longest first; boosted round counts share one fit
-    per fold.  With ``progress_dir`` every finished (fit, fold) result is
+    distributed Spark job), shortest first; boosted round counts share one
+    fit per fold.  With ``progress_dir`` every finished (fit, fold) result is
     saved there at once and reused by a later call, so an interrupted search
     resumes instead of starting over.
     """
@@ -242,8 +242,9 @@ def cross_validate(
             ).parquet(f"{progress_dir}/{task_id}")
         return family, scored
 
-    # Longest fits first, so the pool does not end waiting on one of them.
-    tasks.sort(key=lambda task: -task[0])
+    # Shortest fits first: finished results are saved as they come, so an
+    # interrupted search has banked as many of them as possible.
+    tasks.sort(key=lambda task: task[0])
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         results = list(pool.map(execute, tasks))
     sums: dict[tuple, list[float]] = {}
