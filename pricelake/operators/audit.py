@@ -164,3 +164,35 @@ def price_change_audit(silver: DataFrame, tolerance: float = 0.005) -> DataFrame
         F.max(gap).cast("decimal(10,2)").alias("max_abs_gap"),
         F.min(F.when(mismatch, F.col("applicable_on"))).alias("first_mismatch_on"),
     )
+
+
+# Reference SQL (DuckDB, tables as views) of the constraint check.
+CONSTRAINT_VIOLATIONS_SQL = """
+WITH b AS (
+  SELECT 'bronze_prices' AS table_name, city_id, applicable_on, CAST(NULL AS VARCHAR) AS fuel_type,
+    list_sort(list_filter([
+      CASE WHEN city_id IS NULL OR state_id IS NULL OR applicable_on IS NULL OR raw_data IS NULL
+           THEN 'missing_required' END,
+      CASE WHEN coalesce(length(city_id) > 100 OR length(city_name) > 100 OR length(state_id) > 100
+                OR length(state_name) > 100 OR length(country_id) > 50, false) THEN 'too_long' END,
+      CASE WHEN raw_data IS NOT NULL
+            AND NOT coalesce(CASE WHEN json_valid(raw_data) THEN json_type(raw_data) = 'OBJECT' END, false)
+           THEN 'bad_json' END
+    ], lambda x: x IS NOT NULL)) AS reasons
+  FROM bronze_prices),
+s AS (
+  SELECT 'silver_prices' AS table_name, city_id, applicable_on, fuel_type,
+    list_sort(list_filter([
+      CASE WHEN city_id IS NULL OR state_id IS NULL OR applicable_on IS NULL OR fuel_type IS NULL
+           THEN 'missing_required' END,
+      CASE WHEN coalesce(length(city_id) > 100 OR length(city_name) > 100 OR length(state_id) > 100
+                OR length(state_name) > 100 OR length(fuel_type) > 20 OR length(change_interval) > 20
+                OR length(retail_unit) > 20 OR length(currency) > 10, false) THEN 'too_long' END,
+      CASE WHEN coalesce(abs(retail_price) >= 100000000 OR abs(price_change) >= 100000000, false)
+           THEN 'out_of_range' END
+    ], lambda x: x IS NOT NULL)) AS reasons
+  FROM silver_prices)
+SELECT * FROM b WHERE len(reasons) > 0
+UNION ALL
+SELECT * FROM s WHERE len(reasons) > 0
+"""
