@@ -40,6 +40,13 @@ from pricelake.operators.bronze import collapse_stored
 from pricelake.operators.silver import collapse_stored_silver
 from pricelake.sources.tables import read_table
 
+# Session setting: how many files (and writing tasks) each date partition is
+# spread over.  One suits small daily volumes; raise it when a day holds more
+# than a few hundred megabytes so no single task writes a whole day.
+FILES_PER_PARTITION_CONF = "spark.pricelake.store.filesPerPartition"
+# Upper bound of rows per written file, whatever the spread.
+MAX_RECORDS_PER_FILE = 5_000_000
+
 LAYOUT: dict[str, tuple[StructType, str | None, list[str]]] = {
     "bronze": (schemas.BRONZE, "applicable_on", schemas.BRONZE_KEY),
     "silver": (schemas.SILVER, "applicable_on", schemas.SILVER_KEY),
@@ -54,10 +61,12 @@ LAYOUT: dict[str, tuple[StructType, str | None, list[str]]] = {
 class LayerStore:
     """Parquet tables of one refresh under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, files_per_partition: int = 1):
+    def __init__(self, spark: SparkSession, root: str, files_per_partition: int | None = None):
         self.spark = prepare(spark)
         self.root = root.rstrip("/")
-        self.files_per_partition = files_per_partition
+        if files_per_partition is None:
+            files_per_partition = int(spark.conf.get(FILES_PER_PARTITION_CONF, "1"))
+        self.files_per_partition = max(1, files_per_partition)
 
     @classmethod
     def create(cls, spark: SparkSession, label: str = "store", **kwargs) -> "LayerStore":
@@ -118,6 +127,7 @@ class LayerStore:
         (
             self._layout(name, staged)
             .write.mode("overwrite")
+            .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(part)
             .parquet(self.path(name))
@@ -134,7 +144,7 @@ class LayerStore:
         staging = None
         if reads_self:
             staging, df = self._stage(name, df)
-        writer = self._layout(name, df).write.mode("overwrite")
+        writer = self._layout(name, df).write.mode("overwrite").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         if part:
             writer = writer.partitionBy(part)
         writer.parquet(self.path(name))
@@ -143,7 +153,7 @@ class LayerStore:
 
     def append(self, name: str, df: DataFrame) -> None:
         _, part, _ = LAYOUT[name]
-        writer = self._layout(name, df).write.mode("append")
+        writer = self._layout(name, df).write.mode("append").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         if part:
             writer = writer.partitionBy(part)
         writer.parquet(self.path(name))
