@@ -1,7 +1,7 @@
 """Session settings and the shared work folder.
 
 Every job expects ANSI SQL semantics, UTC session time, and JSON documents
-whose repeated member names keep the last value (as PostgreSQL JSONB does).
+whose repeated member names keep the last value.
 ``prepare`` applies those settings to a session; it never changes settings a
 user has set explicitly to another value except the JSON duplicate-key rule,
 which the jobs' semantics depend on.
