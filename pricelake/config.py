@@ -2,9 +2,10 @@
 
 Every job expects ANSI SQL semantics, UTC session time, and JSON documents
 whose repeated member names keep the last value.
-``prepare`` applies those settings to a session; it never changes settings a
-user has set explicitly to another value except the JSON duplicate-key rule,
-which the jobs' semantics depend on.
+``prepare`` applies those settings to a session.  It leaves adaptive
+execution settings a user has set alone, but always sets the JSON
+duplicate-key rule and the UTC session time zone, which the jobs' results
+depend on.
 
 Written tables (layer stores, staging tables, saved models, stream
 checkpoints) live under one shared folder.  On a cluster that folder must be
