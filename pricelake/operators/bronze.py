@@ -78,8 +78,13 @@ def _payload_level(decoded: DataFrame) -> DataFrame:
     )
 
 
-def _item_level(decoded: DataFrame) -> DataFrame:
-    """Every history item of the usable payloads with its (possibly empty) reasons."""
+def _item_level(decoded: DataFrame, keep_fuel: bool = False) -> DataFrame:
+    """Every history item of the usable payloads with its (possibly empty) reasons.
+
+    Items carry their JSON text as ``raw_data``; with ``keep_fuel`` they carry
+    their parsed ``fuel`` member instead (``_fuel``, VARIANT), for consumers
+    that go straight on to the fuel rows without storing the item.
+    """
     exploded = decoded.where(F.col("_is_obj") & ~F.col("_bad_history")).select(
         "payload_id",
         "city_id",
@@ -90,7 +95,10 @@ def _item_level(decoded: DataFrame) -> DataFrame:
     )
     item = F.col("_item")
     raw = J.to_text(item)
-    item_is_obj = F.coalesce(raw.startswith("{"), F.lit(False))
+    if keep_fuel:
+        item_is_obj = F.coalesce(J.as_object(item).isNotNull(), F.lit(False))
+    else:
+        item_is_obj = F.coalesce(raw.startswith("{"), F.lit(False))
     date_text = F.when(item_is_obj, J.string_member(item, "applicableOn"))
     date = F.try_to_date(date_text, "yyyy-MM-dd")
     return exploded.select(
@@ -101,7 +109,7 @@ def _item_level(decoded: DataFrame) -> DataFrame:
         "state_id",
         "state_name",
         date.alias("applicable_on"),
-        raw.alias("raw_data"),
+        (J.member(item, "fuel").alias("_fuel") if keep_fuel else raw.alias("raw_data")),
         _reasons(
             (~item_is_obj, "item_not_object"),
             (F.col("city_id").isNull(), "missing_city_id"),
@@ -130,6 +138,28 @@ def accepted_items(payloads: DataFrame) -> DataFrame:
     return _item_level(_decoded(payloads)).where(F.size("reasons") == 0).drop("reasons")
 
 
+def latest_fuel_objects(payloads: DataFrame) -> DataFrame:
+    """Per ``(city_id, applicable_on)``: the ``fuel`` member of the last accepted item, parsed.
+
+    The same collapse as ``collapse_incoming`` (last item by ``(payload_id,
+    position)``, names and state from the first) but keeping the fuel object
+    as VARIANT, so nothing is serialised to text and parsed again.
+    """
+    items = _item_level(_decoded(payloads), keep_fuel=True).where(F.size("reasons") == 0)
+    order = F.struct("payload_id", "position")
+    first = F.min_by(F.struct("city_name", "state_id", "state_name"), order)
+    return items.groupBy("city_id", "applicable_on").agg(
+        F.max_by("_fuel", order).alias("_fuel"), first.alias("_first")
+    ).select(
+        "city_id",
+        F.col("_first.city_name").alias("city_name"),
+        F.col("_first.state_id").alias("state_id"),
+        F.col("_first.state_name").alias("state_name"),
+        "applicable_on",
+        "_fuel",
+    )
+
+
 def distinct_units(units: DataFrame) -> DataFrame:
     """Drop the identical rows that copies of a landed payload produce."""
     return units.dropDuplicates(["payload_id", "position"])

@@ -132,7 +132,12 @@ def fuel_units(bronze_items: DataFrame) -> DataFrame:
 
 def fuel_rows(bronze_items: DataFrame) -> DataFrame:
     """Good typed fuel rows only (the fuel path alone)."""
-    rows = _fuel_rows(_fuel_objects(bronze_items))
+    return fuel_rows_of_objects(_fuel_objects(bronze_items))
+
+
+def fuel_rows_of_objects(items: DataFrame) -> DataFrame:
+    """Good typed fuel rows of items whose ``fuel`` member is already parsed (``_fuel``)."""
+    rows = _fuel_rows(items)
     return rows.where(F.size("reasons") == 0).select(*NORMALIZED_COLUMNS)
 
 

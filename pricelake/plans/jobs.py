@@ -193,11 +193,12 @@ def daily_state_prices(spark: SparkSession, source_dir: str) -> DataFrame:
     """State statistics per day and fuel straight from the landed payloads.
 
     No stored table is read or written: accepted history items collapse per
-    city and day (last item's JSON, first names), their fuel rows are typed as
-    in silver, and the priced rows are aggregated per state, day and fuel.
+    city and day (last item, first names), their fuel rows are typed as in
+    silver, and the priced rows are aggregated per state, day and fuel.  Each
+    body is parsed once; the fuel object stays parsed through the collapse.
     """
-    items = B.collapse_incoming(B.accepted_items(_t(spark, source_dir, "payloads")))
-    return G.state_analytics(S.fuel_rows(items))
+    items = B.latest_fuel_objects(_t(spark, source_dir, "payloads"))
+    return G.state_analytics(S.fuel_rows_of_objects(items))
 
 
 def state_analytics_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
