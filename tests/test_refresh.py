@@ -112,3 +112,10 @@ def test_replayed_success_is_logged_once(spark):
     for _ in range(2):
         R._run_stage(store, params, "aggregate_to_gold", "gold", lambda: (3, 0))
     assert store.read("run_log").where("run_id = 'replayed-run'").count() == 1
+
+
+def test_parse_once_path_equals_stored_json_path(spark, sf001):
+    payloads = read_table(spark, sf001, "payloads")
+    via_text = G.state_analytics(S.fuel_rows(B.collapse_incoming(B.accepted_items(payloads))))
+    parsed_once = jobs.daily_state_prices(spark, sf001)
+    assert _same(via_text, parsed_once)
