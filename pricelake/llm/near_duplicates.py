@@ -11,14 +11,16 @@ about once in a million.
 
 Documents with equal sets form one class, and one of them stands for it.
 Buckets never expand into all their pairs: each member is first compared with
-one common neighbour of its bucket, the one it shares most buckets with.  Only
-members that are then still in different groups are compared with each other.
-Every link is confirmed on the full sets.
+one document from the largest group of its buckets, the one it shares most
+buckets with.  Members that are then still outside are compared with the rest
+of their buckets in blocks of bounded size.  Every link is confirmed on the
+full sets.
 
 NULL and empty texts, and texts without words, have an empty set and link with
 nothing.  A text with fewer words than a shingle is one shingle.  Equal rows
 link.  Rows that repeat a ``doc_id`` with other texts are linked through it;
-rows with a NULL ``doc_id`` are never linked.  Extra columns are ignored.
+rows with a NULL ``doc_id`` are never linked.  Rows that are equal in
+``doc_id`` and text are kept or dropped together.  Extra columns are ignored.
 """
 
 from __future__ import annotations
@@ -38,7 +40,9 @@ PERCENT = 80
 BANDS, ROWS = 44, 6
 BINS = BANDS * ROWS
 # Turns in which members are compared with one neighbour, before all that are still apart are compared.
-NEIGHBOUR_TURNS = 2
+NEIGHBOUR_TURNS = 3
+# Documents of a block in that last comparison.
+BLOCK = 256
 
 _ROUND_SEEDS = mix(np.arange(1, 2 * BINS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 _LOW = np.uint64((1 << 48) - 1)
@@ -117,25 +121,97 @@ def confirm(pairs: DataFrame, texts: DataFrame, shingle: int) -> DataFrame:
     return pairs.join(first, "a").join(second, "b").select("a", "b", "text_a", "text_b").mapInArrow(near, f"a {kind}, b {kind}")
 
 
-def _neighbours(open_members: DataFrame, turn: int) -> DataFrame:
-    """For each member, the bucket centre of another group that it shares most buckets with."""
-    centre = F.min_by(F.struct("id", "component"), F.xxhash64("id", F.lit(turn)))
-    shared = (
-        open_members.join(open_members.groupBy("bucket").agg(centre.alias("centre")), "bucket")
-        .where("component != centre.component")
-        .groupBy("id", F.col("centre.id").alias("other"))
-        .count()
+def _open_members(members: DataFrame, components: DataFrame, turn: int) -> DataFrame:
+    """Members of buckets that still hold several groups, with a centre from the bucket's largest group."""
+    sizes = components.groupBy("component").agg(F.count("*").alias("size"))
+    placed = members.join(components.join(sizes, "component"), "id", "left").select(
+        "bucket", "id", F.coalesce("component", "id").alias("component"), F.coalesce("size", F.lit(1)).alias("size")
+    )
+    rank = F.struct("size", "component", F.xxhash64("id", F.lit(turn))) if turn else F.struct(F.xxhash64("id"))
+    centres = placed.groupBy("bucket").agg(
+        F.max_by(F.struct("id", "component"), rank).alias("centre"),
+        (F.min("component") != F.max("component")).alias("mixed"),
+    )
+    return placed.join(centres.where("mixed").drop("mixed"), "bucket")
+
+
+def _neighbours(open_members: DataFrame) -> DataFrame:
+    """For each member outside the centre's group, the centre that it shares most buckets with."""
+    outside = open_members.where("component != centre.component")
+    shared = outside.groupBy("id", F.col("centre.id").alias("other")).count()
+    best = shared.groupBy("id").agg(F.max_by("other", "count").alias("other"))
+    return best.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
+
+
+def _cells(open_members: DataFrame) -> DataFrame:
+    """Lay out the comparisons that are left as cells of two blocks of documents.
+
+    All open buckets with the same largest group form a region.  Its outsiders
+    meet every document of the region, block by block; documents of the
+    largest group don't meet each other.
+    """
+    region = open_members.select(F.col("centre.component").alias("region"), "id", "component").distinct()
+    outside = F.col("component") != F.col("region")
+    blocks = lambda rows: F.ceil(F.count_if(rows) / BLOCK).cast("int")
+    counts = region.groupBy("region").agg(blocks(outside).alias("n_out"), blocks(~outside).alias("n_in"))
+    luck = lambda n: F.pmod(F.xxhash64("id"), F.greatest(n, F.lit(1))).cast("int")
+    own = F.when(outside, luck(F.col("n_out"))).otherwise(F.col("n_out") + luck(F.col("n_in")))
+    placed = region.join(counts, "region").withColumn("own", own)
+    left = placed.where(outside).withColumn("other", F.explode(F.sequence("own", F.col("n_out") + F.col("n_in") - 1)))
+    right = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.least("own", F.col("n_out") - 1))))
+    return left.select("region", F.col("own").alias("i"), F.col("other").alias("j"), "id", "component", F.lit(True).alias("left")).union(
+        right.select("region", F.col("other").alias("i"), F.col("own").alias("j"), "id", "component", F.lit(False).alias("left"))
     )
-    return shared.groupBy("id").agg(F.max_by("other", "count").alias("other"))
 
 
-def _all_apart(open_members: DataFrame) -> DataFrame:
-    """All pairs of a bucket that are in different groups; its largest group is only met from outside."""
-    groups = open_members.groupBy("bucket", "component").count()
-    largest = groups.groupBy("bucket").agg(F.max_by("component", "count").alias("largest"))
-    outside = open_members.join(largest, "bucket").where("component != largest").drop("largest")
-    others = open_members.select("bucket", F.col("id").alias("other"), F.col("component").alias("other_component"))
-    return outside.join(others, "bucket").where("component != other_component").select("id", "other").distinct()
+def common_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many members each set on the left shares with each on the right."""
+
+    def held(sets: list[np.ndarray], members: np.ndarray) -> np.ndarray:
+        marks = np.zeros((len(sets), len(members)), np.float32)
+        for row, own in zip(marks, sets, strict=True):
+            at = np.minimum(np.searchsorted(members, own), len(members) - 1)
+            row[at[members[at] == own]] = 1
+        return marks
+
+    shared = np.intersect1d(np.concatenate(left), np.concatenate(right))
+    total = np.zeros((len(left), len(right)), np.float32)
+    for at in range(0, len(shared), 8192):
+        part = shared[at : at + 8192]
+        total += held(left, part) @ held(right, part).T
+    return total
+
+
+def compare_blocks(cells: DataFrame, texts: DataFrame, shingle: int) -> DataFrame:
+    """Links ``(a, b)`` between documents of different groups; one for each document and group in a cell."""
+    kind = texts.schema["doc_id"].dataType.simpleString()
+
+    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = {}
+            for cell in batch.column("documents"):
+                held = cell.values
+                ids, groups = held.field("id").to_pylist(), held.field("component").to_pylist()
+                sets, on_left = list(shingle_sets(held.field("text"), shingle)), held.field("left").to_pylist()
+                rows, columns = ([k for k, side in enumerate(on_left) if side is want] for want in (True, False))
+                if not rows or not columns:
+                    continue
+                common = common_counts([sets[k] for k in rows], [sets[k] for k in columns])
+                sizes = np.array([len(x) for x in sets])
+                either = sizes[rows][:, None] + sizes[columns][None, :] - common
+                for r, c in np.argwhere(100 * common >= PERCENT * either):
+                    x, y = rows[r], columns[c]
+                    if groups[x] != groups[y]:
+                        found[ids[x], groups[y]] = ids[y]
+            ends = [k[0] for k in found], list(found.values())
+            yield pa.RecordBatch.from_arrays([pa.array(x, batch_type(batch)) for x in ends], ["a", "b"])
+
+    def batch_type(batch: pa.RecordBatch) -> pa.DataType:
+        return batch.schema.field("documents").type.value_type.field("id").type
+
+    members = F.collect_list(F.struct("id", "component", "left", "text"))
+    full = cells.join(texts.withColumnRenamed("doc_id", "id"), "id").groupBy("region", "i", "j").agg(members.alias("documents"))
+    return full.select("documents").mapInArrow(links, f"a {kind}, b {kind}")
 
 
 def link(classes: DataFrame, documents: DataFrame, shingle: int) -> DataFrame:
@@ -146,20 +222,18 @@ def link(classes: DataFrame, documents: DataFrame, shingle: int) -> DataFrame:
     texts = documents.select("doc_id", "text").join(members.select(F.col("id").alias("doc_id")).distinct(), "doc_id")
     texts = texts.dropDuplicates(["doc_id"]).checkpoint()
     kind = classes.schema["id"].dataType.simpleString()
-    links = tried = documents.sparkSession.createDataFrame([], f"a {kind}, b {kind}")
+    links = documents.sparkSession.createDataFrame([], f"a {kind}, b {kind}")
     components = documents.sparkSession.createDataFrame([], f"id {kind}, component {kind}")
     for turn in range(NEIGHBOUR_TURNS + 1):
-        placed = members.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        mixed = placed.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y"))
-        open_members = placed.join(mixed.where("x != y").select("bucket"), "bucket").checkpoint()
-        found = _neighbours(open_members, turn) if turn < NEIGHBOUR_TURNS else _all_apart(open_members)
-        pairs = found.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
-        pairs = pairs.join(tried, ["a", "b"], "left_anti").checkpoint()
-        if pairs.isEmpty():
-            continue
-        tried = tried.union(pairs)
-        links = links.union(confirm(pairs, texts, shingle).checkpoint())
-        components = connected_components(links)
+        open_members = _open_members(members, components, turn).checkpoint()
+        if turn < NEIGHBOUR_TURNS:
+            found = confirm(_neighbours(open_members), texts, shingle)
+        else:
+            found = compare_blocks(_cells(open_members), texts, shingle)
+        found = found.checkpoint()
+        if not found.isEmpty():
+            links = links.union(found)
+            components = connected_components(links)
     return components
 
 
