@@ -1,62 +1,46 @@
 """Distributed dense ranking of distinct labels.
 
 A global ``row_number() OVER (ORDER BY label)`` moves every label into one
-task.  Instead the distinct labels are range-partitioned and sorted inside
-each partition; each partition's count is gathered (one row per partition)
-and turned into an offset, and a label's code is its partition offset plus
-its position inside the partition.  Codes are 0-based, gapless and follow the
-binary (code-point) order of the labels.
+task.  Instead the distinct labels are range-partitioned, sorted and written to
+the checkpoint folder once; a label's code is its partition's offset plus its
+place in the partition.  Offsets and places must come from the same copy, as
+Spark samples new range boundaries each time it partitions.  Codes are 0-based,
+gapless and follow the binary (code-point) order of the labels.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Label tables up to this many rows are broadcast to the rows they code;
-# larger ones are joined with a shuffle.
-BROADCAST_CODES_MAX = 2_000_000
+from pricelake.config import shared_dir
 
 
-def dense_codes(labels: DataFrame, column: str, partitions: int | None = None) -> tuple[DataFrame, int]:
-    """Return ``(codes, n)``: one row ``(column, code)`` per distinct non-NULL label and their count."""
-    spark: SparkSession = labels.sparkSession
-    if partitions is None:
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+def dense_codes(labels: DataFrame, column: str) -> DataFrame:
+    """One row ``(column, code)`` per distinct non-NULL label."""
+    spark = labels.sparkSession
+    shared_dir(spark)
     distinct = labels.select(column).where(F.col(column).isNotNull()).distinct()
-    ranged = (
-        distinct.repartitionByRange(partitions, column)
+    placed = (
+        distinct.repartitionByRange(column)
         .sortWithinPartitions(column)
-        .select(
-            column,
-            F.spark_partition_id().alias("_part"),
-            F.monotonically_increasing_id().alias("_mid"),
-        )
+        .select(column, F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_place"))
+        .checkpoint()
     )
     # One row per partition: bounded by the partition count.
-    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
-    rows = sizes.collect()
-    total = sum(r["_n"] for r in rows)
-    offsets = []
-    base = 0
-    for r in sorted(rows, key=lambda r: r["_part"]):
-        offsets.append((r["_part"], base, r["_first"]))
-        base += r["_n"]
-    offset_df = spark.createDataFrame(offsets, "_part int, _base long, _first long")
-    codes = ranged.join(F.broadcast(offset_df), "_part").select(
-        column, (F.col("_base") + F.col("_mid") - F.col("_first")).cast("int").alias("code")
+    sizes = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("n"), F.min("_place").alias("first"))
+    shifts, total = [], 0
+    for part in sizes.orderBy("_part").collect():
+        shifts.append((part["_part"], total - part["first"]))
+        total += part["n"]
+    table = spark.createDataFrame(shifts, "_part int, _shift long")
+    return placed.join(F.broadcast(table), "_part").select(
+        column, (F.col("_place") + F.col("_shift")).cast("int").alias("code")
     )
-    return codes, total
 
 
-def attach(rows: DataFrame, codes: DataFrame, n_codes: int, on: str, code: str) -> DataFrame:
-    """Join codes to rows; a label without a code fails the job instead of getting one.
-
-    The code table is broadcast only when it is small enough, otherwise the
-    join shuffles.
-    """
-    side = F.broadcast(codes) if n_codes <= BROADCAST_CODES_MAX else codes
-    joined = rows.join(side, on, "left")
+def attach(rows: DataFrame, codes: DataFrame, on: str, code: str) -> DataFrame:
+    """Join codes to rows; a label without a code fails the job instead of getting one."""
+    joined = rows.join(codes, on, "left")
     unseen = F.raise_error(F.concat(F.lit(f"unseen {on} label: "), F.coalesce(F.col(on), F.lit("NULL"))))
     return joined.withColumn(code, F.coalesce(F.col(code), unseen.cast("int")))
-

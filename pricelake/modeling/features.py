@@ -25,8 +25,6 @@ SPLIT_SEED = 42
 TEST_FRACTION = 0.2
 FOLDS = 5
 FOLD_SALT = "cv-fold"
-# Largest number of distinct fuels expanded in-row when building the grid.
-GRID_FUELS_MAX = 10_000
 
 
 @dataclass
@@ -34,23 +32,19 @@ class Encoders:
     """Fitted label codes and origin date, shared by training and forecasting."""
 
     cities: DataFrame  # city_id, city_encoded
-    n_cities: int
     fuels: DataFrame  # fuel_type, fuel_encoded
-    n_fuels: int
     start: _dt.date
     last: _dt.date
 
 
 def fit_encoders(silver: DataFrame) -> Encoders:
     """Codes in code-point label order and the first and last date, over all rows."""
-    cities, n_cities = dense_codes(silver, "city_id")
-    fuels, n_fuels = dense_codes(silver, "fuel_type")
+    cities = dense_codes(silver, "city_id")
+    fuels = dense_codes(silver, "fuel_type")
     span = silver.agg(F.min("applicable_on").alias("s"), F.max("applicable_on").alias("l")).first()
     return Encoders(
         cities.withColumnRenamed("code", "city_encoded"),
-        n_cities,
         fuels.withColumnRenamed("code", "fuel_encoded"),
-        n_fuels,
         span["s"],
         span["l"],
     )
@@ -76,8 +70,8 @@ def feature_matrix(silver: DataFrame, encoders: Encoders | None = None) -> DataF
     """Features and label of every silver row that has a price, repeats included."""
     enc = encoders or fit_encoders(silver)
     rows = silver.where(F.col("retail_price").isNotNull()).select(*KEY, "retail_price")
-    rows = attach(rows, enc.cities, enc.n_cities, "city_id", "city_encoded")
-    rows = attach(rows, enc.fuels, enc.n_fuels, "fuel_type", "fuel_encoded")
+    rows = attach(rows, enc.cities, "city_id", "city_encoded")
+    rows = attach(rows, enc.fuels, "fuel_type", "fuel_encoded")
     cols = calendar_columns(F.col("applicable_on"), F.lit(enc.start))
     return rows.select(
         *KEY,
@@ -97,9 +91,9 @@ def split_hash(seed: int = SPLIT_SEED):
 
 
 def with_split(rows: DataFrame, seed: int = SPLIT_SEED, test_fraction: float = TEST_FRACTION) -> DataFrame:
-    """Add ``split``: 'test' when the key hash is below ``test_fraction * 2**32``, else 'train'."""
+    """Add ``split``: 'test' when the key hash is at most ``test_fraction * 2**32``, else 'train'."""
     threshold = int(test_fraction * 2**32)
-    return rows.withColumn("split", F.when(split_hash(seed) < F.lit(threshold), "test").otherwise("train"))
+    return rows.withColumn("split", F.when(split_hash(seed) <= F.lit(threshold), "test").otherwise("train"))
 
 
 def train_test_split(features: DataFrame) -> DataFrame:
@@ -120,31 +114,20 @@ def cv_folds(features: DataFrame) -> DataFrame:
 def future_grid(silver: DataFrame, horizon: int = 365, encoders: Encoders | None = None) -> DataFrame:
     """Every city x every fuel x the ``horizon`` days after the last silver date, with features.
 
-    The grid is generated where the city codes live: each city row expands
-    into its dates and fuels in place (no join, no shuffle).  The fuel list is
-    expanded as a literal only after its size is checked.
+    The grid is the product of the two code tables and the dates, which is what
+    a forecast for every combination needs.
     """
     enc = encoders or fit_encoders(silver)
-    if enc.n_fuels > GRID_FUELS_MAX:
-        raise ValueError(f"{enc.n_fuels} distinct fuels exceed the grid limit of {GRID_FUELS_MAX}")
-    fuels = enc.fuels.orderBy("fuel_encoded").collect()
-    fuel_array = F.array(
-        *[F.struct(F.lit(r["fuel_type"]).alias("fuel_type"), F.lit(r["fuel_encoded"]).alias("fuel_encoded")) for r in fuels]
-    )
     first, last = enc.last + _dt.timedelta(days=1), enc.last + _dt.timedelta(days=horizon)
     dates = F.sequence(F.lit(first), F.lit(last), F.expr("interval 1 day"))
-    grid = enc.cities.select(
-        "city_id",
-        "city_encoded",
-        F.explode(dates).alias("forecast_date"),
-    ).select("city_id", "city_encoded", "forecast_date", F.explode(fuel_array).alias("_f"))
+    grid = enc.cities.crossJoin(enc.fuels).withColumn("forecast_date", F.explode(dates))
     cols = calendar_columns(F.col("forecast_date"), F.lit(enc.start))
     return grid.select(
         "forecast_date",
         "city_id",
-        F.col("_f.fuel_type").alias("fuel_type"),
+        "fuel_type",
         "city_encoded",
-        F.col("_f.fuel_encoded").alias("fuel_encoded"),
+        "fuel_encoded",
         *[cols[c].alias(c) for c in CALENDAR_FEATURES],
     )
 

@@ -6,6 +6,8 @@ reports check them after the fact.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -65,6 +67,10 @@ def constraint_violations(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     return b.unionByName(s).where(F.size("reasons") > 0)
 
 
+def _all(conditions: list[Column]) -> Column:
+    return reduce(lambda a, b: a & b, conditions)
+
+
 def _key_text(parts: list[str]) -> Column:
     cols = []
     for p in parts:
@@ -76,14 +82,16 @@ def _key_text(parts: list[str]) -> Column:
 def repeated_keys(df: DataFrame, table_name: str, key: list[str]) -> DataFrame:
     """Keys held by two or more rows: occurrences and distinct whole rows.
 
-    Exact repeats are combined first (one shuffle on all columns, reduced
-    map-side), then the much smaller result is grouped by key.
+    Keys are counted first; only the rows of repeated keys are then compared
+    as a whole.
     """
-    whole = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    repeated = df.groupBy(*key).count().where("count > 1").select(*[F.col(k).alias(f"_{k}") for k in key])
+    same_key = _all([F.col(k).eqNullSafe(F.col(f"_{k}")) for k in key])
+    whole = df.join(repeated, same_key, "left_semi").groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
     per_key = whole.groupBy(*key).agg(
         F.sum("_copies").alias("occurrences"), F.count(F.lit(1)).alias("distinct_rows")
     )
-    return per_key.where(F.col("occurrences") > 1).select(
+    return per_key.select(
         F.lit(table_name).alias("table_name"),
         _key_text(key).alias("key_text"),
         F.col("occurrences").cast("long").alias("occurrences"),

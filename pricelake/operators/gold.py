@@ -61,11 +61,14 @@ def state_analytics(silver: DataFrame) -> DataFrame:
     )
 
 
-def approx_city_counts(silver: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """Approximate distinct cities per state, day and fuel (HyperLogLog++), groups exact."""
+def approx_city_counts(silver: DataFrame) -> DataFrame:
+    """Approximate distinct cities per state, day and fuel, groups exact.
+
+    The sketches grow with the cities they hold, so the many small groups stay cheap.
+    """
     priced = silver.where(F.col("retail_price").isNotNull())
     return priced.groupBy("state_id", "applicable_on", "fuel_type").agg(
-        F.greatest(F.approx_count_distinct("city_id", relative_error), F.lit(1)).alias("approx_city_count")
+        F.greatest(F.hll_sketch_estimate(F.hll_sketch_agg("city_id")), F.lit(1)).alias("approx_city_count")
     )
 
 

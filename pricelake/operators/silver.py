@@ -41,19 +41,19 @@ NORMALIZED_COLUMNS = [
     "currency",
 ]
 
-_EXACT = "decimal(38,18)"
+# Casting text to this type rounds its exact value once, half away from zero.
+_MONEY_TEXT = "decimal(38,2)"
 
 
 def _number(value: Column) -> tuple[Column, Column, Column]:
     """(rounded decimal(10,2) or NULL, not-numeric flag, out-of-range flag) of a member."""
     present = value.isNotNull() & ~F.coalesce(F.is_variant_null(value), F.lit(False))
     text = F.try_variant_get(value, "$", "string")
-    exact = text.try_cast(_EXACT)
-    rounded = F.round(exact, 2)
+    rounded = text.try_cast(_MONEY_TEXT)
     as_double = text.try_cast("double")
-    not_numeric = present & exact.isNull() & as_double.isNull()
+    not_numeric = present & rounded.isNull() & as_double.isNull()
     out_of_range = present & (
-        (exact.isNull() & as_double.isNotNull())
+        (rounded.isNull() & as_double.isNotNull())
         | F.coalesce(F.abs(rounded) >= F.lit(schemas.MONEY_LIMIT), F.lit(False))
     )
     ok = present & ~not_numeric & ~out_of_range

@@ -18,6 +18,7 @@ from pricelake.operators import bronze as B
 from pricelake.operators import explore as E
 from pricelake.operators import gold as G
 from pricelake.operators import metrics as M
+from pricelake.operators import prices as P
 from pricelake.operators import silver as S
 from pricelake.plans import refresh as R
 from pricelake.plans.store import LayerStore
@@ -182,7 +183,25 @@ def approx_city_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def price_trends(spark: SparkSession, source_dir: str) -> DataFrame:
-    return G.price_trends(_t(spark, source_dir, "silver_prices"), PARAMS.as_of, PARAMS.lookback_days, PARAMS.min_points)
+    """The trends that replaced the whole trend table."""
+    rows = G.price_trends(_t(spark, source_dir, "silver_prices"), PARAMS.as_of, PARAMS.lookback_days, PARAMS.min_points)
+    return trend_snapshot(spark, source_dir).select(*rows.columns)
+
+
+def stale_cities(spark: SparkSession, source_dir: str) -> DataFrame:
+    return P.stale_cities(_t(spark, source_dir, "silver_prices"))
+
+
+def state_price_spread(spark: SparkSession, source_dir: str) -> DataFrame:
+    return P.state_price_spread(_t(spark, source_dir, "silver_prices"))
+
+
+def price_periods(spark: SparkSession, source_dir: str) -> DataFrame:
+    return P.price_periods(_t(spark, source_dir, "silver_prices"))
+
+
+def national_price_index(spark: SparkSession, source_dir: str) -> DataFrame:
+    return P.national_price_index(_t(spark, source_dir, "silver_prices"))
 
 
 def national_summary(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -136,7 +136,7 @@ def extract_to_bronze(store: LayerStore, payloads: DataFrame, params: RefreshPar
         n_fetch_failed = (
             payloads.where(is_failure(F.col("status_code"))).select("payload_id").distinct().count()
         )
-        store.append(
+        store.append_new(
             "quarantine",
             _quarantine(
                 "bronze",
@@ -177,7 +177,7 @@ def transform_to_silver(
         rejects = units.where(F.size("reasons") > 0)
         good = units.where(F.size("reasons") == 0).select(*S.NORMALIZED_COLUMNS)
         n_good, n_rejects = _split_counts(units)
-        store.append(
+        store.append_new(
             "quarantine",
             _quarantine(
                 "silver",

@@ -10,16 +10,15 @@ silver         ``applicable_on``    keyed upsert, affected dates rewritten
 gold_state     ``report_date``      keyed upsert, affected dates rewritten
 gold_trends    (none)               whole-table replace
 run_log        (none)               append
-quarantine     ``stage``            append
+quarantine     ``stage``            append of rows not held yet
 metrics        (none)               append
 =============  ===================  =========================================
 
 Date partitions let the upsert read and rewrite only the dates a batch
-touches (partition pruning through a broadcast semi-join on the batch's
-distinct dates, whose number is bounded by the calendar).  Inside a date,
-rows are spread over ``files_per_partition`` files by a hash of the first key
-column and sorted by the key, so a hot date never lands in one task and
-point lookups by city use row-group statistics.
+touches: the batch's distinct dates, whose number the calendar bounds, become a
+plain filter, so Spark skips the other folders.  Writes are rebalanced by the
+size of the data: a large date is split over several tasks, small dates share
+one.  Rows are sorted by key, so lookups by city use row-group statistics.
 
 A merge that reads the table it rewrites is first written to a staging copy
 in the store; the table is then overwritten from that copy, so a lost
@@ -40,10 +39,6 @@ from pricelake.operators.bronze import collapse_stored
 from pricelake.operators.silver import collapse_stored_silver
 from pricelake.sources.tables import read_table
 
-# Session setting: how many files (and writing tasks) each date partition is
-# spread over.  One suits small daily volumes; raise it when a day holds more
-# than a few hundred megabytes so no single task writes a whole day.
-FILES_PER_PARTITION_CONF = "spark.pricelake.store.filesPerPartition"
 # Upper bound of rows per written file, whatever the spread.
 MAX_RECORDS_PER_FILE = 5_000_000
 
@@ -61,17 +56,14 @@ LAYOUT: dict[str, tuple[StructType, str | None, list[str]]] = {
 class LayerStore:
     """Parquet tables of one refresh under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, files_per_partition: int | None = None):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = prepare(spark)
         self.root = root.rstrip("/")
-        if files_per_partition is None:
-            files_per_partition = int(spark.conf.get(FILES_PER_PARTITION_CONF, "1"))
-        self.files_per_partition = max(1, files_per_partition)
 
     @classmethod
-    def create(cls, spark: SparkSession, label: str = "store", **kwargs) -> "LayerStore":
+    def create(cls, spark: SparkSession, label: str = "store") -> "LayerStore":
         """A new, empty store in a fresh folder under the shared work folder."""
-        return cls(spark, new_work_dir(spark, label), **kwargs)
+        return cls(spark, new_work_dir(spark, label))
 
     # -- paths and file system ---------------------------------------------------------
     def path(self, name: str) -> str:
@@ -103,15 +95,17 @@ class LayerStore:
     def read_dates(self, name: str, dates: DataFrame) -> DataFrame:
         """Rows of the partitions named in ``dates`` (one column, the partition column)."""
         _, part, _ = LAYOUT[name]
-        return self.read(name).join(F.broadcast(dates.select(part).distinct()), part, "left_semi")
+        # The calendar bounds how many dates there are; a plain filter lets Spark skip the other folders.
+        wanted = [r[0] for r in dates.select(part).where(F.col(part).isNotNull()).distinct().collect()]
+        return self.read(name).where(F.col(part).isin(wanted))
 
     # -- writes --------------------------------------------------------------------------
     def _layout(self, name: str, df: DataFrame) -> DataFrame:
         schema, part, key = LAYOUT[name]
         df = df.select(*schema.fieldNames())
         if part and key:
-            spread = F.pmod(F.xxhash64(F.col(key[0])), F.lit(self.files_per_partition))
-            return df.repartition(F.col(part), spread).sortWithinPartitions(part, *key)
+            # Rebalancing splits large dates over several tasks and lets small ones share a task.
+            return df.hint("rebalance", F.col(part)).sortWithinPartitions(part, *key)
         return df
 
     def _stage(self, name: str, df: DataFrame) -> tuple[str, DataFrame]:
@@ -158,6 +152,13 @@ class LayerStore:
             writer = writer.partitionBy(part)
         writer.parquet(self.path(name))
 
+    def append_new(self, name: str, df: DataFrame) -> None:
+        """Append the rows that the table does not hold yet, so a rerun adds nothing."""
+        columns = LAYOUT[name][0].fieldNames()
+        row = F.xxhash64(*columns).alias("_row")
+        held = self.read(name).select(row)
+        self.append(name, df.select(*columns, row).join(held, "_row", "left_anti").drop("_row"))
+
     def staging_table(self, label: str, df: DataFrame) -> tuple[str, DataFrame]:
         """Materialise an intermediate result once (cuts lineage); returns its path and a reader."""
         path = f"{self.root}/_staging/{label}-{uuid.uuid4().hex[:12]}"

@@ -35,7 +35,7 @@ def test_unseen_label_is_an_error(spark, silver):
     from pricelake.functions.ranking import attach
 
     with pytest.raises(Exception, match="unseen city_id label"):
-        attach(rows, enc.cities, enc.n_cities, "city_id", "city_encoded").collect()
+        attach(rows, enc.cities, "city_id", "city_encoded").collect()
 
 
 def test_split_and_folds(matrix):

@@ -1,10 +1,13 @@
 """Physical plans: filters reach the Parquet scan, scans read only needed
 columns, and no Python evaluation appears outside the fetcher."""
 
+import datetime as dt
 import io
 from contextlib import redirect_stdout
 
+from pricelake.operators import gold
 from pricelake.plans import jobs
+from pricelake.sources.tables import read_table
 
 
 def _plan(df, mode: str = "formatted") -> str:
@@ -23,7 +26,7 @@ def test_series_filter_is_pushed_and_columns_pruned(spark, sf001):
 
 
 def test_trend_cutoff_is_pushed(spark, sf001):
-    plan = _plan(jobs.price_trends(spark, sf001))
+    plan = _plan(gold.price_trends(read_table(spark, sf001, "silver_prices"), dt.date(2024, 12, 20), 30, 5))
     assert "GreaterThanOrEqual(applicable_on,2024-11-20)" in plan
     assert "IsNotNull(retail_price)" in plan
 
