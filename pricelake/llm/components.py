@@ -14,7 +14,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Turns are cut from each other by checkpoints.
     """
     both = edges.select("a", "b").union(edges.select("b", "a")).distinct().checkpoint()
-    labels = both.groupBy(F.col("a").alias("id")).agg(F.least("id", F.min("b")).alias("component")).checkpoint()
+    labels = both.groupBy(F.col("a").alias("id")).agg(F.least("id", F.min("b")).alias("component"))
     while True:
         near = both.join(labels, both["b"] == labels["id"]).groupBy("a").agg(F.min("component").alias("near"))
         lower = labels.join(near, labels["id"] == near["a"]).select(

@@ -40,7 +40,7 @@ PERCENT = 80
 BANDS, ROWS = 44, 6
 BINS = BANDS * ROWS
 # Turns in which members are compared with one neighbour, before all that are still apart are compared.
-NEIGHBOUR_TURNS = 3
+NEIGHBOUR_TURNS = 1
 # Documents of a block in that last comparison.
 BLOCK = 256
 
