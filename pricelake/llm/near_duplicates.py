@@ -183,12 +183,12 @@ def common_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray
 
 
 def compare_blocks(cells: DataFrame, texts: DataFrame, shingle: int) -> DataFrame:
-    """Links ``(a, b)`` between documents of different groups; one for each document and group in a cell."""
+    """Links ``(a, b)`` that join the groups of each cell; further links between joined groups are left out."""
     kind = texts.schema["doc_id"].dataType.simpleString()
 
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = {}
+            found = []
             for cell in batch.column("documents"):
                 held = cell.values
                 ids, groups = held.field("id").to_pylist(), held.field("component").to_pylist()
@@ -199,13 +199,21 @@ def compare_blocks(cells: DataFrame, texts: DataFrame, shingle: int) -> DataFram
                 common = common_counts([sets[k] for k in rows], [sets[k] for k in columns])
                 sizes = np.array([len(x) for x in sets])
                 either = sizes[rows][:, None] + sizes[columns][None, :] - common
-                for r, c in np.argwhere(100 * common >= PERCENT * either):
+                joined = {group: group for group in groups}
+                for r, c in np.argwhere(100 * common >= PERCENT * either).tolist():
                     x, y = rows[r], columns[c]
-                    if groups[x] != groups[y]:
-                        found[ids[x], groups[y]] = ids[y]
-            ends = [k[0] for k in found], list(found.values())
+                    first, second = root(joined, groups[x]), root(joined, groups[y])
+                    if first != second:
+                        joined[first] = second
+                        found.append((ids[x], ids[y]))
+            ends = [a for a, _ in found], [b for _, b in found]
             yield pa.RecordBatch.from_arrays([pa.array(x, batch_type(batch)) for x in ends], ["a", "b"])
 
+    def root(joined: dict, group: int) -> int:
+        while joined[group] != group:
+            joined[group] = group = joined[joined[group]]
+        return group
+
     def batch_type(batch: pa.RecordBatch) -> pa.DataType:
         return batch.schema.field("documents").type.value_type.field("id").type
 
