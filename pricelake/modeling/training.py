@@ -47,7 +47,7 @@ TREE_MEMORY_MB = 1024
 # Boosting checkpoints its running predictions every this many rounds.
 CHECKPOINT_EVERY = 50
 # Rows per partition of a cached training set; small sets use few partitions
-# so each tree-level job schedules few tasks, large sets use every core.
+# so each tree-level job schedules few tasks, large sets as many as they need.
 ROWS_PER_TRAINING_PARTITION = 50_000
 GBT_MIN_ROWS_PER_LEAF = 20
 # Child-size bound that stands for "split a node only when it holds s rows".
@@ -98,20 +98,26 @@ def boosted(n_estimators: int, max_depth: int, learning_rate: float) -> GBTRegre
     )
 
 
-def _assembled(rows: DataFrame) -> DataFrame:
+def assembled(rows: DataFrame) -> DataFrame:
     return assembler().transform(rows)
 
 
 def _cached_training_rows(rows: DataFrame) -> DataFrame:
     """Cache training rows in as many partitions as their size calls for (at least 2)."""
-    n = rows.count()
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    parts = max(2, min(cores, -(-n // ROWS_PER_TRAINING_PARTITION)))
+    parts = max(2, -(-rows.count() // ROWS_PER_TRAINING_PARTITION))
     cached = rows.repartition(parts).persist()
     cached.count()
     return cached
 
 
+def fit_all(train: DataFrame, estimators: list) -> list:
+    """Fit each estimator on the same feature rows, which are cached once."""
+    cached = _cached_training_rows(assembled(train).select("features", "label"))
+    models = [estimator.fit(cached) for estimator in estimators]
+    cached.unpersist()
+    return models
+
+
 def within_training_range(scored: DataFrame, train: DataFrame) -> DataFrame:
     """Clamp forest predictions to the training label range.
 
@@ -127,7 +133,7 @@ def within_training_range(scored: DataFrame, train: DataFrame) -> DataFrame:
 
 def fit_and_score(features: DataFrame, estimator, clamp: bool = False) -> tuple[object, DataFrame]:
     """Fit on the training split; return the model and the scored test rows."""
-    rows = _assembled(with_split(features))
+    rows = assembled(with_split(features))
     train = _cached_training_rows(rows.where(F.col("split") == "train").select("features", "label"))
     model = estimator.fit(train)
     scored = model.transform(rows.where(F.col("split") == "test")).select(*KEY, "label", "prediction")
@@ -298,7 +304,7 @@ def grid_search(
             return _load(spark, path)
         except Exception:
             pass
-    rows = _assembled(with_fold(with_split(features).where(F.col("split") == "train")))
+    rows = assembled(with_fold(with_split(features).where(F.col("split") == "train")))
     train = _cached_training_rows(rows.select("features", "label", "fold"))
     scored = cross_validate(train, forest_grid, boosted_grid, parallelism, progress_dir=f"{path}/cv_progress")
     score_rows = [
@@ -355,7 +361,7 @@ def _load(spark: SparkSession, path: str) -> Tuned:
 def holdout_predictions(features: DataFrame, tuned: Tuned) -> DataFrame:
     """Two rows per test row: the actual price and each tuned model's prediction."""
     split = with_split(features)
-    test = _assembled(split.where(F.col("split") == "test"))
+    test = assembled(split.where(F.col("split") == "test"))
     out = None
     for name, model in (("random_forest", tuned.forest), ("boosted_trees", tuned.boosted)):
         scored = model.transform(test).select(*KEY, "label", F.lit(name).alias("model"), "prediction")
@@ -367,17 +373,21 @@ def holdout_predictions(features: DataFrame, tuned: Tuned) -> DataFrame:
 
 def score_grid(grid: DataFrame, model) -> DataFrame:
     """Score forecast-grid rows with a fitted model."""
-    return model.transform(_assembled(grid)).withColumnRenamed("prediction", "predicted_price")
+    return model.transform(assembled(grid)).withColumnRenamed("prediction", "predicted_price")
 
 
 def feature_importance(tuned: Tuned) -> DataFrame:
-    """Per feature of the boosted model: split count and share of total loss reduction.
+    """Split count and share of total loss reduction per feature of the tuned boosted model."""
+    return split_importance(tuned.scores.sparkSession, f"{tuned.path}/boosted_trees")
+
+
+def split_importance(spark: SparkSession, model_path: str) -> DataFrame:
+    """Per feature of a saved boosted model: split count and share of total loss reduction.
 
     Read from the saved model's node table: internal nodes name their split
     feature; a node's loss reduction is its gain times its row count.
     """
-    spark = tuned.scores.sparkSession
-    nodes = spark.read.parquet(f"{tuned.path}/boosted_trees/data")
+    nodes = spark.read.parquet(f"{model_path}/data")
     node = F.col("nodeData")
     internal = nodes.where(node["leftChild"] >= 0).select(
         node["split"]["featureIndex"].alias("feature_index"),

@@ -138,6 +138,11 @@ def accepted_items(payloads: DataFrame) -> DataFrame:
     return _item_level(_decoded(payloads)).where(F.size("reasons") == 0).drop("reasons")
 
 
+def accepted_fuel_objects(payloads: DataFrame) -> DataFrame:
+    """Bronze candidates with their parsed ``fuel`` member (``_fuel``) instead of the item's text."""
+    return _item_level(_decoded(payloads), keep_fuel=True).where(F.size("reasons") == 0)
+
+
 def latest_fuel_objects(payloads: DataFrame) -> DataFrame:
     """Per ``(city_id, applicable_on)``: the ``fuel`` member of the last accepted item, parsed.
 
@@ -145,7 +150,7 @@ def latest_fuel_objects(payloads: DataFrame) -> DataFrame:
     position)``, names and state from the first) but keeping the fuel object
     as VARIANT, so nothing is serialised to text and parsed again.
     """
-    items = _item_level(_decoded(payloads), keep_fuel=True).where(F.size("reasons") == 0)
+    items = accepted_fuel_objects(payloads)
     order = F.struct("payload_id", "position")
     first = F.min_by(F.struct("city_name", "state_id", "state_name"), order)
     return items.groupBy("city_id", "applicable_on").agg(

@@ -80,9 +80,10 @@ def _item_rejects(staged: DataFrame) -> DataFrame:
     )
 
 
-def _fuel_rows(staged: DataFrame) -> DataFrame:
+def _fuel_rows(staged: DataFrame, *carried: str) -> DataFrame:
     fuel_map = J.as_object(F.col("_fuel"))
     members = staged.where(fuel_map.isNotNull()).select(
+        *carried,
         "city_id",
         "city_name",
         "state_id",
@@ -116,6 +117,7 @@ def _fuel_rows(staged: DataFrame) -> DataFrame:
         J.text_member(body, "retailUnit").alias("retail_unit"),
         J.text_member(body, "currency").alias("currency"),
         reasons.alias("reasons"),
+        *carried,
     )
 
 
@@ -135,10 +137,13 @@ def fuel_rows(bronze_items: DataFrame) -> DataFrame:
     return fuel_rows_of_objects(_fuel_objects(bronze_items))
 
 
-def fuel_rows_of_objects(items: DataFrame) -> DataFrame:
-    """Good typed fuel rows of items whose ``fuel`` member is already parsed (``_fuel``)."""
-    rows = _fuel_rows(items)
-    return rows.where(F.size("reasons") == 0).select(*NORMALIZED_COLUMNS)
+def fuel_rows_of_objects(items: DataFrame, *carried: str) -> DataFrame:
+    """Good typed fuel rows of items whose ``fuel`` member is already parsed (``_fuel``).
+
+    Columns named in ``carried`` are taken along from the items.
+    """
+    rows = _fuel_rows(items, *carried)
+    return rows.where(F.size("reasons") == 0).select(*NORMALIZED_COLUMNS, *carried)
 
 
 _NULL_FUEL_COLUMNS = [

@@ -72,7 +72,7 @@ def test_forest_laws(matrix):
 
 
 def test_boosted_prefix_scores_match_separate_fits(matrix):
-    rows = TR._assembled(FE.with_fold(FE.with_split(matrix).where("split = 'train'")))
+    rows = TR.assembled(FE.with_fold(FE.with_split(matrix).where("split = 'train'")))
     train, valid = rows.where("fold != 0"), rows.where("fold = 0")
     scores = {p["n_estimators"]: r2 for p, r2 in TR._boosted_fold_scores(
         train, valid, {"max_depth": 3, "learning_rate": 0.1}, [2, 4])}
