@@ -25,6 +25,7 @@ from pricelake.sources.payloads import spread
 
 NAME_LIMIT = 100
 COUNTRY_ID = "india"
+IDENTITY = ["city_id", "city_name", "state_id", "state_name"]
 
 
 def _reasons(*pairs: tuple[Column, str]) -> Column:
@@ -63,36 +64,26 @@ def _decoded(payloads: DataFrame) -> DataFrame:
     )
 
 
-def _payload_level(decoded: DataFrame) -> DataFrame:
-    """Whole-payload rejects: not a JSON object, or history present but not an array."""
-    return decoded.where(~F.col("_is_obj") | F.col("_bad_history")).select(
-        "payload_id",
-        F.lit(None).cast("int").alias("position"),
-        F.lit(None).cast("string").alias("city_id"),
-        F.lit(None).cast("string").alias("city_name"),
-        F.lit(None).cast("string").alias("state_id"),
-        F.lit(None).cast("string").alias("state_name"),
-        F.lit(None).cast("date").alias("applicable_on"),
-        F.lit(None).cast("string").alias("raw_data"),
-        _reasons((~F.col("_is_obj"), "not_json"), (F.col("_bad_history"), "history_not_array")).alias("reasons"),
-    )
-
-
-def _item_level(decoded: DataFrame, keep_fuel: bool = False) -> DataFrame:
-    """Every history item of the usable payloads with its (possibly empty) reasons.
+def _units(decoded: DataFrame, keep_fuel: bool = False) -> DataFrame:
+    """Every history item with its (possibly empty) reasons, and one row per unusable payload.
 
     Items carry their JSON text as ``raw_data``; with ``keep_fuel`` they carry
     their parsed ``fuel`` member instead (``_fuel``, VARIANT), for consumers
     that go straight on to the fuel rows without storing the item.
+
+    Filters wait until the items are opened and every output column depends on
+    the opened item: a filter on the body's own fields would be moved below the
+    parse and parse each body again.
     """
-    exploded = decoded.where(F.col("_is_obj") & ~F.col("_bad_history")).select(
+    is_item = F.col("position").isNotNull()
+    problem = F.when(~F.col("_is_obj"), "not_json").when(F.col("_bad_history"), "history_not_array")
+    opened = decoded.select(
         "payload_id",
-        "city_id",
-        "city_name",
-        "state_id",
-        "state_name",
-        F.posexplode("_items").alias("position", "_item"),
-    )
+        problem.alias("_problem"),
+        *[F.col(c).alias(f"_{c}") for c in IDENTITY],
+        F.posexplode_outer("_items").alias("position", "_item"),
+    ).where(is_item | F.col("_problem").isNotNull())
+    identity = [F.when(is_item, F.col(f"_{c}")).alias(c) for c in IDENTITY]
     item = F.col("_item")
     raw = J.to_text(item)
     if keep_fuel:
@@ -101,22 +92,20 @@ def _item_level(decoded: DataFrame, keep_fuel: bool = False) -> DataFrame:
         item_is_obj = F.coalesce(raw.startswith("{"), F.lit(False))
     date_text = F.when(item_is_obj, J.string_member(item, "applicableOn"))
     date = F.try_to_date(date_text, "yyyy-MM-dd")
-    return exploded.select(
+    item_reasons = _reasons(
+        (~item_is_obj, "item_not_object"),
+        (F.col("_city_id").isNull(), "missing_city_id"),
+        (F.col("_state_id").isNull(), "missing_state_id"),
+        (date.isNull(), "bad_date"),
+        (_too_long(*[F.col(f"_{c}") for c in IDENTITY]), "too_long"),
+    )
+    return opened.select(
         "payload_id",
         F.col("position").cast("int").alias("position"),
-        "city_id",
-        "city_name",
-        "state_id",
-        "state_name",
+        *identity,
         date.alias("applicable_on"),
         (J.member(item, "fuel").alias("_fuel") if keep_fuel else raw.alias("raw_data")),
-        _reasons(
-            (~item_is_obj, "item_not_object"),
-            (F.col("city_id").isNull(), "missing_city_id"),
-            (F.col("state_id").isNull(), "missing_state_id"),
-            (date.isNull(), "bad_date"),
-            (_too_long(F.col("city_id"), F.col("city_name"), F.col("state_id"), F.col("state_name")), "too_long"),
-        ).alias("reasons"),
+        F.when(is_item, item_reasons).otherwise(F.array("_problem")).alias("reasons"),
     )
 
 
@@ -129,18 +118,17 @@ def payload_units(payloads: DataFrame) -> DataFrame:
     ``distinct_units`` removes them.  Materialise the result when both
     rejects and candidates are needed, or each use decodes the bodies again.
     """
-    decoded = _decoded(payloads)
-    return _payload_level(decoded).unionByName(_item_level(decoded))
+    return _units(_decoded(payloads))
 
 
 def accepted_items(payloads: DataFrame) -> DataFrame:
-    """Bronze candidates only (the item path alone, each body decoded once)."""
-    return _item_level(_decoded(payloads)).where(F.size("reasons") == 0).drop("reasons")
+    """Bronze candidates only."""
+    return _units(_decoded(payloads)).where(F.size("reasons") == 0).drop("reasons")
 
 
 def accepted_fuel_objects(payloads: DataFrame) -> DataFrame:
     """Bronze candidates with their parsed ``fuel`` member (``_fuel``) instead of the item's text."""
-    return _item_level(_decoded(payloads), keep_fuel=True).where(F.size("reasons") == 0)
+    return _units(_decoded(payloads), keep_fuel=True).where(F.size("reasons") == 0)
 
 
 def latest_fuel_objects(payloads: DataFrame) -> DataFrame:

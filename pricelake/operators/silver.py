@@ -67,30 +67,15 @@ def _fuel_objects(bronze_items: DataFrame) -> DataFrame:
     )
 
 
-def _item_rejects(staged: DataFrame) -> DataFrame:
+def _fuel_units(staged: DataFrame, *carried: str) -> DataFrame:
+    """Every fuel row, and one row without ``fuel_type`` per item whose ``fuel`` is no object."""
     fuel = F.col("_fuel")
-    return staged.where(fuel.isNotNull() & J.as_object(fuel).isNull()).select(
-        "city_id",
-        "city_name",
-        "state_id",
-        "state_name",
-        "applicable_on",
-        *[F.lit(None).cast(t).alias(c) for c, t in _NULL_FUEL_COLUMNS],
-        F.array(F.lit("fuel_not_object")).alias("reasons"),
-    )
-
-
-def _fuel_rows(staged: DataFrame, *carried: str) -> DataFrame:
-    fuel_map = J.as_object(F.col("_fuel"))
-    members = staged.where(fuel_map.isNotNull()).select(
-        *carried,
-        "city_id",
-        "city_name",
-        "state_id",
-        "state_name",
-        "applicable_on",
-        F.explode(fuel_map).alias("fuel_type", "_value"),
-    )
+    columns = [*carried, "city_id", "city_name", "state_id", "state_name", "applicable_on"]
+    members = staged.select(*columns, fuel.isNotNull().alias("_has_fuel"), J.as_object(fuel).alias("_members")).select(
+        *columns,
+        (F.col("_has_fuel") & F.col("_members").isNull()).alias("_no_object"),
+        F.explode_outer("_members").alias("fuel_type", "_value"),
+    ).where(F.col("fuel_type").isNotNull() | F.col("_no_object"))
     value = F.col("_value")
     body = F.when(J.as_object(value).isNotNull(), value)
     price, price_nan, price_oor = _number(J.member(body, "retailPrice"))
@@ -116,7 +101,7 @@ def _fuel_rows(staged: DataFrame, *carried: str) -> DataFrame:
         J.text_member(body, "retailPriceChangeInterval").alias("change_interval"),
         J.text_member(body, "retailUnit").alias("retail_unit"),
         J.text_member(body, "currency").alias("currency"),
-        reasons.alias("reasons"),
+        F.when(F.col("fuel_type").isNull(), F.array(F.lit("fuel_not_object"))).otherwise(reasons).alias("reasons"),
         *carried,
     )
 
@@ -128,8 +113,7 @@ def fuel_units(bronze_items: DataFrame) -> DataFrame:
     Item-level rejects carry a NULL ``fuel_type``.  Materialise the result
     when both parts are needed, or each use parses the items again.
     """
-    staged = _fuel_objects(bronze_items)
-    return _item_rejects(staged).unionByName(_fuel_rows(staged))
+    return _fuel_units(_fuel_objects(bronze_items))
 
 
 def fuel_rows(bronze_items: DataFrame) -> DataFrame:
@@ -142,20 +126,10 @@ def fuel_rows_of_objects(items: DataFrame, *carried: str) -> DataFrame:
 
     Columns named in ``carried`` are taken along from the items.
     """
-    rows = _fuel_rows(items, *carried)
+    rows = _fuel_units(items, *carried)
     return rows.where(F.size("reasons") == 0).select(*NORMALIZED_COLUMNS, *carried)
 
 
-_NULL_FUEL_COLUMNS = [
-    ("fuel_type", "string"),
-    ("retail_price", "decimal(10,2)"),
-    ("price_change", "decimal(10,2)"),
-    ("change_interval", "string"),
-    ("retail_unit", "string"),
-    ("currency", "string"),
-]
-
-
 def silver_normalize(bronze: DataFrame) -> DataFrame:
     """Typed fuel rows of the stored bronze table, one per ``(city_id, applicable_on, fuel_type)``."""
     return fuel_rows(collapse_stored(bronze))

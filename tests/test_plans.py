@@ -3,9 +3,12 @@ columns, and no Python evaluation appears outside the fetcher."""
 
 import datetime as dt
 import io
+import re
 from contextlib import redirect_stdout
 
+from pricelake.operators import bronze as B
 from pricelake.operators import gold
+from pricelake.operators import silver as S
 from pricelake.plans import jobs
 from pricelake.sources.tables import read_table
 
@@ -42,3 +45,11 @@ def test_statistics_stay_in_the_jvm(spark, sf001):
 
 def test_previews_are_top_k(spark, sf001):
     assert "TakeOrderedAndProject" in _plan(jobs.silver_preview(spark, sf001))
+
+
+def test_each_body_and_item_is_parsed_once(spark, sf001):
+    payloads, bronze = read_table(spark, sf001, "payloads"), read_table(spark, sf001, "bronze_prices")
+    for df in (B.bronze_flatten(payloads), B.payload_rejects(payloads), jobs.daily_state_prices(spark, sf001),
+               S.silver_normalize(bronze), S.silver_rejects(bronze)):
+        optimized = _plan(df, "extended").split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+        assert len(re.findall("parse_?json", optimized, re.IGNORECASE)) == 1
