@@ -7,6 +7,7 @@ reused.
 from __future__ import annotations
 
 import datetime as _dt
+import functools
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,7 +39,7 @@ def monthly_outlook(forecast: DataFrame, latest: DataFrame) -> DataFrame:
 
 
 def price_outlook(stored: DataFrame, store: LayerStore, horizon: int = 365, params: dict | None = None) -> DataFrame:
-    """Forecast every series ``horizon`` days ahead with boosted trees; returns the monthly outlook.
+    """Forecast every series ``horizon`` days ahead with a random forest; returns the monthly outlook.
 
     The store also receives the daily forecast, the model, its test error
     beside that of the series means, and the importance of each feature.
@@ -46,8 +47,8 @@ def price_outlook(stored: DataFrame, store: LayerStore, horizon: int = 365, para
     silver = layer_scan(stored)
     encoders = FE.fit_encoders(silver)
     features = FE.feature_matrix(silver, encoders)
-    model, scored = TR.fit_and_score(features, TR.boosted(**{**TR.BOOSTED_DEFAULT, **(params or {})}))
-    errors = FE.regression_metrics(scored.withColumn("model", F.lit("boosted_trees")))
+    model, scored = TR.fit_and_score(features, TR.forest(**{**TR.FOREST_DEFAULT, **(params or {})}))
+    errors = FE.regression_metrics(scored.withColumn("model", F.lit("random_forest")))
     errors.unionByName(FE.baseline_regression_metrics(features)).write.parquet(store.path("regression_metrics"))
     model.write().save(store.path("model"))
     TR.split_importance(store.spark, store.path("model")).write.parquet(store.path("feature_importance"))
@@ -56,11 +57,10 @@ def price_outlook(stored: DataFrame, store: LayerStore, horizon: int = 365, para
     return monthly_outlook(store.spark.read.parquet(store.path("forecast")), latest_price(stored))
 
 
-def forecast_backtest(
-    stored: DataFrame, days: int = 90, forest: dict | None = None, boosted: dict | None = None
-) -> DataFrame:
-    """Error per fuel of both models on the last ``days`` days, fitted on the days before.
+def forecast_backtest(stored: DataFrame, days: int = 90, estimators: dict | None = None) -> DataFrame:
+    """Error per fuel of each model on the last ``days`` days, fitted on the days before.
 
+    ``estimators`` maps names to Spark ML regressors; the default is the forest of the outlook.
     The baseline keeps each series' last earlier price.  Series without
     earlier prices are left out; without any the result is empty.
     """
@@ -73,16 +73,13 @@ def forecast_backtest(
     kept = latest_price(stored.where(F.col("applicable_on") < F.lit(start)))
     kept = kept.select(*SERIES, F.col("current_price").cast("double").alias("kept"))
     test = TR.assembled(features.where(F.col("applicable_on") >= F.lit(start)).join(kept, SERIES))
-    estimators = {
-        "random_forest": TR.forest(**{**TR.FOREST_DEFAULT, **(forest or {})}),
-        "boosted_trees": TR.boosted(**{**TR.BOOSTED_DEFAULT, **(boosted or {})}),
-    }
+    estimators = estimators or {"random_forest": TR.forest(**TR.FOREST_DEFAULT)}
     scored = [
         model.transform(test).select("fuel_type", F.lit(name).alias("model"), "label", "kept", "prediction")
         for name, model in zip(estimators, TR.fit_all(train, list(estimators.values())), strict=True)
     ]
     miss, kept_miss = F.col("label") - F.col("prediction"), F.col("label") - F.col("kept")
-    return scored[0].unionByName(scored[1]).groupBy("fuel_type", "model").agg(
+    return functools.reduce(DataFrame.unionByName, scored).groupBy("fuel_type", "model").agg(
         F.count("*").alias("n_test"),
         F.avg(F.abs(miss)).alias("mae"),
         F.sqrt(F.avg(miss * miss)).alias("rmse"),

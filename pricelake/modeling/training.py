@@ -382,7 +382,7 @@ def feature_importance(tuned: Tuned) -> DataFrame:
 
 
 def split_importance(spark: SparkSession, model_path: str) -> DataFrame:
-    """Per feature of a saved boosted model: split count and share of total loss reduction.
+    """Per feature of a saved tree model: split count and share of total loss reduction.
 
     Read from the saved model's node table: internal nodes name their split
     feature; a node's loss reduction is its gain times its row count.
