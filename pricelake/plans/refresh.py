@@ -27,7 +27,9 @@ from pricelake.operators import gold as G
 from pricelake.operators import metrics as M
 from pricelake.operators import silver as S
 from pricelake.plans.store import LayerStore
+from pricelake.sources.fetch import Transport, fetch_payloads
 from pricelake.sources.payloads import is_failure
+from pricelake.sources.requests import default_locations, request_plan
 
 
 @dataclasses.dataclass(frozen=True)
@@ -113,6 +115,7 @@ def _split_counts(units: DataFrame) -> tuple[int, int]:
 def _run_stage(store: LayerStore, params: RefreshParams, task_id: str, layer: str, body) -> Row:
     start = _now()
     try:
+        store.finish_merges()
         processed, failed = body()
     except Exception as exc:
         message = f"{type(exc).__name__}: {exc}\n{traceback.format_exc()}"
@@ -121,6 +124,21 @@ def _run_stage(store: LayerStore, params: RefreshParams, task_id: str, layer: st
     return _log(store, params, task_id, layer, processed, failed, "success", None, start)
 
 
+def land_payloads(
+    store: LayerStore, plan: DataFrame | None, transport: Transport, concurrency: int = 8
+) -> DataFrame:
+    """Call the provider once per planned endpoint, append the responses to the store and return them.
+
+    Without a plan the default locations are fetched.  Ids continue after the
+    highest one landed so far, so bronze takes a later fetch for the newer.
+    """
+    plan = request_plan(default_locations(store.spark)) if plan is None else plan
+    highest = store.read("payloads").agg(F.max("payload_id")).first()[0]
+    first_id = 0 if highest is None else highest + 1
+    store.append("payloads", fetch_payloads(plan, transport, concurrency, first_id))
+    return store.read("payloads").where(F.col("payload_id") >= first_id)
+
+
 def extract_to_bronze(store: LayerStore, payloads: DataFrame, params: RefreshParams = RefreshParams()) -> Row:
     """Validate landed payloads, quarantine rejects, upsert bronze and log the stage.
 

@@ -5,6 +5,7 @@ Tables and layouts:
 =============  ===================  =========================================
 table          partitioned by       written by
 =============  ===================  =========================================
+payloads       (none)               append of fetched responses
 bronze         ``applicable_on``    keyed upsert, affected dates rewritten
 silver         ``applicable_on``    keyed upsert, affected dates rewritten
 gold_state     ``report_date``      keyed upsert, affected dates rewritten
@@ -23,6 +24,9 @@ one.  Rows are sorted by key, so lookups by city use row-group statistics.
 A merge that reads the table it rewrites is first written to a staging copy
 in the store; the table is then overwritten from that copy, so a lost
 executor can recompute from durable inputs and re-running a stage converges.
+Spark replaces the dates one by one, so a merge that stops in between is
+completed from its copy (``finish_merges``) before the next stage reads.  One
+process writes to a store at a time.
 """
 
 from __future__ import annotations
@@ -41,8 +45,11 @@ from pricelake.sources.tables import read_table
 
 # Upper bound of rows per written file, whatever the spread.
 MAX_RECORDS_PER_FILE = 5_000_000
+# Staging copies of merges into a table start with this.
+MERGE = "merge-"
 
 LAYOUT: dict[str, tuple[StructType, str | None, list[str]]] = {
+    "payloads": (schemas.PAYLOADS, None, []),
     "bronze": (schemas.BRONZE, "applicable_on", schemas.BRONZE_KEY),
     "silver": (schemas.SILVER, "applicable_on", schemas.SILVER_KEY),
     "gold_state": (schemas.STATE_ANALYTICS, "report_date", schemas.GOLD_KEY),
@@ -108,16 +115,20 @@ class LayerStore:
             return df.hint("rebalance", F.col(part)).sortWithinPartitions(part, *key)
         return df
 
-    def _stage(self, name: str, df: DataFrame) -> tuple[str, DataFrame]:
+    def _stage(self, name: str, df: DataFrame, prefix: str = "") -> tuple[str, DataFrame]:
         schema, _, _ = LAYOUT[name]
-        path = f"{self.root}/_staging/{name}-{uuid.uuid4().hex[:12]}"
+        path = f"{self.root}/_staging/{prefix}{name}-{uuid.uuid4().hex[:12]}"
         df.select(*schema.fieldNames()).write.mode("overwrite").parquet(path)
         return path, self.spark.read.schema(schema).parquet(path)
 
     def overwrite_partitions(self, name: str, df: DataFrame) -> None:
         """Rewrite exactly the partitions present in ``df`` (dynamic partition overwrite)."""
+        staging, staged = self._stage(name, df, MERGE)
+        self._put_partitions(name, staged)
+        self._delete_own(staging)
+
+    def _put_partitions(self, name: str, staged: DataFrame) -> None:
         _, part, _ = LAYOUT[name]
-        staging, staged = self._stage(name, df)
         (
             self._layout(name, staged)
             .write.mode("overwrite")
@@ -126,7 +137,22 @@ class LayerStore:
             .partitionBy(part)
             .parquet(self.path(name))
         )
-        self._delete_own(staging)
+
+    def finish_merges(self) -> None:
+        """Complete merges whose staging copy is whole but whose table may not be.
+
+        A copy left by an earlier run is marked as applied and stays in place.
+        """
+        staging, fs = self._fs(self.path("_staging"))
+        if not fs.exists(staging):
+            return
+        for status in fs.listStatus(staging):
+            folder, name = status.getPath().toString(), status.getPath().getName()
+            whole = name.startswith(MERGE) and self._exists(f"{folder}/_SUCCESS")
+            if whole and not self._exists(f"{folder}/_APPLIED"):
+                table = name.removeprefix(MERGE).rsplit("-", 1)[0]
+                self._put_partitions(table, self.spark.read.schema(LAYOUT[table][0]).parquet(folder))
+                fs.create(self._fs(f"{folder}/_APPLIED")[0]).close()
 
     def replace(self, name: str, df: DataFrame, reads_self: bool = False) -> None:
         """Overwrite the whole table; an empty ``df`` leaves it empty.

@@ -7,7 +7,8 @@ error text, so failures are counted and reported instead of skipped.
 
 The transport is injected: any picklable callable ``endpoint -> (status_code,
 body)`` that raises on transport errors.  ``HttpTransport`` is the real one.
-Land the result once (``write``) before using it, or every action re-fetches.
+``plans.refresh.land_payloads`` writes the responses once; without it every
+action fetches again.
 """
 
 from __future__ import annotations
@@ -21,7 +22,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-FETCH_SCHEMA = "endpoint string, fetched_at timestamp_ntz, status_code int, body string, error string"
+from pricelake.functions.ranking import dense_codes
+
+FETCH_SCHEMA = "payload_id long, endpoint string, fetched_at timestamp_ntz, status_code int, body string, error string"
 
 Transport = Callable[[str], tuple]
 
@@ -54,34 +57,25 @@ def _fetch_partition(transport: Transport) -> Callable[[Iterator[pd.DataFrame]],
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
-            for endpoint in batch["endpoint"]:
+            for payload_id, endpoint in zip(batch["payload_id"], batch["endpoint"], strict=True):
                 fetched_at = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
                 try:
                     status, body = transport(endpoint)
                     error = None if status == 200 else f"HTTP {status} for {endpoint}"
                 except Exception as exc:  # a failed call is a row, never a failed task
                     status, body, error = None, None, f"{type(exc).__name__}: {exc}"
-                out.append((endpoint, fetched_at, status, body, error))
-            yield pd.DataFrame(out, columns=["endpoint", "fetched_at", "status_code", "body", "error"]).astype(
+                out.append((payload_id, endpoint, fetched_at, status, body, error))
+            yield pd.DataFrame(out, columns=["payload_id", "endpoint", "fetched_at", "status_code", "body", "error"]).astype(
                 {"status_code": "Int32"}
             )
 
     return run
 
 
-def fetch_payloads(plan: DataFrame, transport: Transport, concurrency: int = 8) -> DataFrame:
+def fetch_payloads(plan: DataFrame, transport: Transport, concurrency: int = 8, first_id: int = 0) -> DataFrame:
     """Fetch every endpoint of ``plan`` once; one row per call with status, body and error.
 
-    ``payload_id`` numbers the calls in endpoint order, so landing order is
-    reproducible for a given plan.
+    ``payload_id`` numbers the calls from ``first_id`` in endpoint order.
     """
-    calls = plan.select("endpoint").distinct().repartition(concurrency, "endpoint")
-    fetched = calls.mapInPandas(_fetch_partition(transport), FETCH_SCHEMA)
-    return fetched.select(
-        F.xxhash64("endpoint", "fetched_at").alias("payload_id"),
-        "endpoint",
-        "fetched_at",
-        "status_code",
-        "body",
-        "error",
-    )
+    numbered = dense_codes(plan, "endpoint").select((F.col("code") + F.lit(first_id)).alias("payload_id"), "endpoint")
+    return numbered.repartition(concurrency, "endpoint").mapInPandas(_fetch_partition(transport), FETCH_SCHEMA)
