@@ -32,6 +32,7 @@ process writes to a store at a time.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -210,14 +211,18 @@ class LayerStore:
         The gold state table and the run log are copied as they are.
         """
         spark = self.spark
+        tables = {}
         if "bronze" in layers:
             bronze = read_table(spark, source_dir, "bronze_prices")
-            self.replace("bronze", collapse_stored(bronze) if keyed else bronze)
+            tables["bronze"] = collapse_stored(bronze) if keyed else bronze
         if "silver" in layers:
             silver = read_table(spark, source_dir, "silver_prices")
-            self.replace("silver", collapse_stored_silver(silver) if keyed else silver)
+            tables["silver"] = collapse_stored_silver(silver) if keyed else silver
         if "gold_state" in layers:
-            self.replace("gold_state", read_table(spark, source_dir, "state_analytics"))
+            tables["gold_state"] = read_table(spark, source_dir, "state_analytics")
         if "run_log" in layers:
-            self.replace("run_log", read_table(spark, source_dir, "etl_runs"))
+            tables["run_log"] = read_table(spark, source_dir, "etl_runs")
+        # The copies don't depend on each other, and opening the date folders takes longer than writing small layers.
+        with ThreadPoolExecutor(max(len(tables), 1)) as pool:
+            list(pool.map(self.replace, tables.keys(), tables.values()))
         return self
