@@ -6,7 +6,9 @@ template is looked up through the word of its key phrase that the fewest
 documents hold ("mit" is a common word in German text, "license" is not).
 Where a document has such a word, the template is laid over the text at the
 matching relative position: the key phrase must agree word for word, and the
-share of all template words that agree is the score.
+share of all template words that agree is the score.  Words that tell variants
+of a licence apart, such as versions and conditions, belong to the key phrase,
+and the longest key phrase at a place gives the label.
 
 NULL and empty texts have no words and no labels.  Repeated rows are scanned
 alike; extra columns are ignored.  An empty table gives an empty result.
@@ -14,6 +16,8 @@ alike; extra columns are ignored.  An empty table gives an empty result.
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,19 +34,74 @@ PHRASES = {
 }
 
 # Licence texts: words before the key phrase, key phrase, words after it, label.
-TEMPLATES = [
+TEXTS = [
     ("", "permission is hereby granted free of charge", "to any person obtaining a copy of this software", "mit"),
-    ("licensed under the", "gnu general public license version 3", "", "gpl-3"),
-    ("licensed under the", "gnu general public license version 2", "", "gpl-2"),
-    ("licensed under the", "gnu lesser general public license version 3", "", "lgpl-3"),
-    ("licensed under the", "gnu affero general public license version 3", "", "agpl-3"),
     ("subject to the terms of the", "mozilla public license", "v 2 0", "mpl-2"),
+    ("subject to the", "mozilla public license version 1 1", "", "mpl-1.1"),
+    ("subject to the", "mozilla public license v 1 1", "", "mpl-1.1"),
+    ("under the", "mozilla public license version 2 0", "", "mpl-2"),
+    ("under the", "mozilla public license v 2 0", "", "mpl-2"),
+    ("under the", "mozilla public license 2 0", "", "mpl-2"),
     ("", "redistribution and use in source and binary forms", "with or without modification are permitted", "bsd"),
     ("this is", "free and unencumbered software", "released into the public domain", "unlicense"),
-    ("licensed under", "cc by sa", "4 0", "cc-by-sa"),
-    ("licensed under a", "creative commons attribution", "4 0 international license", "cc-by"),
 ]
 
+# The GNU licences with their versions, and how notices and file headers state the version.
+GNU = {
+    "gnu general public license": ("gpl", ("1", "2", "3")),
+    "gnu lesser general public license": ("lgpl", ("2", "2 1", "3")),
+    "gnu library general public license": ("lgpl", ("2", "2 1")),
+    "gnu affero general public license": ("agpl", ("3",)),
+}
+GNU_NOTICES = [
+    ("licensed under the", "{name} version {version}"),
+    ("licensed under the", "{name} v{version}"),
+    ("under the terms of the", "{name} as published by the free software foundation version {version}"),
+    ("under the terms of the", "{name} as published by the free software foundation either version {version}"),
+    ("under the terms of", "version {version} of the {name}"),
+]
+
+# The conditions of the Creative Commons licences as notices spell them, and their combinations.
+CONDITIONS = {
+    "nc": ("noncommercial", "non commercial"),
+    "sa": ("sharealike", "share alike"),
+    "nd": ("noderivatives", "noderivs", "no derivatives", "no derivs", "no derivative works"),
+}
+COMBINATIONS = {
+    "": "cc-by",
+    "nc": "cc-by-nc",
+    "sa": "cc-by-sa",
+    "nd": "cc-by-nd",
+    "nc sa": "cc-by-nc-sa",
+    "nc nd": "cc-by-nc-nd",
+    "nd nc": "cc-by-nc-nd",
+}
+
+
+def _gnu() -> list[tuple[str, str, str, str]]:
+    return [
+        (before, key.format(name=name, version=version), "", f"{label}-{version.replace(' ', '.')}")
+        for name, (label, versions) in GNU.items()
+        for version in versions
+        for before, key in GNU_NOTICES
+    ]
+
+
+def _creative_commons() -> list[tuple[str, str, str, str]]:
+    # "cc by" can be ordinary text, so it needs a version after it or "under" before it.
+    found = [("", f"cc by {version}", "", "cc-by") for version in ("1 0", "2 0", "2 5", "3 0", "4 0")]
+    found += [("licensed under", "cc by", "", "cc-by"), ("", "cc0", "", "cc0"), ("", "creative commons zero", "", "cc0")]
+    for conditions, label in COMBINATIONS.items():
+        for spelled in product(*(CONDITIONS[c] for c in conditions.split())):
+            found.append(("under a", " ".join(["creative commons attribution", *spelled]), "", label))
+        found.append(("under", f"creative commons by {conditions}".strip(), "", label))
+        if conditions and f"cc by {conditions}" not in PHRASES:
+            found.append(("under", f"cc by {conditions}", "", label))
+    return found
+
+
+TEMPLATES = TEXTS + _gnu() + _creative_commons()
+
 
 def _words(text: Column) -> Column:
     lower = F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -55,6 +114,10 @@ def _templates() -> list[dict]:
         start, size = len(before.split()), len(key.split())
         words = f"{before} {key} {after}".split()
         rows.append({"words": words, "key": (start, size), "label": label, "base": False})
+    keys = {tuple(t["words"][t["key"][0] :][: t["key"][1]]) for t in rows}
+    for t in rows:
+        key = tuple(t["words"][t["key"][0] :][: t["key"][1]])
+        t["longer"] = sorted(k[len(key) :] for k in keys if len(k) > len(key) and k[: len(key)] == key)
     return rows
 
 
@@ -80,6 +143,7 @@ def _index(counts: dict[str, int]) -> tuple[Column, list[str]]:
                 F.lit(start).alias("key_at"),
                 F.array(*map(F.lit, t["words"][start : start + size])).alias("key"),
                 F.array(*map(F.lit, t["words"])).alias("words"),
+                F.array(*(F.array(*map(F.lit, rest)) for rest in t["longer"])).cast("array<array<string>>").alias("longer"),
                 F.lit(t["label"]).alias("label"),
                 F.lit(t["base"]).alias("base"),
             )
@@ -88,7 +152,11 @@ def _index(counts: dict[str, int]) -> tuple[Column, list[str]]:
 
 
 def scan_licenses(documents: DataFrame) -> DataFrame:
-    """``doc_id``, word count and every licence notice found, as ``(start, label, base, share)``."""
+    """``doc_id``, word count and every licence notice found, as ``(start, label, base, whole, share)``.
+
+    A notice is ``whole`` unless its key phrase goes on into a longer one
+    ("cc by nc" into "cc by nc sa").  Of those that do, only base phrases are kept.
+    """
     index, rarest = _index(document_counts(documents))
     words = F.col("words")
 
@@ -101,11 +169,20 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
         """The templates that fit where a rare word stands."""
         start = lambda t: at - t["at"]
         key = lambda t: F.slice(words, F.greatest(start(t) + t["key_at"], F.lit(0)) + 1, F.size(t["key"]))
-        fits = F.filter(index, lambda t: (F.get(words, at) == t["rarest"]) & (start(t) + t["key_at"] >= 0) & (key(t) == t["key"]))
+        after = lambda t: start(t) + t["key_at"] + F.size(t["key"]) + 1
+        whole = lambda t: ~F.exists(t["longer"], lambda rest: F.slice(words, after(t), F.size(rest)) == rest)
+        fits = F.filter(
+            index,
+            lambda t: (F.get(words, at) == t["rarest"]) & (start(t) + t["key_at"] >= 0) & (key(t) == t["key"]) & (t["base"] | whole(t)),
+        )
         return F.transform(
             fits,
             lambda t: F.struct(
-                (start(t) + t["key_at"]).cast("long").alias("start"), t["label"].alias("label"), t["base"].alias("base"), share(t, start(t)).alias("share")
+                (start(t) + t["key_at"]).cast("long").alias("start"),
+                t["label"].alias("label"),
+                t["base"].alias("base"),
+                whole(t).alias("whole"),
+                share(t, start(t)).alias("share"),
             ),
         )
 
@@ -131,6 +208,6 @@ def license_scan(spark: SparkSession, source_dir: str) -> DataFrame:
         F.array_min(starts).alias("first_word"),
         F.array_max(starts).alias("last_word"),
         labels("phrases").alias("base_labels"),
-        labels("notices").alias("labels"),
+        labels(F.filter("notices", lambda n: n["whole"])).alias("labels"),
         F.coalesce(F.array_max(F.transform("notices", lambda n: n["share"])), F.lit(0.0)).alias("score"),
     )
