@@ -36,19 +36,27 @@ BLOCK = 20_000
 HASHES = 64
 # Everything in ASCII but letters and digits separates words.
 PUNCTUATION = bytes(b for b in range(128) if not chr(b).isalnum())
+# So do punctuation, symbols and spaces beyond ASCII, and the apostrophe that Unicode counts as a letter.
+MARKS = r"[^\x00-\x7F\pL\pM\pN\pC]|\x{02BC}"
 
 _SEEDS = mix(np.arange(1, HASHES + 1, dtype=np.uint64))
 _NONE = np.uint64(2**64 - 1)
 
 
+def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all words without case and punctuation, and each text's first word number."""
+    plain = pc.replace_substring_regex(pc.utf8_lower(texts), MARKS, " ")
+    words, _, word_at = word_hashes(*flat(plain), byte_keys(PUNCTUATION, False))
+    return words, word_at
+
+
 class ItemIndex:
     """Minima and shingles of a block of benchmark items, by size."""
 
     def __init__(self, texts: list[str | None]):
         self.shingles: list[np.ndarray] = []
         groups: dict[int, list[tuple[int, int, int]]] = defaultdict(list)
-        data, offsets = flat(pc.utf8_lower(pa.array(texts, pa.string())))
-        words, _, word_at = word_hashes(data, offsets, byte_keys(PUNCTUATION, False))
+        words, word_at = _words(pa.array(texts, pa.string()))
         for item, (start, end) in enumerate(zip(word_at[:-1], word_at[1:], strict=True)):
             found = shingle_hashes(words[start:end], SHINGLE)
             self.shingles.append(np.unique(found))
@@ -62,8 +70,7 @@ class ItemIndex:
 
     def find(self, texts: pa.Array) -> dict[tuple[int, int], float]:
         """The share of each found item's shingles, by number of text and item."""
-        data, offsets = flat(pc.utf8_lower(texts))
-        words, _, word_at = word_hashes(data, offsets, byte_keys(PUNCTUATION, False))
+        words, word_at = _words(texts)
         shingles = shingle_hashes(words, SHINGLE)
         owner = owners(word_at)
         if not len(shingles) or not self.minima:
