@@ -7,8 +7,8 @@ The permuted number gives the shard (its remainder) and the slot (its
 quotient): a document's place can be computed from its number alone, shard
 sizes differ by one at most, and slots have no gaps.
 
-Rows that repeat a ``doc_id`` get places of their own.  NULL ids come first in
-the numbering.  An empty table gives an empty result.  Extra columns pass
+Rows that repeat a ``doc_id`` get places of their own, in an order that depends
+only on what they hold.  NULL ids come first in the numbering.  An empty table gives an empty result.  Extra columns pass
 through; input columns named ``shard`` or ``slot`` are replaced.
 """
 
@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake.llm.numbering import number_rows
@@ -57,20 +57,13 @@ def permuted(number: Column, n: int, seed: int) -> Column:
 
 def assign_shards(documents: DataFrame, shards: int = SHARDS, seed: int = SEED) -> DataFrame:
     """Add ``shard`` and ``slot`` to every document."""
-    ids = documents.groupBy("doc_id").agg(F.count("*").alias("_copies"))
-    each = ids.select("doc_id", F.explode(F.sequence(F.lit(1).cast("long"), "_copies")).alias("_copy"))
-    numbered, n = number_rows(each, "doc_id", "_copy")
-    place = permuted(F.col("row_number"), n, seed)
-    places = numbered.withColumn("_place", place).select(
-        F.col("doc_id").alias("_id"),
-        "_copy",
-        (F.col("_place") % shards).cast("int").alias("shard"),
-        F.floor(F.col("_place") / shards).alias("slot"),
+    rows = documents.drop("shard", "slot")
+    # Rows with the same id are told apart by all that they hold; maps can't be hashed.
+    held = F.xxhash64(*[F.col(f"`{name}`") for name, kind in rows.dtypes if "map<" not in kind])
+    numbered, n = number_rows(rows.select("doc_id", held.alias("held"), F.struct("*").alias("row")), "doc_id", "held")
+    return numbered.withColumn("place", permuted(F.col("row_number"), n, seed)).select(
+        "row.*", (F.col("place") % shards).cast("int").alias("shard"), F.floor(F.col("place") / shards).alias("slot")
     )
-    same_id = Window.partitionBy("doc_id").orderBy(F.lit(0))
-    rows = documents.drop("shard", "slot").withColumn("_nth", F.row_number().over(same_id).cast("long"))
-    matched = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_nth") == F.col("_copy"))
-    return rows.join(places, matched).drop("_id", "_copy", "_nth")
 
 
 def shard_places(spark: SparkSession, source_dir: str) -> DataFrame:
