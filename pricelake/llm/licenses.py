@@ -152,10 +152,11 @@ def _index(counts: dict[str, int]) -> tuple[Column, list[str]]:
 
 
 def scan_licenses(documents: DataFrame) -> DataFrame:
-    """``doc_id``, word count and every licence notice found, as ``(start, label, base, whole, share)``.
+    """``doc_id``, word count and every licence notice found, as ``(start, label, base, share)``.
 
-    A notice is ``whole`` unless its key phrase goes on into a longer one
-    ("cc by nc" into "cc by nc sa").  Of those that do, only base phrases are kept.
+    A notice whose key phrase goes on into a longer one ("cc by" into "cc by
+    sa") gives way to that one.  Phrases that alone name a licence always stay,
+    so "cc by nc sa" has the labels of both "cc by nc" and the whole.
     """
     index, rarest = _index(document_counts(documents))
     words = F.col("words")
@@ -181,7 +182,6 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
                 (start(t) + t["key_at"]).cast("long").alias("start"),
                 t["label"].alias("label"),
                 t["base"].alias("base"),
-                whole(t).alias("whole"),
                 share(t, start(t)).alias("share"),
             ),
         )
@@ -208,6 +208,6 @@ def license_scan(spark: SparkSession, source_dir: str) -> DataFrame:
         F.array_min(starts).alias("first_word"),
         F.array_max(starts).alias("last_word"),
         labels("phrases").alias("base_labels"),
-        labels(F.filter("notices", lambda n: n["whole"])).alias("labels"),
+        labels("notices").alias("labels"),
         F.coalesce(F.array_max(F.transform("notices", lambda n: n["share"])), F.lit(0.0)).alias("score"),
     )
