@@ -44,7 +44,7 @@ SMOOTHING = 0.1
 # The weight of the corpus-wide shares in each state's emissions, in tokens.
 PRIOR_TOKENS = 50.0
 # Pieces of text and of encoded text that a task works on, in bytes.
-TEXT_PIECE = 1 << 22
+TEXT_PIECE = 1 << 21
 SYMBOL_PIECE = 1 << 21
 
 
@@ -72,7 +72,7 @@ def vocabulary(documents: DataFrame) -> DataFrame:
     """``(word, class, n)``: how often each word stands in the texts, by its hash."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, size=4 * TEXT_PIECE):
+        for batch in pieces(batches, size=TEXT_PIECE):
             words, kinds, _ = tokens(batch.column("text"))
             order = np.argsort(words)
             ranked = words[order]
