@@ -145,10 +145,10 @@ def baseline_regression_metrics(features: DataFrame) -> DataFrame:
     return regression_metrics(scored.withColumn("model", F.lit("series_mean")))
 
 
-def regression_metrics(predictions: DataFrame) -> DataFrame:
-    """Per model: test rows, MAE and RMSE (2 places), R^2 = 1 - SSE/SST (4 places, NULL if SST is 0)."""
+def regression_metrics(predictions: DataFrame, *groups: str) -> DataFrame:
+    """Per model, and per value of the ``groups`` if any are named: test rows, MAE and RMSE (2 places), R^2 = 1 - SSE/SST (4 places, NULL if SST is 0)."""
     err = F.col("label") - F.col("prediction")
-    grouped = predictions.groupBy("model").agg(
+    grouped = predictions.groupBy("model", *groups).agg(
         F.count(F.lit(1)).alias("n_test"),
         F.avg(F.abs(err)).alias("_mae"),
         F.avg(err * err).alias("_mse"),
@@ -157,6 +157,7 @@ def regression_metrics(predictions: DataFrame) -> DataFrame:
     )
     return grouped.select(
         "model",
+        *groups,
         F.col("n_test").cast("long").alias("n_test"),
         F.round("_mae", 2).alias("mae"),
         F.round(F.sqrt("_mse"), 2).alias("rmse"),

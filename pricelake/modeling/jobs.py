@@ -85,7 +85,13 @@ def regression_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def feature_importance(spark: SparkSession, source_dir: str) -> DataFrame:
-    return TR.feature_importance(tuned_models(spark, source_dir)[2])
+    return TR.feature_importance(tuned_models(spark, source_dir)[2].boosted)
+
+
+def forecast_accuracy_by_fuel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Test errors of both tuned models for each fuel; one error over all fuels mostly shows their price gap."""
+    _, features, tuned = tuned_models(spark, source_dir)
+    return FE.regression_metrics(TR.holdout_predictions(features, tuned), "fuel_type")
 
 
 def _forecast(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from pricelake.modeling import features as FE
 from pricelake.modeling import training as TR
+from pricelake.modeling import trees
 from pricelake.modeling.forecast import forecast_rows
 from pricelake.operators.explore import latest_price
 from pricelake.plans.store import LayerStore
@@ -38,29 +39,29 @@ def monthly_outlook(forecast: DataFrame, latest: DataFrame) -> DataFrame:
     )
 
 
-def price_outlook(stored: DataFrame, store: LayerStore, horizon: int = 365, params: dict | None = None) -> DataFrame:
-    """Forecast every series ``horizon`` days ahead with a random forest; returns the monthly outlook.
+def price_outlook(stored: DataFrame, store: LayerStore, horizon: int = 365) -> DataFrame:
+    """Forecast every series ``horizon`` days ahead with boosted trees; returns the monthly outlook.
 
-    The store also receives the daily forecast, the model, its test error
-    beside that of the series means, and the importance of each feature.
+    The store also receives the daily forecast, the model's test error beside
+    that of the series means, and the importance of each feature.
     """
     silver = layer_scan(stored)
     encoders = FE.fit_encoders(silver)
     features = FE.feature_matrix(silver, encoders)
-    model, scored = TR.fit_and_score(features, TR.forest(**{**TR.FOREST_DEFAULT, **(params or {})}))
-    errors = FE.regression_metrics(scored.withColumn("model", F.lit("random_forest")))
-    errors.unionByName(FE.baseline_regression_metrics(features)).write.parquet(store.path("regression_metrics"))
-    model.write().save(store.path("model"))
-    TR.split_importance(store.spark, store.path("model")).write.parquet(store.path("feature_importance"))
+    split = FE.with_split(features)
+    model = trees.fit_boosted(split.where("split = 'train'"))
+    scored = trees.predict(model, split.where("split = 'test'")).withColumn("model", F.lit("boosted_trees"))
+    errors = FE.regression_metrics(scored).unionByName(FE.baseline_regression_metrics(features))
+    errors.write.parquet(store.path("regression_metrics"))
+    TR.feature_importance(model).write.parquet(store.path("feature_importance"))
     grid = FE.future_grid(silver, horizon, encoders)
     forecast_rows(TR.score_grid(grid, model)).write.parquet(store.path("forecast"))
     return monthly_outlook(store.spark.read.parquet(store.path("forecast")), latest_price(stored))
 
 
-def forecast_backtest(stored: DataFrame, days: int = 90, estimators: dict | None = None) -> DataFrame:
-    """Error per fuel of each model on the last ``days`` days, fitted on the days before.
+def forecast_backtest(stored: DataFrame, days: int = 90) -> DataFrame:
+    """Error per fuel of both kinds of model on the last ``days`` days, fitted on the days before.
 
-    ``estimators`` maps names to Spark ML regressors; the default is the forest of the outlook.
     The baseline keeps each series' last earlier price.  Series without
     earlier prices are left out; without any the result is empty.
     """
@@ -72,11 +73,10 @@ def forecast_backtest(stored: DataFrame, days: int = 90, estimators: dict | None
         return stored.sparkSession.createDataFrame([], BACKTEST_SCHEMA)
     kept = latest_price(stored.where(F.col("applicable_on") < F.lit(start)))
     kept = kept.select(*SERIES, F.col("current_price").cast("double").alias("kept"))
-    test = TR.assembled(features.where(F.col("applicable_on") >= F.lit(start)).join(kept, SERIES))
-    estimators = estimators or {"random_forest": TR.forest(**TR.FOREST_DEFAULT)}
+    test = features.where(F.col("applicable_on") >= F.lit(start)).join(kept, SERIES)
     scored = [
-        model.transform(test).select("fuel_type", F.lit(name).alias("model"), "label", "kept", "prediction")
-        for name, model in zip(estimators, TR.fit_all(train, list(estimators.values())), strict=True)
+        trees.predict(fit(train), test).select("fuel_type", F.lit(name).alias("model"), "label", "kept", "prediction")
+        for name, fit in (("random_forest", trees.fit_forest), ("boosted_trees", trees.fit_boosted))
     ]
     miss, kept_miss = F.col("label") - F.col("prediction"), F.col("label") - F.col("kept")
     return functools.reduce(DataFrame.unionByName, scored).groupBy("fuel_type", "model").agg(

@@ -1,407 +1,164 @@
-"""Tree regressors on Spark ML: fits, cross-validated grid search and importances.
-
-Both model families see the seven features as plain numbers.
-
-* Random forest: bootstrap samples, every split considers all features,
-  seed 42.  "A node splits only when it holds at least s rows" is expressed
-  through Spark's child-size bound ``minInstancesPerNode``: s = 2, 5, 10 map
-  to 1, 3, 5 (a node of s rows can then still produce two children).
-* Gradient-boosted trees: squared loss, at least 20 rows per leaf, seed 42.
+"""Price regressors: single fits, cross-validated grid search, evaluation and importances.
 
+Two kinds of model are fitted (see ``trees``): random forests and boosted trees.
 The grid search scores every combination by five-fold cross-validated R^2
-(folds from ``features.with_fold``), runs several fits concurrently, and
-refits each family's winner on all training rows.  Boosted combinations
-that differ only in their round count share one fit per fold: the model
-after r rounds is a prefix of the longest run, and its validation loss comes
-from ``evaluateEachIteration``.  Results (the score table
-and both refitted models) are saved under the shared work folder, keyed by a
-fingerprint of the silver contents, so scoring, evaluation and forecasting
-jobs reuse them instead of tuning again.
+(folds from ``features.with_fold``) and refits the winner of each kind on all
+training rows.  Scores and models are saved under the shared work folder, keyed
+by the silver contents and every setting that shapes them, so evaluation and
+forecasting jobs reuse them instead of tuning again.
 """
 
 from __future__ import annotations
 
-import functools
 import hashlib
-import itertools
 import json
 from dataclasses import dataclass
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import (
-    GBTRegressionModel,
-    GBTRegressor,
-    RandomForestRegressionModel,
-    RandomForestRegressor,
-)
+import numpy as np
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelake.config import shared_dir
-from pricelake.modeling.features import FEATURE_COLUMNS, FOLDS, KEY, with_fold, with_split
-
-SEED = 42
-MAX_BINS = 64
-# Histogram memory per tree-level pass; larger values grow more nodes per pass.
-TREE_MEMORY_MB = 1024
-# Boosting checkpoints its running predictions every this many rounds.
-CHECKPOINT_EVERY = 50
-# Rows per partition of a cached training set; small sets use few partitions
-# so each tree-level job schedules few tasks, large sets as many as they need.
-ROWS_PER_TRAINING_PARTITION = 50_000
-GBT_MIN_ROWS_PER_LEAF = 20
-# Child-size bound that stands for "split a node only when it holds s rows".
-MIN_SPLIT_TO_CHILD = {2: 1, 5: 3, 10: 5}
-
-# Hyperparameter grids searched for each family.
+from pricelake.config import new_work_dir, shared_dir
+from pricelake.modeling import trees
+from pricelake.modeling.features import FEATURE_COLUMNS, FOLDS, KEY, SPLIT_SEED, with_fold, with_split
+
+# Hyperparameter grids searched for each kind of model.
 FOREST_GRID = {"n_estimators": [50, 100, 200], "max_depth": [5, 10, 20], "min_samples_split": [2, 5, 10]}
 BOOSTED_GRID = {"n_estimators": [50, 100, 200], "max_depth": [5, 10, 20], "learning_rate": [0.01, 0.05, 0.1]}
 
-# Settings of the single-fit models.
-FOREST_DEFAULT = {"n_estimators": 100, "max_depth": 10, "min_samples_split": 2}
-BOOSTED_DEFAULT = {"n_estimators": 200, "max_depth": 10, "learning_rate": 0.1}
-
-CV_COLUMNS = "model string, n_estimators int, max_depth int, min_samples_split int, learning_rate double, cv_r2 double"
-
-
-def assembler() -> VectorAssembler:
-    return VectorAssembler(inputCols=FEATURE_COLUMNS, outputCol="features")
-
-
-def forest(n_estimators: int, max_depth: int, min_samples_split: int) -> RandomForestRegressor:
-    return RandomForestRegressor(
-        numTrees=n_estimators,
-        maxDepth=max_depth,
-        minInstancesPerNode=MIN_SPLIT_TO_CHILD.get(min_samples_split, max(1, min_samples_split // 2)),
-        featureSubsetStrategy="all",
-        bootstrap=True,
-        subsamplingRate=1.0,
-        maxBins=MAX_BINS,
-        maxMemoryInMB=TREE_MEMORY_MB,
-        checkpointInterval=CHECKPOINT_EVERY,
-        seed=SEED,
-    )
-
-
-def boosted(n_estimators: int, max_depth: int, learning_rate: float) -> GBTRegressor:
-    return GBTRegressor(
-        maxIter=n_estimators,
-        maxDepth=max_depth,
-        stepSize=learning_rate,
-        minInstancesPerNode=GBT_MIN_ROWS_PER_LEAF,
-        lossType="squared",
-        featureSubsetStrategy="all",
-        maxBins=MAX_BINS,
-        maxMemoryInMB=TREE_MEMORY_MB,
-        checkpointInterval=CHECKPOINT_EVERY,
-        seed=SEED,
-    )
-
-
-def assembled(rows: DataFrame) -> DataFrame:
-    return assembler().transform(rows)
-
-
-def _cached_training_rows(rows: DataFrame) -> DataFrame:
-    """Cache training rows in as many partitions as their size calls for (at least 2)."""
-    parts = max(2, -(-rows.count() // ROWS_PER_TRAINING_PARTITION))
-    cached = rows.repartition(parts).persist()
-    cached.count()
-    return cached
-
-
-def fit_all(train: DataFrame, estimators: list) -> list:
-    """Fit each estimator on the same feature rows, which are cached once."""
-    cached = _cached_training_rows(assembled(train).select("features", "label"))
-    models = [estimator.fit(cached) for estimator in estimators]
-    cached.unpersist()
-    return models
+MODELS = ("random_forest", "boosted_trees")
+SETTINGS = ("n_estimators", "max_depth", "min_samples_split", "learning_rate")
 
 
 def within_training_range(scored: DataFrame, train: DataFrame) -> DataFrame:
-    """Clamp forest predictions to the training label range.
+    """Clamp forest predictions to the range of the training labels.
 
     A forest predicts means of training labels, so this only removes
-    floating-point excursions (averaging equal labels can land 1e-13 below
-    them) and keeps the range guarantee exact.
+    floating-point excursions.
     """
-    lo, hi = train.agg(F.min("label"), F.max("label")).first()
-    if lo is None:
+    low, high = train.agg(F.min("label"), F.max("label")).first()
+    if low is None:
         return scored
-    return scored.withColumn("prediction", F.least(F.greatest("prediction", F.lit(lo)), F.lit(hi)))
-
-
-def fit_and_score(features: DataFrame, estimator, clamp: bool = False) -> tuple[object, DataFrame]:
-    """Fit on the training split; return the model and the scored test rows."""
-    rows = assembled(with_split(features))
-    train = _cached_training_rows(rows.where(F.col("split") == "train").select("features", "label"))
-    model = estimator.fit(train)
-    scored = model.transform(rows.where(F.col("split") == "test")).select(*KEY, "label", "prediction")
-    if clamp:
-        scored = within_training_range(scored, train)
-    train.unpersist()
-    return model, scored
-
-
-def random_forest(features: DataFrame, params: dict | None = None) -> DataFrame:
-    """Test rows scored by a forest (100 trees, depth 10, minimum split 2 by default)."""
-    p = {**FOREST_DEFAULT, **(params or {})}
-    return fit_and_score(features, forest(**p), clamp=True)[1]
-
+    return scored.withColumn("prediction", F.least(F.greatest("prediction", F.lit(low)), F.lit(high)))
 
-def boosted_trees(features: DataFrame, params: dict | None = None) -> DataFrame:
-    """Test rows scored by boosted trees (200 rounds, depth 10, rate 0.1 by default)."""
-    p = {**BOOSTED_DEFAULT, **(params or {})}
-    return fit_and_score(features, boosted(**p))[1]
 
-
-def _grid(grid: dict):
-    names = list(grid)
-    for values in itertools.product(*[grid[n] for n in names]):
-        yield dict(zip(names, values))
+def _parts(features: DataFrame) -> tuple[DataFrame, DataFrame]:
+    split = with_split(features)
+    return split.where("split = 'train'").drop("split"), split.where("split = 'test'").drop("split")
 
 
-def _r2(scored: DataFrame, prediction: str = "prediction") -> float:
-    """1 - SSE/SST of a scored fold, SST around the fold's own mean."""
-    err = F.col("label") - F.col(prediction)
-    row = scored.agg(F.sum(err * err).alias("sse"), (F.var_pop("label") * F.count(F.lit(1))).alias("sst")).first()
-    return float("nan") if not row["sst"] else 1.0 - row["sse"] / row["sst"]
+def random_forest(features: DataFrame) -> DataFrame:
+    """Test rows scored by a forest of 100 trees of depth 10, fitted on the training rows."""
+    train, test = _parts(features)
+    return within_training_range(trees.predict(trees.fit_forest(train), test), train).select(*KEY, "label", "prediction")
 
 
-def _boosted_fold_scores(train: DataFrame, valid: DataFrame, base: dict, rounds: list[int]) -> list[tuple]:
-    """One fit with the most rounds; R^2 after each requested round count.
+def boosted_trees(features: DataFrame) -> DataFrame:
+    """Test rows scored by 200 boosted trees of depth 10 at rate 0.1, fitted on the training rows."""
+    train, test = _parts(features)
+    return trees.predict(trees.fit_boosted(train), test).select(*KEY, "label", "prediction")
 
-    Without row or feature subsampling boosting is deterministic, so the
-    model after r rounds is exactly the one a fit with r rounds produces;
-    ``evaluateEachIteration`` gives its validation loss (mean squared error).
-    """
-    model = boosted(max(rounds), base["max_depth"], base["learning_rate"]).fit(train)
-    losses = model.evaluateEachIteration(valid, "squared")
-    var = valid.agg(F.var_pop("label")).first()[0] or 0.0
-    out = []
-    for r in rounds:
-        r2 = float("nan") if var == 0 else 1.0 - losses[r - 1] / var
-        out.append(({**base, "n_estimators": r}, r2))
-    return out
-
-
-def _forest_fold_scores(train: DataFrame, valid: DataFrame, base: dict) -> list[tuple]:
-    model = forest(base["n_estimators"], base["max_depth"], base["min_samples_split"]).fit(train)
-    return [(base, _r2(model.transform(valid)))]
-
-
-def _task_id(family: str, params: dict, fold: int) -> str:
-    text = json.dumps([family, params, fold], sort_keys=True).encode()
-    return hashlib.md5(text).hexdigest()[:16]
-
-
-def cross_validate(
-    train: DataFrame,
-    forest_grid: dict,
-    boosted_grid: dict,
-    parallelism: int = 8,
-    progress_dir: str | None = None,
-) -> list[tuple]:
-    """Mean five-fold R^2 of every combination: ``(model, params, cv_r2)`` in grid order.
-
-    Fits run concurrently from a thread pool (each fit is itself a
-    distributed Spark job), shortest first; boosted round counts share one
-    fit per fold.  With ``progress_dir`` every finished (fit, fold) result is
-    saved there at once and reused by a later call, so an interrupted search
-    resumes instead of starting over.
-    """
-    from concurrent.futures import ThreadPoolExecutor
 
+def cross_validate(train: DataFrame, forest_grid: dict, boosted_grid: dict) -> DataFrame:
+    """``model``, its settings and ``cv_r2``, the mean R^2 over the folds of ``train``, for every combination."""
     spark = train.sparkSession
-    done: dict[str, list] = {}
-    if progress_dir:
-        try:
-            for row in spark.read.parquet(f"{progress_dir}/*").collect():
-                done[row["task"]] = json.loads(row["scores"])
-        except Exception:
-            done = {}
-
-    tasks = []
-    for fold in range(FOLDS):
-        fit_on = train.where(F.col("fold") != fold)
-        valid = train.where(F.col("fold") == fold)
-        for combo in _grid(forest_grid):
-            cost = combo["n_estimators"] * combo["max_depth"]
-            run = functools.partial(_forest_fold_scores, fit_on, valid, combo)
-            tasks.append((cost, "random_forest", _task_id("random_forest", combo, fold), run))
-        rounds = sorted(boosted_grid["n_estimators"])
-        rest = {k: v for k, v in boosted_grid.items() if k != "n_estimators"}
-        for base in _grid(rest):
-            cost = max(rounds) * base["max_depth"] * 4
-            run = functools.partial(_boosted_fold_scores, fit_on, valid, base, rounds)
-            tasks.append((cost, "boosted_trees", _task_id("boosted_trees", {**base, "rounds": rounds}, fold), run))
-
-    def execute(task):
-        _, family, task_id, run = task
-        if task_id in done:
-            return family, [(p, r2) for p, r2 in done[task_id]]
-        scored = run()
-        if progress_dir:
-            payload = json.dumps([[p, r2] for p, r2 in scored])
-            spark.createDataFrame([(task_id, payload)], "task string, scores string").write.mode(
-                "overwrite"
-            ).parquet(f"{progress_dir}/{task_id}")
-        return family, scored
-
-    # Shortest fits first: finished results are saved as they come, so an
-    # interrupted search has banked as many of them as possible.
-    tasks.sort(key=lambda task: task[0])
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        results = list(pool.map(execute, tasks))
-    sums: dict[tuple, list[float]] = {}
-    for family, scored in results:
-        for params, r2 in scored:
-            sums.setdefault((family, json.dumps(params, sort_keys=True)), []).append(r2)
-    rows = []
-    for family, grid in (("random_forest", forest_grid), ("boosted_trees", boosted_grid)):
-        for combo in _grid(grid):
-            scores = sums[(family, json.dumps(combo, sort_keys=True))]
-            rows.append((family, combo, sum(scores) / len(scores)))
-    return rows
+    cells = trees.cells_of(train)
+    folds = []
+    for fold in np.unique(cells.fold).tolist():
+        n, total, squares = (x[cells.fold == fold].sum() for x in (cells.n, cells.total, cells.squares))
+        folds.append((fold, float(squares - total**2 / n)))
+    spread = spark.createDataFrame(folds, "fold long, sst double")
+    forests = trees.forest_fold_errors(spark, cells, forest_grid).withColumn("model", F.lit("random_forest"))
+    boosted = trees.boosted_fold_errors(spark, cells, boosted_grid).withColumn("model", F.lit("boosted_trees"))
+    scored = forests.unionByName(boosted, allowMissingColumns=True).join(F.broadcast(spread), "fold")
+    r2 = F.when(F.col("sst") > 0, 1 - F.col("sse") / F.col("sst"))
+    settings = [F.col(s).cast("double" if s == "learning_rate" else "int").alias(s) for s in SETTINGS]
+    return scored.groupBy("model", *settings).agg(F.avg(r2).alias("cv_r2"))
+
+
+def winners(scores: DataFrame) -> DataFrame:
+    """The best combination of each model; of equal ones the first in grid order."""
+    order = F.struct("cv_r2", *[-F.coalesce(F.col(s), F.lit(0)) for s in SETTINGS])
+    best = scores.groupBy("model").agg(F.max_by(F.struct(*SETTINGS, "cv_r2"), order).alias("best"))
+    return best.select("model", *[f"best.{s}" for s in SETTINGS], F.col("best.cv_r2").alias("best_cv_r2"))
 
 
 @dataclass
 class Tuned:
-    """Outcome of the grid search: score table, winners and refitted models."""
+    """Outcome of the grid search: all scores, the winners, and the models refitted with their settings."""
 
     scores: DataFrame
     winners: DataFrame
-    forest: RandomForestRegressionModel
-    boosted: GBTRegressionModel
-    path: str
-
-
-def _fingerprint(features: DataFrame) -> str:
-    """Order-independent content fingerprint: row count and sums of two bounded row hashes."""
-    bound = F.lit(2_147_483_647)
-    row = features.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(F.pmod(F.xxhash64(*features.columns), bound)).alias("a"),
-        F.sum(F.pmod(F.hash(*features.columns), bound)).alias("b"),
-    ).first()
-    return f"{row['n']}-{row['a']}-{row['b']}"
-
-
-def grid_search(
-    features: DataFrame,
-    forest_grid: dict = FOREST_GRID,
-    boosted_grid: dict = BOOSTED_GRID,
-    parallelism: int = 16,
-    reuse: bool = True,
-) -> Tuned:
-    """Five-fold CV over both grids, winners refitted on all training rows, results saved."""
-    spark: SparkSession = features.sparkSession
-    grids = json.dumps([forest_grid, boosted_grid], sort_keys=True).encode()
-    key = _fingerprint(features) + "-" + hashlib.md5(grids).hexdigest()[:12]
-    path = f"{shared_dir(spark)}/models/{key}"
-    if reuse:
-        try:
-            return _load(spark, path)
-        except Exception:
-            pass
-    rows = assembled(with_fold(with_split(features).where(F.col("split") == "train")))
-    train = _cached_training_rows(rows.select("features", "label", "fold"))
-    scored = cross_validate(train, forest_grid, boosted_grid, parallelism, progress_dir=f"{path}/cv_progress")
-    score_rows = [
-        (family, p["n_estimators"], p["max_depth"], p.get("min_samples_split"), p.get("learning_rate"), float(r2))
-        for family, p, r2 in scored
-    ]
-    scores = spark.createDataFrame(score_rows, CV_COLUMNS)
-    scores.write.mode("overwrite").parquet(f"{path}/cv_scores")
-    best = {r["model"]: r for r in _winners(spark.read.parquet(f"{path}/cv_scores")).collect()}
-    fit_rows = train.select("features", "label")
-    rf = best["random_forest"]
-    forest(rf["n_estimators"], rf["max_depth"], rf["min_samples_split"]).fit(fit_rows).write().overwrite().save(
-        f"{path}/random_forest"
-    )
-    gb = best["boosted_trees"]
-    boosted(gb["n_estimators"], gb["max_depth"], gb["learning_rate"]).fit(fit_rows).write().overwrite().save(
-        f"{path}/boosted_trees"
-    )
-    train.unpersist()
-    return _load(spark, path)
-
-
-def _winners(scores: DataFrame) -> DataFrame:
-    """Best combination per model; ties go to the first in grid order."""
-    order = F.struct(
-        F.col("cv_r2"),
-        -F.col("n_estimators"),
-        -F.col("max_depth"),
-        -F.coalesce(F.col("min_samples_split"), F.lit(0)),
-        -F.coalesce(F.col("learning_rate"), F.lit(0.0)),
-    )
-    best = scores.groupBy("model").agg(F.max_by(F.struct(*scores.columns), order).alias("_b"))
-    return best.select(
-        "model",
-        "_b.n_estimators",
-        "_b.max_depth",
-        "_b.min_samples_split",
-        "_b.learning_rate",
-        F.col("_b.cv_r2").alias("best_cv_r2"),
-    )
-
-
-def _load(spark: SparkSession, path: str) -> Tuned:
-    scores = spark.read.parquet(f"{path}/cv_scores")
-    return Tuned(
-        scores=scores,
-        winners=_winners(scores),
-        forest=RandomForestRegressionModel.load(f"{path}/random_forest"),
-        boosted=GBTRegressionModel.load(f"{path}/boosted_trees"),
-        path=path,
-    )
+    forest: DataFrame
+    boosted: DataFrame
+
+
+def _key(features: DataFrame, grids: list[dict]) -> str:
+    """Name of a search: a fingerprint of the rows, whatever their order, and of all settings."""
+    row_hash = F.xxhash64(*[F.coalesce(F.col(c).cast("string"), F.lit("-")) for c in features.columns])
+    rows = features.agg(F.count("*"), F.sum(F.pmod(row_hash, F.lit(2**31 - 1))), F.bit_xor(row_hash)).first()
+    settings = [trees.SEED, trees.MOST_BINS, trees.MOST_LEAVES, trees.LEAF_ROWS, FOLDS, SPLIT_SEED, FEATURE_COLUMNS]
+    return hashlib.md5(json.dumps([list(rows), settings, grids], sort_keys=True).encode()).hexdigest()
+
+
+def _saved(spark: SparkSession, index: str) -> str | None:
+    """The folder of an earlier search of the same name, if it was finished."""
+    try:
+        row = spark.read.schema("folder string").json(index).first()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return row["folder"] if row else None
+
+
+def grid_search(features: DataFrame, forest_grid: dict = FOREST_GRID, boosted_grid: dict = BOOSTED_GRID) -> Tuned:
+    """Score both grids, refit the winners on all training rows and save everything, or load an equal search."""
+    spark = features.sparkSession
+    index = f"{shared_dir(spark)}/searches/{_key(features, [forest_grid, boosted_grid])}"
+    folder = _saved(spark, index)
+    if folder is None:
+        folder = new_work_dir(spark, "search")
+        train, _ = _parts(features)
+        train = with_fold(train).persist()
+        cross_validate(train, forest_grid, boosted_grid).coalesce(1).write.parquet(f"{folder}/cv_scores")
+        best = {r["model"]: r for r in winners(spark.read.parquet(f"{folder}/cv_scores")).collect()}
+        for model, fit, grid in (("random_forest", trees.fit_forest, forest_grid), ("boosted_trees", trees.fit_boosted, boosted_grid)):
+            if model in best:
+                fit(train.drop("fold"), **{s: best[model][s] for s in grid}).write.parquet(f"{folder}/{model}")
+            else:  # no training rows
+                spark.createDataFrame([], trees.TREES).write.parquet(f"{folder}/{model}")
+        train.unpersist()
+        # Written last, so that only finished searches are found.
+        spark.createDataFrame([(folder,)], "folder string").coalesce(1).write.mode("append").json(index)
+    scores, *models = (spark.read.parquet(f"{folder}/{name}") for name in ("cv_scores", *MODELS))
+    return Tuned(scores, winners(scores), *models)
 
 
 def holdout_predictions(features: DataFrame, tuned: Tuned) -> DataFrame:
     """Two rows per test row: the actual price and each tuned model's prediction."""
-    split = with_split(features)
-    test = assembled(split.where(F.col("split") == "test"))
-    out = None
-    for name, model in (("random_forest", tuned.forest), ("boosted_trees", tuned.boosted)):
-        scored = model.transform(test).select(*KEY, "label", F.lit(name).alias("model"), "prediction")
-        if name == "random_forest":
-            scored = within_training_range(scored, split.where(F.col("split") == "train"))
-        out = scored if out is None else out.unionByName(scored)
-    return out
+    train, test = _parts(features)
+    forest = within_training_range(trees.predict(tuned.forest, test), train)
+    boosted = trees.predict(tuned.boosted, test)
+    columns = lambda scored, model: scored.select(*KEY, "label", F.lit(model).alias("model"), "prediction")
+    return columns(forest, MODELS[0]).unionByName(columns(boosted, MODELS[1]))
 
 
-def score_grid(grid: DataFrame, model) -> DataFrame:
+def score_grid(grid: DataFrame, model: DataFrame) -> DataFrame:
     """Score forecast-grid rows with a fitted model."""
-    return model.transform(assembled(grid)).withColumnRenamed("prediction", "predicted_price")
-
-
-def feature_importance(tuned: Tuned) -> DataFrame:
-    """Split count and share of total loss reduction per feature of the tuned boosted model."""
-    return split_importance(tuned.scores.sparkSession, f"{tuned.path}/boosted_trees")
-
-
-def split_importance(spark: SparkSession, model_path: str) -> DataFrame:
-    """Per feature of a saved tree model: split count and share of total loss reduction.
-
-    Read from the saved model's node table: internal nodes name their split
-    feature; a node's loss reduction is its gain times its row count.
-    """
-    nodes = spark.read.parquet(f"{model_path}/data")
-    node = F.col("nodeData")
-    internal = nodes.where(node["leftChild"] >= 0).select(
-        node["split"]["featureIndex"].alias("feature_index"),
-        (node["gain"] * node["impurityStats"][0]).alias("_reduction"),
-    )
-    names = spark.createDataFrame(list(enumerate(FEATURE_COLUMNS)), "feature_index int, feature string")
-    per = internal.groupBy("feature_index").agg(
-        F.count(F.lit(1)).alias("split_count"), F.sum("_reduction").alias("_red")
-    )
-    total = internal.agg(F.sum("_reduction")).first()[0] or 0.0
-    joined = names.join(per, "feature_index", "left")
-    share = F.when(F.lit(total) > 0, F.coalesce(F.col("_red"), F.lit(0.0)) / F.lit(total)).otherwise(F.lit(0.0))
-    return joined.select(
-        "feature", F.coalesce(F.col("split_count"), F.lit(0)).cast("long").alias("split_count"), share.alias("gain")
+    return trees.predict(model, grid).withColumnRenamed("prediction", "predicted_price")
+
+
+def feature_importance(model: DataFrame) -> DataFrame:
+    """Per feature: how many nodes of a fitted model split on it, and its share of the total loss reduction."""
+    spark = model.sparkSession
+    nodes = model.select(F.explode(F.arrays_zip("feature", "gain")).alias("node")).select("node.feature", "node.gain").where("feature >= 0")
+    used = nodes.groupBy(F.col("feature").alias("number")).agg(F.count("*").alias("split_count"), F.sum("gain").alias("reduction"))
+    total = used.agg(F.sum("reduction").alias("all_gain"))
+    names = spark.createDataFrame(list(enumerate(FEATURE_COLUMNS)), "number int, feature string")
+    share = F.when(F.col("all_gain") > 0, F.coalesce("reduction", F.lit(0.0)) / F.col("all_gain")).otherwise(0.0)
+    # The total is a single row.
+    return names.join(used, "number", "left").crossJoin(F.broadcast(total)).select(
+        "feature", F.coalesce("split_count", F.lit(0)).cast("long").alias("split_count"), share.alias("gain")
     )
-
-

@@ -1,11 +1,17 @@
 """Laws of the features, splits, models and forecast on the smallest tables."""
 
+import datetime
+import itertools
+from decimal import Decimal
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from pricelake.modeling import features as FE
 from pricelake.modeling import forecast as FC
 from pricelake.modeling import training as TR
+from pricelake.modeling import trees
 from pricelake.operators.explore import latest_price
 from pricelake.sources.tables import read_table
 
@@ -71,34 +77,105 @@ def test_forest_laws(matrix):
     assert scored.count() == FE.with_split(matrix).where("split = 'test'").count()
 
 
-def test_boosted_prefix_scores_match_separate_fits(matrix):
-    rows = TR.assembled(FE.with_fold(FE.with_split(matrix).where("split = 'train'")))
-    train, valid = rows.where("fold != 0"), rows.where("fold = 0")
-    scores = {p["n_estimators"]: r2 for p, r2 in TR._boosted_fold_scores(
-        train, valid, {"max_depth": 3, "learning_rate": 0.1}, [2, 4])}
-    separate = TR._r2(TR.boosted(2, 3, 0.1).fit(train).transform(valid))
-    assert abs(scores[2] - separate) < 1e-9
+def test_boosted_trees_explain_the_test_rows(matrix):
+    scored = TR.boosted_trees(matrix)
+    assert FE.regression_metrics(scored.withColumn("model", F.lit("boosted"))).first().r2 >= 0.95
+
+
+def best_split(bins, n, total, least):
+    """The gain of the best split of the given cells by trying every bin of every feature."""
+    gains = [0.0]
+    for line in bins:
+        for at in np.unique(line)[:-1]:
+            left = line <= at
+            if n[left].sum() >= least and n[~left].sum() >= least:
+                parts = [total[side].sum() ** 2 / n[side].sum() for side in (left, ~left)]
+                gains.append(sum(parts) - total.sum() ** 2 / n.sum())
+    return max(gains)
+
+
+def test_trees_take_the_best_split_at_every_node():
+    rng = np.random.default_rng(4)
+    bins = rng.integers(0, [[9], [3], [40]], (3, 500)).astype(np.int16)
+    n = rng.integers(1, 4, 500).astype(float)
+    total = n * (bins[0] * 3 + (bins[1] == 1) * 10 + rng.normal(size=500))
+    deep = trees.grow_deep(bins, n, total, 6, 5)
+    boosting = trees.Boosting(bins, n, total, 4, 0.5)
+    before = boosting.left_over.copy()
+    first = boosting.grow()
+    for tree, summed, least, rate in ((deep, total, 1, 1.0), (first, before, trees.LEAF_ROWS, 0.5)):
+        held = {0: np.arange(500)}
+        for node in range(len(tree.feature)):
+            cells = held.pop(node)
+            if tree.feature[node] < 0:
+                assert tree.value[node] == pytest.approx(rate * summed[cells].sum() / n[cells].sum())
+                assert np.allclose(tree.predict(bins[:, cells]), tree.value[node])
+                continue
+            assert tree.gain[node] == pytest.approx(best_split(bins[:, cells], n[cells], summed[cells], least))
+            right = bins[tree.feature[node], cells] > tree.threshold[node]
+            held[tree.left[node]], held[tree.left[node] + 1] = cells[~right], cells[right]
+        assert not held
+    assert (deep.feature >= 0).sum() > 20
+    assert np.allclose(boosting.prediction, boosting.start + first.predict(bins))
+
+
+def test_every_city_can_be_told_apart(spark):
+    """Made-up prices that depend on the city alone, for 200 cities."""
+    rows = [(f"c{c:03}", c, 0, d % 7, d + 1, 1, 2024, d, float((c * 37) % 100)) for c in range(200) for d in range(25)]
+    table = spark.createDataFrame(rows, "city_id string, " + ", ".join(f"{f} int" for f in FE.FEATURE_COLUMNS) + ", label double")
+    scored = trees.predict(trees.fit_forest(table, 3, 200), table)
+    assert scored.where(F.abs(F.col("prediction") - F.col("label")) > 1e-6).count() == 0
+
+
+def test_cut_forests_score_like_separate_ones(spark, matrix):
+    train = FE.with_fold(matrix)
+    cells = trees.cells_of(train)
+    grid = {"n_estimators": [2, 4], "max_depth": [3, 8], "min_samples_split": [2, 30]}
+    together = {tuple(r)[:4]: r["sse"] for r in trees.forest_fold_errors(spark, cells, grid, block=2).collect()}
+    assert len(together) == 5 * 8
+    for size, depth, least in itertools.product(*grid.values()):
+        alone = {"n_estimators": [size], "max_depth": [depth], "min_samples_split": [least]}
+        for r in trees.forest_fold_errors(spark, cells, alone).collect():
+            assert together[tuple(r)[:4]] == pytest.approx(r["sse"])
 
 
 def test_small_grid_search_and_forecast(spark, silver, matrix):
-    tuned = TR.grid_search(
-        matrix,
-        forest_grid={"n_estimators": [5, 10], "max_depth": [4], "min_samples_split": [2]},
-        boosted_grid={"n_estimators": [3, 6], "max_depth": [3], "learning_rate": [0.1]},
-        parallelism=4,
-        reuse=False,
-    )
+    forests = {"n_estimators": [5, 10], "max_depth": [4], "min_samples_split": [2]}
+    tuned = TR.grid_search(matrix, forests, {"n_estimators": [30, 60], "max_depth": [3], "learning_rate": [0.1]})
     scores = tuned.scores.collect()
     assert len(scores) == 4 and all(r.cv_r2 <= 1 for r in scores)
     winners = {r.model: r for r in tuned.winners.collect()}
     for model in ("random_forest", "boosted_trees"):
         best = max(r.cv_r2 for r in scores if r.model == model)
         assert winners[model].best_cv_r2 == best
-    importance = TR.feature_importance(tuned).collect()
+    assert winners["boosted_trees"].n_estimators == 60
+    assert tuned.boosted.count() == 61 and tuned.forest.count() == winners["random_forest"].n_estimators
+    again = TR.grid_search(matrix, forests, {"n_estimators": [30, 60], "max_depth": [3], "learning_rate": [0.1]})
+    assert again.boosted.inputFiles() == tuned.boosted.inputFiles()
+    importance = TR.feature_importance(tuned.boosted).collect()
     assert len(importance) == 7 and abs(sum(r.gain for r in importance) - 1) < 1e-9
+    held = TR.holdout_predictions(matrix, tuned).cache()
+    by_fuel = FE.regression_metrics(held, "fuel_type").groupBy("model").agg(F.sum("n_test").alias("n")).collect()
+    assert {r.model: r.n for r in by_fuel} == {r.model: r.n_test for r in FE.regression_metrics(held).collect()}
     enc = FE.fit_encoders(silver)
-    forecast = FC.forecast_rows(TR.score_grid(FE.future_grid(silver, 365, enc), tuned.boosted))
+    forecast = FC.forecast_rows(TR.score_grid(FE.future_grid(silver, 365, enc), tuned.boosted)).cache()
     assert forecast.where(F.col("predicted_price").isNull()).count() == 0
+    assert forecast.count() == FE.future_grid(silver, 365, enc).count()
     comparison = FC.forecast_comparison(forecast, latest_price(silver))
     pairs = latest_price(silver).select("city_id", "fuel_type")
     assert comparison.count() == pairs.count()
+
+
+def test_comparison_and_report_of_known_forecasts(spark):
+    day = datetime.date(2025, 1, 1)
+    rows = [(day, "a", "petrol", 101.0), (day, "a", "petrol", 102.5), (day, "b", "petrol", 90.0), (day, "b", "diesel", 5.0), (day, "b", "lpg", 900.0)]
+    forecast = spark.createDataFrame(rows, "forecast_date date, city_id string, fuel_type string, predicted_price double")
+    prices = [("a", "petrol", Decimal("100.00")), ("b", "petrol", Decimal("90.00")), ("b", "diesel", Decimal("0.00")), ("b", "lpg", Decimal("901.00")), ("c", "cng", Decimal("1.00"))]
+    latest = spark.createDataFrame(prices, "city_id string, fuel_type string, current_price decimal(10,2)")
+    comparison = FC.forecast_comparison(forecast, latest)
+    assert sorted(tuple(r)[:2] + tuple(r)[3:] for r in comparison.collect()) == [
+        ("a", "petrol", 101.75, 1.75, 1.75), ("b", "diesel", 5.0, 5.0, None), ("b", "lpg", 900.0, -1.0, -0.11), ("b", "petrol", 90.0, 0.0, 0.0)
+    ]
+    assert [tuple(r)[:2] + tuple(r)[4:] for r in FC.forecast_report(comparison).collect()] == [
+        ("a", "petrol", "+1.75", "+1.75%"), ("b", "diesel", "+5.00", None), ("b", "petrol", "0.00", "0.0%")
+    ]

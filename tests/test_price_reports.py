@@ -7,7 +7,6 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from pricelake import schemas
-from pricelake.modeling import training as TR
 from pricelake.modeling.outlook import forecast_backtest, price_outlook
 from pricelake.operators.drift import layer_drift, provider_corrections
 from pricelake.plans.store import LayerStore
@@ -62,7 +61,7 @@ def _series(spark):
 
 def test_outlook_covers_every_month(spark):
     store = LayerStore.create(spark, "outlook-test")
-    rows = price_outlook(_series(spark), store, params={"n_estimators": 3, "max_depth": 3}).collect()
+    rows = price_outlook(_series(spark), store).collect()
     per_pair = {}
     for r in rows:
         per_pair[r.city_id, r.fuel_type] = per_pair.get((r.city_id, r.fuel_type), 0) + r.forecast_days
@@ -74,12 +73,11 @@ def test_outlook_covers_every_month(spark):
 
 
 def test_backtest_leaves_out_new_series_and_keeps_the_last_price(spark):
-    small = {"random_forest": TR.forest(3, 3, 2), "boosted_trees": TR.boosted(3, 3, 0.1)}
     stored = _series(spark).where(F.col("applicable_on") != dt.date(2024, 4, 29)).union(
         _silver(spark, [("a", dt.date(2024, 4, 29), "petrol", "110")]))
-    rows = {(r.fuel_type, r.model): r for r in forecast_backtest(stored, 10, small).collect()}
+    rows = {(r.fuel_type, r.model): r for r in forecast_backtest(stored, 10).collect()}
     assert {key: r.n_test for key, r in rows.items()} == {
         (f, m): n for f, n in (("petrol", 19), ("lpg", 18)) for m in ("random_forest", "boosted_trees")}
     petrol = rows["petrol", "boosted_trees"]
     assert abs(petrol.baseline_mae - 10 / 19) < 1e-9 and abs(petrol.baseline_rmse - (100 / 19) ** 0.5) < 1e-9
-    assert forecast_backtest(stored.limit(0), 10, small).count() == 0
+    assert forecast_backtest(stored.limit(0), 10).count() == 0
