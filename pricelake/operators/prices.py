@@ -151,3 +151,25 @@ x AS (SELECT *, 100.0::DOUBLE AS price_index FROM o WHERE k = 1
       UNION ALL SELECT o.*, coalesce(x.price_index * o.month_ratio, 100) FROM x JOIN o ON o.fuel_type = x.fuel_type AND o.k = x.k + 1)
 SELECT fuel_type, month, matched_cities, month_ratio, price_index FROM x
 """
+
+
+def daily_price_panel(silver: DataFrame) -> DataFrame:
+    """A price for every day of a series; days without one carry on the last known price."""
+    series = Window.partitionBy("city_id", "fuel_type").orderBy("applicable_on")
+    last_day = F.coalesce(F.date_sub(F.lead("applicable_on").over(series), 1), F.col("applicable_on"))
+    priced = daily_prices(silver, "city_id", "fuel_type", "applicable_on").withColumn("last_day", last_day)
+    days = priced.withColumn("day", F.explode(F.sequence("applicable_on", "last_day")))
+    return days.select("city_id", "fuel_type", "day", "price", F.date_diff("day", "applicable_on").alias("price_age"))
+
+
+# Reference SQL (DuckDB, tables as views) of the daily price panel.
+DAILY_PRICE_PANEL_SQL = """
+WITH d AS (SELECT city_id, fuel_type, applicable_on, retail_price AS price FROM silver_prices
+           WHERE retail_price IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY city_id, fuel_type, applicable_on
+                                      ORDER BY processed_timestamp DESC NULLS LAST, retail_price DESC) = 1),
+e AS (SELECT city_id, fuel_type, min(applicable_on) AS first_day, max(applicable_on) AS last_day FROM d GROUP BY ALL),
+s AS (SELECT city_id, fuel_type, unnest(generate_series(first_day, last_day, INTERVAL 1 DAY))::DATE AS day FROM e)
+SELECT s.city_id, s.fuel_type, s.day, d.price, date_diff('day', d.applicable_on, s.day)::INTEGER AS price_age
+FROM s ASOF JOIN d ON s.city_id = d.city_id AND s.fuel_type = d.fuel_type AND s.day >= d.applicable_on
+"""

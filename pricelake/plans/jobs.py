@@ -10,7 +10,7 @@ source folder is never modified and every call starts from the same state.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake.operators import audit as A
@@ -85,28 +85,25 @@ def layer_showcase(spark: SparkSession, source_dir: str) -> DataFrame:
 
     One row per report line: ``section``, ``line`` (1-based position within
     the section, in the section's display order) and ``content``, the line's
-    columns as JSON.  Every section is small (a top-k or a per-fuel or
-    per-layer summary), so numbering lines with a window is cheap.
+    columns as JSON.  Every section is a few lines long (a top-k or a per-fuel
+    or per-layer summary) and is read in the order of its report.
     """
     bronze = _t(spark, source_dir, "bronze_prices")
     silver = _t(spark, source_dir, "silver_prices")
     gold = _t(spark, source_dir, "state_analytics")
     sections = [
-        ("bronze_preview", E.bronze_preview(bronze), [F.col("applicable_on").desc(), F.col("city_id")]),
-        ("silver_preview", E.silver_preview(silver), [F.col("applicable_on").desc(), "city_id", "fuel_type"]),
-        ("gold_preview", E.gold_preview(gold), [F.col("state_name").asc_nulls_last(), "fuel_type"]),
-        ("fuel_comparison", E.fuel_comparison(silver), ["fuel_type"]),
-        ("layer_counts", E.layer_counts(bronze, silver, gold), ["layer"]),
+        ("bronze_preview", E.bronze_preview(bronze)),
+        ("silver_preview", E.silver_preview(silver)),
+        ("gold_preview", E.gold_preview(gold)),
+        ("fuel_comparison", E.fuel_comparison(silver).orderBy("fuel_type")),
+        ("layer_counts", E.layer_counts(bronze, silver, gold).orderBy("layer")),
     ]
-    out = None
-    for name, df, order in sections:
-        part = df.select(
-            F.lit(name).alias("section"),
-            F.row_number().over(Window.partitionBy(F.lit(name)).orderBy(*order)).alias("line"),
-            F.to_json(F.struct(*df.columns)).alias("content"),
-        )
-        out = part if out is None else out.unionByName(part)
-    return out
+    lines = [
+        (name, number, row["content"])
+        for name, report in sections
+        for number, row in enumerate(report.select(F.to_json(F.struct(*report.columns)).alias("content")).collect(), 1)
+    ]
+    return spark.createDataFrame(lines, "section string, line int, content string")
 
 
 # -- payloads and bronze ------------------------------------------------------------------
@@ -157,7 +154,15 @@ def extract_to_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # -- silver -----------------------------------------------------------------------------------
 def silver_normalize(spark: SparkSession, source_dir: str) -> DataFrame:
-    return S.silver_normalize(_t(spark, source_dir, "bronze_prices"))
+    """The typed fuel rows of stored bronze; what is rejected goes to a quarantine table."""
+    return normalize_into(LayerStore.create(spark, "normalize"), _t(spark, source_dir, "bronze_prices"))
+
+
+def normalize_into(store: LayerStore, bronze: DataFrame) -> DataFrame:
+    """Normalize bronze rows as stored; ``store`` receives their rejects."""
+    _, units = store.staging_table("silver_units", S.fuel_units(B.collapse_stored(bronze)))
+    R.quarantine_fuel_units(store, units)
+    return units.where(F.size("reasons") == 0).select(*S.NORMALIZED_COLUMNS)
 
 
 def silver_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -200,6 +205,14 @@ def price_periods(spark: SparkSession, source_dir: str) -> DataFrame:
     return P.price_periods(_t(spark, source_dir, "silver_prices"))
 
 
+def daily_price_panel(spark: SparkSession, source_dir: str) -> DataFrame:
+    return P.daily_price_panel(_t(spark, source_dir, "silver_prices"))
+
+
+def stage_outages(spark: SparkSession, source_dir: str) -> DataFrame:
+    return M.stage_outages(_t(spark, source_dir, "etl_runs"))
+
+
 def national_price_index(spark: SparkSession, source_dir: str) -> DataFrame:
     return P.national_price_index(_t(spark, source_dir, "silver_prices"))
 

@@ -139,9 +139,23 @@ def land_payloads(
     return store.read("payloads").where(F.col("payload_id") >= first_id)
 
 
-def extract_to_bronze(store: LayerStore, payloads: DataFrame, params: RefreshParams = RefreshParams()) -> Row:
+def fetch_to_bronze(
+    store: LayerStore, locations: DataFrame, transport: Transport, params: RefreshParams = RefreshParams()
+) -> Row:
+    """Fetch the history of every listed city (of the default ones if none is listed) and merge it into bronze."""
+    plan = None if locations.isEmpty() else request_plan(locations).where("endpoint_kind = 'history'")
+    return extract_to_bronze(store, land_payloads(store, plan, transport), params)
+
+
+def extract_to_bronze(
+    store: LayerStore, payloads: DataFrame, params: RefreshParams = RefreshParams(), any_order: bool = False
+) -> Row:
     """Validate landed payloads, quarantine rejects, upsert bronze and log the stage.
 
+    Payloads overwrite what earlier calls merged.  With ``any_order`` they may
+    come late: the store keeps all accepted items, and the touched dates are
+    merged anew from these and from what bronze held before the first of them.
+
     ``records_processed`` counts accepted history items (before repeats
     collapse); ``records_failed`` counts failed fetches plus rejected units.
     """
@@ -167,8 +181,14 @@ def extract_to_bronze(store: LayerStore, payloads: DataFrame, params: RefreshPar
                 F.lit(None).cast("string"),
             ),
         )
-        incoming = B.collapse_incoming(accepted)
-        stored = store.read_dates("bronze", incoming.select("applicable_on"))
+        if any_order:
+            dates = accepted.select("applicable_on").distinct()
+            stored = store.read_base("bronze", dates)
+            store.append("bronze_items", accepted)
+            incoming = B.collapse_incoming(store.read_dates("bronze_items", dates))
+        else:
+            incoming = B.collapse_incoming(accepted)
+            stored = store.read_dates("bronze", incoming.select("applicable_on"))
         merged = B.bronze_merge(stored, incoming, ts_literal(params.run_ts))
         store.overwrite_partitions("bronze", merged)
         store.drop_staging(staging)
@@ -177,13 +197,36 @@ def extract_to_bronze(store: LayerStore, payloads: DataFrame, params: RefreshPar
     return _run_stage(store, params, "extract_to_bronze", "bronze", body)
 
 
+def quarantine_fuel_units(store: LayerStore, units: DataFrame) -> None:
+    """Add the rejected items and fuel rows among normalized bronze to the quarantine, with their reasons."""
+    rejects = units.where(F.size("reasons") > 0)
+    store.append_new(
+        "quarantine",
+        _quarantine(
+            "silver",
+            F.when(F.col("fuel_type").isNull(), "item").otherwise("fuel_row"),
+            rejects,
+            F.lit(None),
+            F.lit(None),
+            F.col("city_id"),
+            F.col("applicable_on"),
+            F.col("fuel_type"),
+        ),
+    )
+
+
 def transform_to_silver(
-    store: LayerStore, params: RefreshParams = RefreshParams(), dates: DataFrame | None = None
+    store: LayerStore,
+    params: RefreshParams = RefreshParams(),
+    dates: DataFrame | None = None,
+    any_order: bool = False,
 ) -> Row:
     """Normalize stored bronze items into fuel rows, upsert silver and log the stage.
 
     Every bronze item is normalized, or only those dated in ``dates`` (one
     ``applicable_on`` column) when an incremental run knows what changed.
+    With ``any_order`` the rows are merged into what silver held before the
+    run's first batch, as bronze items may since have given way to others.
     ``records_processed`` counts the fuel rows written (new or updated);
     ``records_failed`` the quarantined items and fuel rows.
     """
@@ -192,23 +235,11 @@ def transform_to_silver(
         # Stored bronze holds one row per key already, so no collapse is needed.
         bronze = store.read("bronze") if dates is None else store.read_dates("bronze", dates)
         staging, units = store.staging_table("silver_units", S.fuel_units(bronze))
-        rejects = units.where(F.size("reasons") > 0)
         good = units.where(F.size("reasons") == 0).select(*S.NORMALIZED_COLUMNS)
         n_good, n_rejects = _split_counts(units)
-        store.append_new(
-            "quarantine",
-            _quarantine(
-                "silver",
-                F.when(F.col("fuel_type").isNull(), "item").otherwise("fuel_row"),
-                rejects,
-                F.lit(None),
-                F.lit(None),
-                F.col("city_id"),
-                F.col("applicable_on"),
-                F.col("fuel_type"),
-            ),
-        )
-        stored = store.read_dates("silver", good.select("applicable_on"))
+        quarantine_fuel_units(store, units)
+        read = store.read_base if any_order else store.read_dates
+        stored = read("silver", good.select("applicable_on"))
         merged = S.silver_merge(stored, good, ts_literal(params.run_ts))
         store.overwrite_partitions("silver", merged)
         store.drop_staging(staging)

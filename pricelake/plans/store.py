@@ -13,6 +13,10 @@ gold_trends    (none)               whole-table replace
 run_log        (none)               append
 quarantine     ``stage``            append of rows not held yet
 metrics        (none)               append
+bronze_items   ``applicable_on``    append of a stream's accepted items
+bronze_base    ``applicable_on``    bronze as it was before a stream changed it
+silver_base    ``applicable_on``    silver as it was before a stream changed it
+kept_days      (none)               append: the days held in the two above
 =============  ===================  =========================================
 
 Date partitions let the upsert read and rewrite only the dates a batch
@@ -58,6 +62,10 @@ LAYOUT: dict[str, tuple[StructType, str | None, list[str]]] = {
     "run_log": (schemas.ETL_RUNS, None, []),
     "quarantine": (schemas.QUARANTINE, "stage", []),
     "metrics": (schemas.METRICS, None, []),
+    "bronze_items": (schemas.BRONZE_ITEMS, "applicable_on", []),
+    "bronze_base": (schemas.BRONZE, "applicable_on", schemas.BRONZE_KEY),
+    "silver_base": (schemas.SILVER, "applicable_on", schemas.SILVER_KEY),
+    "kept_days": (schemas.KEPT_DAYS, None, []),
 }
 
 
@@ -107,6 +115,17 @@ class LayerStore:
         wanted = [r[0] for r in dates.select(part).where(F.col(part).isNotNull()).distinct().collect()]
         return self.read(name).where(F.col(part).isin(wanted))
 
+    def read_base(self, name: str, dates: DataFrame) -> DataFrame:
+        """Rows of the given days of bronze or silver as they were when this was first asked for them."""
+        _, part, _ = LAYOUT[name]
+        kept = self.read("kept_days").where(F.col("layer") == name).select(F.col("day").alias(part))
+        new = [r[0] for r in dates.select(part).where(F.col(part).isNotNull()).distinct().subtract(kept).collect()]
+        if new:
+            # The days are noted last: after a stop in between, the same unchanged rows are copied again.
+            self._put_partitions(f"{name}_base", self.read(name).where(F.col(part).isin(new)))
+            self.append("kept_days", self.spark.createDataFrame([(name, day) for day in new], schemas.KEPT_DAYS))
+        return self.read_dates(f"{name}_base", dates)
+
     # -- writes --------------------------------------------------------------------------
     def _layout(self, name: str, df: DataFrame) -> DataFrame:
         schema, part, key = LAYOUT[name]

@@ -57,6 +57,21 @@ BRONZE = _schema(
     ("ingestion_timestamp", TimestampNTZType()),
 )
 
+# Accepted history items with the place in landing order that decides which of them counts.
+BRONZE_ITEMS = _schema(
+    ("payload_id", LongType()),
+    ("position", IntegerType()),
+    ("city_id", StringType()),
+    ("city_name", StringType()),
+    ("state_id", StringType()),
+    ("state_name", StringType()),
+    ("applicable_on", DateType()),
+    ("raw_data", StringType()),
+)
+
+# Days whose earlier contents a store has kept, by table.
+KEPT_DAYS = _schema(("layer", StringType()), ("day", DateType()))
+
 SILVER = _schema(
     ("city_id", StringType()),
     ("city_name", StringType()),

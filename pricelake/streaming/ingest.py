@@ -6,9 +6,10 @@ left (``foreachBatch``), with a checkpoint so a stopped stream resumes with
 no payload lost or applied twice.  There is no watermark: late and corrected
 items are upserted whatever their date, exactly as in the batch refresh.
 
-Batch boundaries do not change the result: within a batch the last item per
-key (by ``payload_id`` and ``position``) wins, across batches later payloads
-overwrite earlier ones, and names keep their stored or first values.  Log
+Neither batch boundaries nor the order of files change the result: of all items
+of a key landed so far the last by ``payload_id`` and ``position`` wins, and names
+keep their stored or first values.  For this the store keeps the accepted items and
+the earlier contents of the days they touch, and merges those days anew.  Log
 and metric rows carry the batch id in their run id, so replaying a batch
 after a failure does not append them twice.
 """
@@ -74,14 +75,14 @@ def run_stream(
         p = _batch_params(params, batch_id)
         batch = batch.persist()
         try:
-            R.extract_to_bronze(store, batch, p)
+            R.extract_to_bronze(store, batch, p, any_order=True)
             if stages == "refresh":
                 # The first batch brings silver and gold in line with every stored
                 # bronze item; later batches only revisit the dates they touched.
                 dates = None
                 if batch_id > 0:
                     _, dates = store.staging_table("touched_dates", _touched_dates(spark, batch))
-                R.transform_to_silver(store, p, dates)
+                R.transform_to_silver(store, p, dates, any_order=True)
                 R.aggregate_to_gold(store, p, dates)
                 R.log_metrics(store, p)
         finally:
