@@ -123,8 +123,8 @@ def whole_copies(rates: DataFrame, corrections: int = 4) -> DataFrame:
     return reduce(corrected, range(corrections), bins).select(*SOURCE, "size", "first_row", "n", "copies")
 
 
-def mix_sources(documents: DataFrame, weights: tuple[int, ...] = SOURCE_WEIGHTS) -> DataFrame:
-    """``doc_id``, ``size``, ``source_size``, ``target`` and ``copies`` of every document."""
+def mix_sources(documents: DataFrame, weights: tuple[int, ...] = SOURCE_WEIGHTS, carried: tuple[str, ...] = ()) -> DataFrame:
+    """``doc_id``, ``size``, ``source_size``, ``target`` and ``copies`` of every document, and the ``carried`` columns."""
     shared_dir(documents.sparkSession)
     sized = documents.select(
         "doc_id",
@@ -132,6 +132,7 @@ def mix_sources(documents: DataFrame, weights: tuple[int, ...] = SOURCE_WEIGHTS)
         F.coalesce(F.col("source").cast("string"), F.lit("")).alias("source_name"),
         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
         F.xxhash64("doc_id").alias("_luck"),
+        *carried,
     )
     rows, _ = number_rows(sized, *SOURCE, "size", "_luck", "doc_id")
     bins = rows.groupBy(*SOURCE, "size").agg(F.count("*").alias("n"), F.min("row_number").alias("first_row")).checkpoint()
@@ -141,20 +142,28 @@ def mix_sources(documents: DataFrame, weights: tuple[int, ...] = SOURCE_WEIGHTS)
     return (
         rows.join(copies, [*SOURCE, "size"], "left")
         .join(targets, SOURCE)
-        .select("doc_id", "size", "source_size", "target", F.coalesce(F.col("each") + extra.cast("long"), F.lit(0)).alias("copies"))
+        .select("doc_id", "size", "source_size", "target", F.coalesce(F.col("each") + extra.cast("long"), F.lit(0)).alias("copies"), *carried)
     )
 
 
 def repeat_documents(documents: DataFrame, weights: tuple[int, ...] = SOURCE_WEIGHTS) -> DataFrame:
     """The mixed documents: each as many times as the mix takes it.
 
-    Rows that repeat a ``doc_id`` all follow the largest of their decisions.
+    Rows that agree in id, source and text are taken together: one of them is
+    repeated as often as the mix takes all of them.
     """
-    decided = mix_sources(documents, weights).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("_copies"))
-    decided = decided.withColumnRenamed("doc_id", "_id")
-    taken = documents.join(decided, F.col("doc_id").eqNullSafe(F.col("_id")))
-    times = F.explode(F.sequence(F.lit(1).cast("long"), "_copies"))
-    return taken.withColumn("_time", times).select(*[F.col(f"`{c}`") for c in documents.columns])
+    parts = [part for c in ("doc_id", "source", "text") for part in (F.col(c).isNull(), F.col(c))]
+    key = ["row_key", "row_check"]  # 96 bits, so that different rows can't meet in any corpus
+    keyed = documents.select(
+        F.struct("*").alias("document"), F.xxhash64(*parts).alias(key[0]), F.hash(*parts).alias(key[1]), "doc_id", "source", "text"
+    )
+    decided = mix_sources(keyed, weights, tuple(key)).groupBy(*key).agg(F.sum("copies").alias("copies"), F.count("*").alias("equal_rows"))
+    decided = decided.where("copies > 0").checkpoint()
+    taken = keyed.select("document", *key).join(decided, key)
+    if not decided.where("equal_rows > 1").isEmpty():
+        taken = taken.where("equal_rows = 1").union(taken.where("equal_rows > 1").dropDuplicates(key))
+    times = F.explode(F.sequence(F.lit(1).cast("long"), "copies"))
+    return taken.select("document", times.alias("time")).select("document.*")
 
 
 def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:

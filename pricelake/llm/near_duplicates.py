@@ -264,9 +264,14 @@ def near_duplicates(documents: DataFrame, shingle: int = 5) -> DataFrame:
 
 
 def keep_one_of_each(documents: DataFrame, shingle: int = 5) -> DataFrame:
-    """One document of each group of near duplicates, and all others."""
+    """One document of each group of near duplicates, and all others.
+
+    Rows that agree in id and text, or in text without an id, are one document.
+    """
     dropped = near_duplicates(documents, shingle).where("not kept").select("doc_id")
-    return documents.join(dropped, "doc_id", "left_anti").select(*documents.columns)
+    kept = documents.join(dropped, "doc_id", "left_anti").select(*documents.columns)
+    repeated = documents.groupBy("doc_id", F.xxhash64("text")).count().where("count > 1")
+    return kept if repeated.isEmpty() else kept.dropDuplicates(["doc_id", "text"])
 
 
 def duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ id.  Extra columns are ignored.  An empty table gives an empty result.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricelake.config import shared_dir
@@ -37,38 +37,52 @@ KINDS = {
 BASE_KINDS = ["assign", "access", "hex"]
 
 
-def _spans(kind: str) -> Column:
-    """All matches of a kind as ``(start, rank, end, kind, value)``, counted in characters.
-
-    The text between the matches gives their positions: a match starts after
-    all earlier matches and gaps.
-    """
-    pattern, group, least = KINDS[kind]
+def _steps(kind: str) -> Column:
+    """Each match of a kind with the length of the text before it, back to the match before."""
+    pattern, group, _ = KINDS[kind]
     text, regex = F.coalesce(F.col("text"), F.lit("")), F.lit(pattern)
-    found, values = F.regexp_extract_all(text, regex, F.lit(0)), F.regexp_extract_all(text, regex, F.lit(group))
-    steps = F.zip_with(F.split(text, pattern, -1), found, lambda gap, match: F.struct(F.length(gap).alias("gap"), F.length(match).alias("size")))
-
-    def span(step: Column, k: Column) -> Column:
-        before = F.aggregate(F.slice(steps, 1, k), F.lit(0), lambda total, s: total + s["gap"] + s["size"])
-        start = before + step["gap"]
-        return F.struct(
-            start.alias("start"),
-            F.lit(list(KINDS).index(kind)).alias("rank"),
-            (start + step["size"]).alias("end"),
-            F.lit(kind).alias("kind"),
-            F.get(values, k).alias("value"),
-        )
-
-    spans = F.filter(F.transform(F.slice(steps, 1, F.size(found)), span), lambda s: F.length(s["value"]) >= least)
-    nothing = F.array().cast("array<struct<start:int,rank:int,end:int,kind:string,value:string>>")
-    return F.when(F.regexp_like(text, regex), spans).otherwise(nothing)
+    zipped = F.arrays_zip(
+        F.split(text, pattern, -1).alias("gap"),
+        F.regexp_extract_all(text, regex, F.lit(0)).alias("match"),
+        F.regexp_extract_all(text, regex, F.lit(group)).alias("value"),
+    )
+    steps = F.transform(
+        zipped,
+        lambda step: F.struct(
+            F.length(step["gap"]).alias("gap"),
+            F.length(step["match"]).alias("size"),
+            F.length(step["value"]).alias("value_size"),
+            F.xxhash64(step["value"]).alias("hash"),
+        ),
+    )
+    nothing = F.array().cast("array<struct<gap:int,size:int,value_size:int,hash:bigint>>")
+    # Behind the last match there is only text.
+    return F.when(F.regexp_like(text, regex), F.filter(steps, lambda step: step["size"].isNotNull())).otherwise(nothing)
 
 
 def find_secrets(documents: DataFrame) -> DataFrame:
-    """``doc_id``, ``source`` and all candidate spans in the order of their start."""
-    spans = F.array_sort(F.concat(*[F.col(f"_{kind}") for kind in KINDS]))
-    found = documents.select("doc_id", "source", *[_spans(kind).alias(f"_{kind}") for kind in KINDS])
-    return found.select("doc_id", "source", spans.alias("spans"))
+    """``_row``, ``doc_id``, ``source``, all candidate ``spans`` in the order of their start, and the ``hashes`` of their values.
+
+    A match starts after all earlier matches and gaps.  These are summed up over
+    the matches of each text as rows of their own, so the time follows their number.
+    """
+    kinds = F.array(*[F.struct(F.lit(k).alias("rank"), F.lit(kind).alias("kind"), _steps(kind).alias("steps")) for k, kind in enumerate(KINDS)])
+    found = documents.select("doc_id", "source", F.monotonically_increasing_id().alias("_row"), kinds.alias("kinds")).checkpoint()
+    matches = found.select("_row", F.explode("kinds").alias("k")).select("_row", "k.rank", "k.kind", F.posexplode("k.steps").alias("at", "step"))
+    until = F.sum(F.col("step.gap") + F.col("step.size")).over(Window.partitionBy("_row", "rank").orderBy("at"))
+    least = F.element_at(F.array(*[F.lit(size) for _, _, size in KINDS.values()]), F.col("rank") + 1)
+    end = F.col("end").cast("int")
+    span = F.struct((end - F.col("step.size")).alias("start"), "rank", end.alias("end"), "kind")
+    spans = (
+        matches.withColumn("end", until)
+        .where(F.col("step.value_size") >= least)
+        .groupBy("_row")
+        .agg(F.array_sort(F.collect_list(span)).alias("spans"), F.collect_set("step.hash").alias("hashes"))
+    )
+    nothing = F.array().cast(spans.schema["spans"].dataType), F.array().cast("array<bigint>")
+    return found.drop("kinds").join(spans, "_row", "left").select(
+        "_row", "doc_id", "source", F.coalesce("spans", nothing[0]).alias("spans"), F.coalesce("hashes", nothing[1]).alias("hashes")
+    )
 
 
 def ownership(found: DataFrame) -> DataFrame:
@@ -81,11 +95,7 @@ def ownership(found: DataFrame) -> DataFrame:
 def judge_secrets(documents: DataFrame) -> DataFrame:
     """Add to each document's spans how many of its values look live and how many are copied examples."""
     shared_dir(documents.sparkSession)
-    hashes = F.array_distinct(F.transform("spans", lambda s: F.xxhash64(s["value"])))
-    bare = F.transform("spans", lambda s: s.dropFields("value"))
-    found = find_secrets(documents).select(
-        "doc_id", "source", bare.alias("spans"), hashes.alias("hashes"), F.monotonically_increasing_id().alias("_row")
-    ).checkpoint()
+    found = find_secrets(documents).checkpoint()
     owners = ownership(found.where(F.size("hashes") > 0))
     example = F.col("owners") >= EXAMPLE_OWNERS
     verdicts = (
