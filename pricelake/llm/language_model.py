@@ -280,12 +280,11 @@ def score(encoded: DataFrame, counts: DataFrame, symbols: Symbols, model: Markov
     kinds = ", ".join(f"{name} {encoded.schema[name].dataType.simpleString()}" for name in columns)
     scored = encoded.select(*columns, "symbols").mapInArrow(recurse, f"{kinds}, path double")
 
-    words = encoded.select("row", F.explode("rare").alias("word")).groupBy("row", "word").agg(F.count("*").alias("times"))
+    words = encoded.select("row", F.explode("rare").alias("word"))
     listed = counts.where(F.col("n") * FREQUENT < symbols.n_tokens).select("word", "n")
     n = F.coalesce("n", F.lit(0))
     rare = words.join(listed, "word", "left").groupBy("row").agg(
-        F.sum(F.col("times") * F.log10(n + SMOOTHING)).alias("rare_logs"),
-        F.sum(F.when(n > 0, F.col("times")).otherwise(0)).alias("rare_known"),
+        F.sum(F.log10(n + SMOOTHING)).alias("rare_logs"), F.count_if(n > 0).alias("rare_known")
     )
     logs = F.col("log_counts") + F.coalesce("rare_logs", F.lit(0.0))
     everything = float(np.log10(symbols.n_tokens + SMOOTHING * (symbols.n_distinct + 1)))
