@@ -213,7 +213,7 @@ def near_words(counts: DataFrame) -> DataFrame:
         return counts.select(spelled.alias("word"), "n", half(size).alias("own"), F.explode(halves).alias("half")).select(
             F.xxhash64(F.lit(backward), F.expr("left(word, half)")).alias("key"),
             "word", "n", "half", (F.col("half") == F.col("own")).alias("asks"), F.lit(backward).alias("backward"),
-        )
+        )
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _groups(batches):

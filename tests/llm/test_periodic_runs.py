@@ -50,7 +50,7 @@ def test_runs_match_every_period(spark):
         kept = b" ".join(w for k, w in enumerate(words) if k not in gone)
         assert tuple(got[i]) == (
             i, len(runs), *best, 1000 * best[1] // best[2] if runs else None, hashlib.sha256(lines).hexdigest(), hashlib.sha256(kept).hexdigest()
-        ), text
+        ), text
     assert sum(r["n_runs"] for r in got.values()) > 100
 
 
