@@ -7,7 +7,8 @@ only suffixes that can have a neighbour are sorted:
 
 1. Every string of ``LENGTH`` bytes holds an anchor, the ``LEAD`` bytes with
    the smallest hash in it.  Equal strings hold equal anchors at equal places.
-   Strings whose anchor occurs once can't repeat and are left out.
+   Strings whose anchor occurs once can't repeat and are left out.  Rows with
+   a frequent anchor are looked up in many shares, not in one task.
 2. The others travel together with all strings of the same anchor.  Sampled
    splitters deal them out in ranges of the anchor's hash, so a frequent
    anchor may spread over many tasks.
@@ -37,7 +38,11 @@ LENGTH = 400
 LEAD = 64
 _POSITIONS = LENGTH - LEAD + 1
 _BASE = 0x9E3779B97F4A7C15
-_PLACE_BITS = np.uint64(28)
+# Places in a text of any size that a row can hold; equal hashes above them are told apart by place.
+_PLACE_BITS = np.uint64(31)
+# An anchor is frequent above this part of all repeated anchors, so there are fewer frequent ones than this.
+FREQUENT = 1000
+_SHARES = 64
 
 
 def string_hashes(data: np.ndarray, length: int) -> np.ndarray:
@@ -151,8 +156,14 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def repeated_strings(rows: DataFrame) -> DataFrame:
     """``(row, start, n)``: runs of ``n`` positions from which a repeated string starts, for rows ``(row, text)``."""
     anchors = rows.mapInArrow(_anchors, "row long, lead long")
-    shared = anchors.groupBy("lead").count().where("count > 1").select("lead")
-    leads = anchors.join(shared, "lead").groupBy("row").agg(F.collect_set("lead").alias("leads"))
+    shared = anchors.groupBy("lead").count().where("count > 1").checkpoint()
+    total = shared.agg(F.sum("count")).first()[0] or 0
+    frequent = F.col("count") * FREQUENT > total
+    dealt = anchors.join(F.broadcast(shared.where(frequent).select("lead", F.lit(_SHARES).alias("shares"))), "lead", "left")
+    dealt = dealt.select("lead", "row", F.pmod("row", F.coalesce("shares", F.lit(1))).cast("int").alias("share"))
+    shares = F.explode(F.sequence(F.lit(0), F.when(frequent, _SHARES - 1).otherwise(0)))
+    leads = dealt.join(shared.select("lead", shares.alias("share")), ["lead", "share"])
+    leads = leads.groupBy("row").agg(F.collect_set("lead").alias("leads"))
     suffixes = rows.join(leads, "row").mapInArrow(_suffixes, "lead long, row long, start long, stretch binary")
     ranges = suffixes.repartitionByRange("lead", "row", "start").sortWithinPartitions("lead")
     found = ranges.mapInArrow(_neighbours, "hash long, row long, start long, n long").checkpoint()
