@@ -4,9 +4,11 @@ A benchmark item is short and a document may be long, so their similarity as
 sets says little.  Items are therefore grouped by size, and for each group a
 document is cut into overlapping windows of twice that size: an item's text
 always lies inside one window, and window and item are similar enough for
-MinHash to meet.  Every document with a window that shares a minimum with an
-item is then compared exactly: the item is found if the document holds at
-least 80% of its five-word shingles.  Letter case and punctuation don't matter.
+MinHash to meet.  The smallest items must be held whole, so a window of one
+shingle and its own hash find them.  Every document with a window that shares
+a minimum with an item is then compared exactly: the item is found if the
+document holds at least 80% of its five-word shingles.  Letter case and
+punctuation don't matter.
 
 The benchmark is the query set.  It is sent to the documents in blocks of at
 most ``BLOCK`` items, one pass over the documents for each block, so neither a
@@ -34,6 +36,8 @@ SHINGLE = 5
 LEAST_SHARE = 0.8
 BLOCK = 20_000
 HASHES = 64
+# With so few shingles or fewer, 80% of them are all of them.
+WHOLE = 4
 # Everything in ASCII but letters and digits separates words.
 PUNCTUATION = bytes(b for b in range(128) if not chr(b).isalnum())
 # So do punctuation, symbols and spaces beyond ASCII, and the apostrophe that Unicode counts as a letter.
@@ -55,14 +59,16 @@ class ItemIndex:
 
     def __init__(self, texts: list[str | None]):
         self.shingles: list[np.ndarray] = []
-        groups: dict[int, list[tuple[int, int, int]]] = defaultdict(list)
+        groups: dict[int, list[tuple[int, int]]] = defaultdict(list)
         words, word_at = _words(pa.array(texts, pa.string()))
         for item, (start, end) in enumerate(zip(word_at[:-1], word_at[1:], strict=True)):
             found = shingle_hashes(words[start:end], SHINGLE)
             self.shingles.append(np.unique(found))
-            if len(found):
+            if 0 < len(found) <= WHOLE:
+                groups[1].append((int(np.min(found)), item))
+            elif len(found):
                 size = 1 << max(3, int(len(found) - 1).bit_length())
-                groups[size] += [(int(np.min(mix(found ^ seed))), item, k) for k, seed in enumerate(_SEEDS)]
+                groups[size] += [(int(np.min(mix(found ^ seed))), item) for seed in _SEEDS]
         self.minima = {}
         for size, rows in groups.items():
             rows.sort()
@@ -76,22 +82,29 @@ class ItemIndex:
         if not len(shingles) or not self.minima:
             return {}
         inside = owner[: len(shingles)] == owner[SHINGLE - 1 :]
+        near: set[tuple[int, int]] = set()
+
+        def meet(size: int, lowest: np.ndarray, holder: np.ndarray) -> None:
+            known, items = self.minima[size]
+            first, last = np.searchsorted(known, lowest, "left"), np.searchsorted(known, lowest, "right")
+            for w in np.flatnonzero(last > first):
+                near.update((int(holder[w]), int(i)) for i in items[first[w] : last[w]])
+
+        if 1 in self.minima:
+            listed = np.flatnonzero(inside & np.isin(shingles, self.minima[1][0]))
+            meet(1, shingles[listed], owner[listed])
         windows = {}
-        for size in self.minima:
+        for size in self.minima.keys() - {1}:
             steps = [np.arange(a, b, size) for a, b in zip(word_at[:-1], word_at[1:], strict=True) if a < b]
             starts = np.concatenate(steps)
             starts = starts[starts < len(shingles)]
             windows[size] = starts, np.append(owner[starts[1:]] == owner[starts[:-1]], False)
-        near: set[tuple[int, int]] = set()
-        for seed in _SEEDS:
+        for seed in _SEEDS if windows else ():
             values = np.where(inside, mix(shingles ^ seed), _NONE)
             for size, (starts, goes_on) in windows.items():
                 lowest = np.minimum.reduceat(values, starts)
                 lowest[:-1] = np.where(goes_on[:-1], np.minimum(lowest[:-1], lowest[1:]), lowest[:-1])
-                known, items = self.minima[size]
-                first, last = np.searchsorted(known, lowest, "left"), np.searchsorted(known, lowest, "right")
-                for w in np.flatnonzero(last > first):
-                    near.update((int(owner[starts[w]]), int(i)) for i in items[first[w] : last[w]])
+                meet(size, lowest, owner[starts])
         shares = {
             (text, item): float(np.isin(self.shingles[item], shingles[word_at[text] : word_at[text + 1] - SHINGLE + 1]).mean())
             for text, item in near
