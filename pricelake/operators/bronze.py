@@ -11,6 +11,10 @@ as JSON text.  Units that cannot enter bronze are kept with their reasons:
   date), ``too_long`` (an id or name over 100 characters)
 
 Absent or empty history is not an error and yields nothing.
+
+Responses with the prices of the day give candidates in the same form: one for
+a city's response, and one for each element of ``cities`` in a state's, which
+is rejected with ``cities_not_array`` if it holds anything else there.
 """
 
 from __future__ import annotations
@@ -75,14 +79,20 @@ def _units(decoded: DataFrame, keep_fuel: bool = False) -> DataFrame:
     the opened item: a filter on the body's own fields would be moved below the
     parse and parse each body again.
     """
-    is_item = F.col("position").isNotNull()
     problem = F.when(~F.col("_is_obj"), "not_json").when(F.col("_bad_history"), "history_not_array")
     opened = decoded.select(
         "payload_id",
         problem.alias("_problem"),
         *[F.col(c).alias(f"_{c}") for c in IDENTITY],
         F.posexplode_outer("_items").alias("position", "_item"),
-    ).where(is_item | F.col("_problem").isNotNull())
+    )
+    return _judged(opened, keep_fuel)
+
+
+def _judged(opened: DataFrame, keep_fuel: bool = False) -> DataFrame:
+    """Opened items, and payloads with a problem, in the form of bronze candidates with their reasons."""
+    is_item = F.col("position").isNotNull()
+    opened = opened.where(is_item | F.col("_problem").isNotNull())
     identity = [F.when(is_item, F.col(f"_{c}")).alias(c) for c in IDENTITY]
     item = F.col("_item")
     raw = J.to_text(item)
@@ -121,6 +131,37 @@ def payload_units(payloads: DataFrame) -> DataFrame:
     return _units(_decoded(payloads))
 
 
+def today_responses(payloads: DataFrame) -> DataFrame:
+    """The fetches of the day's prices of one city or of all cities of a state."""
+    return payloads.where(F.col("endpoint").rlike(r"^today/india/[^/]+(/[^/]+)?$"))
+
+
+def today_units(payloads: DataFrame) -> DataFrame:
+    """Like ``payload_units``, for the prices of the day.
+
+    A state's response names the state once and each city in its own item.
+    """
+    body, doc = F.col("body"), F.col("_doc")
+    usable = spread(today_responses(payloads).where(F.col("status_code") == 200)).select(
+        "payload_id", body, (F.size(F.split("endpoint", "/")) == 4).alias("_one_city"), J.parse(body).alias("_doc")
+    )
+    is_obj = doc.isNotNull() & J.is_object_text(body)
+    cities = J.member(doc, "cities")
+    listed = J.as_array(cities)
+    bad_list = ~F.col("_one_city") & cities.isNotNull() & listed.isNull()
+    opened = usable.select(
+        "payload_id",
+        F.when(~is_obj, "not_json").when(bad_list, "cities_not_array").alias("_problem"),
+        J.string_member(doc, "stateId").alias("_state_id"),
+        J.string_member(doc, "stateName").alias("_state_name"),
+        F.posexplode_outer(F.when(is_obj, F.when(F.col("_one_city"), F.array(doc)).otherwise(listed))).alias("position", "_item"),
+    )
+    item = F.col("_item")
+    return _judged(
+        opened.withColumns({"_city_id": J.string_member(item, "cityId"), "_city_name": J.string_member(item, "cityName")})
+    )
+
+
 def accepted_items(payloads: DataFrame) -> DataFrame:
     """Bronze candidates only."""
     return _units(_decoded(payloads)).where(F.size("reasons") == 0).drop("reasons")

@@ -116,6 +116,14 @@ def fuel_units(bronze_items: DataFrame) -> DataFrame:
     return _fuel_units(_fuel_objects(bronze_items))
 
 
+def listing_items(bronze_items: DataFrame) -> DataFrame:
+    """Keys of the items whose fuels are all known: readable, with a ``fuel`` object or none at all."""
+    doc = J.parse(F.col("raw_data"))
+    fuel = J.member(doc, "fuel")
+    known = J.as_object(doc).isNotNull() & (fuel.isNull() | J.as_object(fuel).isNotNull())
+    return bronze_items.where(known).select(*schemas.BRONZE_KEY)
+
+
 def fuel_rows(bronze_items: DataFrame) -> DataFrame:
     """Good typed fuel rows only (the fuel path alone)."""
     return fuel_rows_of_objects(_fuel_objects(bronze_items))

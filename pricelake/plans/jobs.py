@@ -21,6 +21,7 @@ from pricelake.operators import metrics as M
 from pricelake.operators import prices as P
 from pricelake.operators import silver as S
 from pricelake.plans import refresh as R
+from pricelake.plans.repair import repair_layers
 from pricelake.plans.store import LayerStore
 from pricelake.sources.tables import read_table
 
@@ -262,6 +263,17 @@ def daily_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.run_rows(store, PARAMS, ["extract_to_bronze", "transform_to_silver", "aggregate_to_gold"])
 
 
+def today_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The prices of the day that one refresh brought in, beside those they replaced."""
+    store = _store(spark, source_dir, "today", ("bronze", "silver", "gold_state", "run_log"))
+    return R.today_refresh(store, _t(spark, source_dir, "payloads"), PARAMS)
+
+
+def layer_repair(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every row that a repair of the stored silver and gold layers added, corrected or removed."""
+    return repair_layers(_store(spark, source_dir, "repair", ("bronze", "silver", "gold_state")), PARAMS)
+
+
 def run_log_append(spark: SparkSession, source_dir: str) -> DataFrame:
     """The whole run log after a daily refresh: stored rows plus this run's rows."""
     store = _store(spark, source_dir, "run-log", ("bronze", "silver", "gold_state", "run_log"))

@@ -17,6 +17,7 @@ from __future__ import annotations
 import dataclasses
 import datetime as _dt
 import traceback
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -148,20 +149,25 @@ def fetch_to_bronze(
 
 
 def extract_to_bronze(
-    store: LayerStore, payloads: DataFrame, params: RefreshParams = RefreshParams(), any_order: bool = False
+    store: LayerStore,
+    payloads: DataFrame,
+    params: RefreshParams = RefreshParams(),
+    any_order: bool = False,
+    units_of: Callable[[DataFrame], DataFrame] = B.payload_units,
 ) -> Row:
     """Validate landed payloads, quarantine rejects, upsert bronze and log the stage.
 
     Payloads overwrite what earlier calls merged.  With ``any_order`` they may
     come late: the store keeps all accepted items, and the touched dates are
     merged anew from these and from what bronze held before the first of them.
+    ``units_of`` opens the payloads: by default their history.
 
     ``records_processed`` counts accepted history items (before repeats
     collapse); ``records_failed`` counts failed fetches plus rejected units.
     """
 
     def body() -> tuple[int, int]:
-        staging, units = store.staging_table("bronze_units", B.payload_units(payloads))
+        staging, units = store.staging_table("bronze_units", units_of(payloads))
         rejects = B.distinct_units(units.where(F.size("reasons") > 0))
         accepted = units.where(F.size("reasons") == 0)
         n_items, n_rejects = _split_counts(B.distinct_units(units))
@@ -224,7 +230,8 @@ def transform_to_silver(
     """Normalize stored bronze items into fuel rows, upsert silver and log the stage.
 
     Every bronze item is normalized, or only those dated in ``dates`` (one
-    ``applicable_on`` column) when an incremental run knows what changed.
+    ``applicable_on`` column) when an incremental run knows what changed; with
+    a ``city_id`` column too, only the items of these cities and dates.
     With ``any_order`` the rows are merged into what silver held before the
     run's first batch, as bronze items may since have given way to others.
     ``records_processed`` counts the fuel rows written (new or updated);
@@ -234,6 +241,8 @@ def transform_to_silver(
     def body() -> tuple[int, int]:
         # Stored bronze holds one row per key already, so no collapse is needed.
         bronze = store.read("bronze") if dates is None else store.read_dates("bronze", dates)
+        if dates is not None and "city_id" in dates.columns:
+            bronze = bronze.join(dates, schemas.BRONZE_KEY, "left_semi")
         staging, units = store.staging_table("silver_units", S.fuel_units(bronze))
         good = units.where(F.size("reasons") == 0).select(*S.NORMALIZED_COLUMNS)
         n_good, n_rejects = _split_counts(units)
@@ -314,6 +323,26 @@ def daily_refresh(store: LayerStore, payloads: DataFrame, params: RefreshParams
     return rows
 
 
+def today_refresh(store: LayerStore, payloads: DataFrame, params: RefreshParams = RefreshParams()) -> DataFrame:
+    """Bring the prices of the day through bronze and silver into gold; other payloads are left alone.
+
+    Returns every fuel row that came in, with the price that silver held for
+    it before (``old_price``, NULL for a new key).
+    """
+    store.finish_merges()
+    payloads = B.today_responses(payloads)
+    accepted = B.today_units(payloads).where(F.size("reasons") == 0)
+    _, touched = store.staging_table("today_items", accepted.select(*schemas.BRONZE_KEY).distinct())
+    before = store.read_dates("silver", touched).select(*schemas.SILVER_KEY, F.col("retail_price").alias("old_price"))
+    _, before = store.staging_table("today_before", before.join(touched, schemas.BRONZE_KEY, "left_semi"))
+    extract_to_bronze(store, payloads, params, units_of=B.today_units)
+    transform_to_silver(store, params, touched)
+    aggregate_to_gold(store, params, touched)
+    items = store.read_dates("bronze", touched).join(touched, schemas.BRONZE_KEY, "left_semi")
+    rows = S.fuel_rows(items).select(*schemas.SILVER_KEY, *schemas.SILVER_UPDATES)
+    return rows.join(before, schemas.SILVER_KEY, "left")
+
+
 def run_rows(store: LayerStore, params: RefreshParams, tasks: list[str]) -> DataFrame:
     """The log rows this run appended for ``tasks``, without the time columns."""
     log = store.read("run_log").where((F.col("run_id") == params.run_id) & F.col("task_id").isin(tasks))

@@ -35,6 +35,7 @@ process writes to a store at a time.
 
 from __future__ import annotations
 
+import datetime as _dt
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
@@ -158,6 +159,13 @@ class LayerStore:
             .parquet(self.path(name))
         )
 
+    def clear_partitions(self, name: str, dates: list[_dt.date]) -> None:
+        """Leave dates without rows; an overwrite by partition keeps those that it has no rows for."""
+        schema, part, _ = LAYOUT[name]
+        empty = self.spark.createDataFrame([], schema).drop(part)
+        for date in dates:
+            empty.write.mode("overwrite").parquet(f"{self.path(name)}/{part}={date}")
+
     def finish_merges(self) -> None:
         """Complete merges whose staging copy is whole but whose table may not be.
 
@@ -201,7 +209,8 @@ class LayerStore:
     def append_new(self, name: str, df: DataFrame) -> None:
         """Append the rows that the table does not hold yet, so a rerun adds nothing."""
         columns = LAYOUT[name][0].fieldNames()
-        row = F.xxhash64(*columns).alias("_row")
+        # The hash skips NULLs, so it is told where they are.
+        row = F.xxhash64(*columns, *[F.col(c).isNull() for c in columns]).alias("_row")
         held = self.read(name).select(row)
         self.append(name, df.select(*columns, row).join(held, "_row", "left_anti").drop("_row"))
 
