@@ -43,7 +43,8 @@ PUNCTUATION = bytes(b for b in range(128) if not chr(b).isalnum())
 # So do punctuation, symbols and spaces beyond ASCII, and the apostrophe that Unicode counts as a letter.
 MARKS = r"[^\x00-\x7F\pL\pM\pN\pC]|\x{02BC}"
 
-_SEEDS = mix(np.arange(1, HASHES + 1, dtype=np.uint64))
+# Shingles are well mixed hashes already, so multiplying by an odd number puts them in a new order.
+_ORDERS = mix(np.arange(1, HASHES + 1, dtype=np.uint64)) | np.uint64(1)
 _NONE = np.uint64(2**64 - 1)
 
 
@@ -68,7 +69,7 @@ class ItemIndex:
                 groups[1].append((int(np.min(found)), item))
             elif len(found):
                 size = 1 << max(3, int(len(found) - 1).bit_length())
-                groups[size] += [(int(np.min(mix(found ^ seed))), item) for seed in _SEEDS]
+                groups[size] += [(int(np.min(found * order)), item) for order in _ORDERS]
         self.minima = {}
         for size, rows in groups.items():
             rows.sort()
@@ -99,8 +100,10 @@ class ItemIndex:
             starts = np.concatenate(steps)
             starts = starts[starts < len(shingles)]
             windows[size] = starts, np.append(owner[starts[1:]] == owner[starts[:-1]], False)
-        for seed in _SEEDS if windows else ():
-            values = np.where(inside, mix(shingles ^ seed), _NONE)
+        outside = np.flatnonzero(~inside)
+        for order in _ORDERS if windows else ():
+            values = shingles * order
+            values[outside] = _NONE
             for size, (starts, goes_on) in windows.items():
                 lowest = np.minimum.reduceat(values, starts)
                 lowest[:-1] = np.where(goes_on[:-1], np.minimum(lowest[:-1], lowest[1:]), lowest[:-1])
