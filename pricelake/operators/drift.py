@@ -12,24 +12,37 @@ from pricelake.operators.silver import collapse_stored_silver, fuel_rows_of_obje
 from pricelake.sources.tables import read_table
 
 
-def provider_corrections(payloads: DataFrame) -> DataFrame:
+def provider_corrections(payloads: DataFrame, ids_per_span: int = 1_000_000) -> DataFrame:
     """Prices that the provider changed after first publishing them, per city, day and fuel.
 
     The stored layers keep only the last price; the landed responses hold all.
+    Reports are put in order within spans of ``ids_per_span`` payload ids, and
+    the spans of a price are then joined by their first and last report.  So no
+    task sorts all reports of a city that is fetched very often.
     """
     key = schemas.SILVER_KEY
     reports = fuel_rows_of_objects(accepted_fuel_objects(payloads), "payload_id", "position").where("retail_price is not null")
     reports = reports.select(*key, "payload_id", "position", "retail_price")
     # A response landed twice under one id counts once.
     reports = reports.dropDuplicates([*key, "payload_id", "position"])
-    before = F.lag("retail_price").over(Window.partitionBy(*key).orderBy("payload_id", "position"))
+    reports = reports.withColumn("span", F.floor(F.col("payload_id") / ids_per_span))
+    before = F.lag("retail_price").over(Window.partitionBy(*key, "span").orderBy("payload_id", "position"))
     order = F.struct("payload_id", "position")
-    changed = reports.withColumn("corrected", F.coalesce(before != F.col("retail_price"), F.lit(False))).groupBy(*key).agg(
+    spans = reports.withColumn("corrected", F.coalesce(before != F.col("retail_price"), F.lit(False))).groupBy(*key, "span").agg(
         F.count("*").alias("reports"),
         F.count_if("corrected").alias("corrections"),
         F.min_by("retail_price", order).alias("first_price"),
         F.max_by("retail_price", order).alias("last_price"),
-        F.max(F.when(F.col("corrected"), F.col("payload_id"))).alias("payload_id"),
+        F.min("payload_id").alias("first_id"),
+        F.max(F.when(F.col("corrected"), F.col("payload_id"))).alias("corrected_id"),
+    )
+    before = F.lag("last_price").over(Window.partitionBy(*key).orderBy("span"))
+    changed = spans.withColumn("corrected", F.coalesce(before != F.col("first_price"), F.lit(False))).groupBy(*key).agg(
+        F.sum("reports").alias("reports"),
+        (F.sum("corrections") + F.count_if("corrected")).alias("corrections"),
+        F.min_by("first_price", "span").alias("first_price"),
+        F.max_by("last_price", "span").alias("last_price"),
+        F.max(F.greatest("corrected_id", F.when(F.col("corrected"), F.col("first_id")))).alias("payload_id"),
     )
     fetched = payloads.groupBy("payload_id").agg(F.max("fetched_at").alias("last_corrected_at"))
     return changed.where("corrections > 0").join(fetched, "payload_id").drop("payload_id")

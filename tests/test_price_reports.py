@@ -1,15 +1,23 @@
 """Corrections, layer drift and fixed-model forecasts on small rows made up for the tests."""
 
+import bisect
 import datetime as dt
 import json
+import math
+import random
+from collections import defaultdict
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from pricelake import schemas
 from pricelake.modeling.outlook import forecast_backtest, price_outlook
 from pricelake.operators.drift import layer_drift, provider_corrections
+from pricelake.operators.explore import approx_price_quartiles
+from pricelake.operators.gold import approx_city_counts
 from pricelake.plans.store import LayerStore
+from pricelake.sources.tables import read_table
 
 DAY = dt.date(2024, 5, 1)
 
@@ -35,6 +43,44 @@ def test_corrections_count_changes_in_landing_order(spark):
     }]
 
 
+@pytest.mark.parametrize("ids_per_span", [1, 3, 1_000_000])
+def test_corrections_match_reports_read_in_a_row(spark, ids_per_span):
+    prices = {number: random.Random(number).choice([90, 91, 92]) for number in range(1, 30)}
+    landed = spark.createDataFrame([_payload(n, {"petrol": price}) for n, price in prices.items()], schemas.PAYLOADS)
+    changed = [n for n in prices if n > 1 and prices[n] != prices[n - 1]]
+    row = provider_corrections(landed, ids_per_span).first()
+    assert (row.reports, row.corrections, row.last_corrected_at.day) == (len(prices), len(changed), changed[-1])
+    assert (row.first_price, row.last_price) == (prices[1], prices[29])
+
+
+def test_approximate_city_counts_stay_within_five_percent(spark, sf001):
+    silver = read_table(spark, sf001, "silver_prices")
+    cities = defaultdict(set)
+    for r in silver.where("retail_price is not null").select("state_id", "applicable_on", "fuel_type", "city_id").collect():
+        cities[r[:3]].add(r.city_id)
+    got = {r[:3]: r.approx_city_count for r in approx_city_counts(silver).collect()}
+    assert got.keys() == cities.keys()
+    assert all(abs(n - len(cities[k])) <= math.ceil(0.05 * len(cities[k])) and n > 0 for k, n in got.items())
+    many = spark.range(5000).select(F.col("id").cast("string").alias("city_id"), F.lit("s").alias("state_id"),
+                                    F.lit(DAY).alias("applicable_on"), F.lit("petrol").alias("fuel_type"), F.lit(1).alias("retail_price"))
+    assert abs(approx_city_counts(many.union(many)).first().approx_city_count - 5000) <= 250
+
+
+def test_approximate_quartiles_are_prices_near_their_rank(spark, sf001):
+    silver = read_table(spark, sf001, "silver_prices")
+    prices = defaultdict(list)
+    for r in silver.where("retail_price is not null").select("fuel_type", "retail_price").collect():
+        prices[r.fuel_type].append(r.retail_price)
+    got = approx_price_quartiles(silver).collect()
+    assert {r.fuel_type: r.n for r in got} == {fuel: len(held) for fuel, held in prices.items()}
+    for r in got:
+        held = sorted(prices[r.fuel_type])
+        for part, price in ((0.25, r.q1), (0.5, r.median), (0.75, r.q3)):
+            want, slack = math.ceil(part * len(held)), math.ceil(0.01 * len(held))
+            assert price in held
+            assert bisect.bisect_left(held, price) + 1 <= want + slack and bisect.bisect_right(held, price) >= want - slack
+
+
 def _silver(spark, rows):
     full = [(city, city, "s", "S", day, fuel, price and Decimal(price), None, None, None, None, dt.datetime(2025, 1, 1))
             for city, day, fuel, price in rows]
