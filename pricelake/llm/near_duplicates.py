@@ -41,8 +41,9 @@ BANDS, ROWS = 44, 6
 BINS = BANDS * ROWS
 # Turns in which members are compared with one neighbour, before all that are still apart are compared.
 NEIGHBOUR_TURNS = 1
-# Documents of a block in that last comparison.
+# Documents of a block in that last comparison, and bytes of their texts: a block holds about as many of either at most.
 BLOCK = 256
+BLOCK_BYTES = 8 << 20
 
 _ROUND_SEEDS = mix(np.arange(1, 2 * BINS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 _LOW = np.uint64((1 << 48) - 1)
@@ -143,16 +144,17 @@ def _neighbours(open_members: DataFrame) -> DataFrame:
     return best.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
 
 
-def _cells(open_members: DataFrame) -> DataFrame:
+def _cells(open_members: DataFrame, texts: DataFrame) -> DataFrame:
     """Lay out the comparisons that are left as cells of two blocks of documents.
 
     All open buckets with the same largest group form a region.  Its outsiders
     meet every document of the region, block by block; documents of the
     largest group don't meet each other.
     """
-    region = open_members.select(F.col("centre.component").alias("region"), "id", "component").distinct()
+    sizes = texts.select(F.col("doc_id").alias("id"), F.octet_length("text").alias("bytes"))
+    region = open_members.select(F.col("centre.component").alias("region"), "id", "component").distinct().join(sizes, "id")
     outside = F.col("component") != F.col("region")
-    blocks = lambda rows: F.ceil(F.count_if(rows) / BLOCK).cast("int")
+    blocks = lambda rows: F.ceil(F.greatest(F.count_if(rows) / BLOCK, F.sum(F.when(rows, F.col("bytes"))) / BLOCK_BYTES)).cast("int")
     counts = region.groupBy("region").agg(blocks(outside).alias("n_out"), blocks(~outside).alias("n_in"))
     luck = lambda n: F.pmod(F.xxhash64("id"), F.greatest(n, F.lit(1))).cast("int")
     own = F.when(outside, luck(F.col("n_out"))).otherwise(F.col("n_out") + luck(F.col("n_in")))
@@ -237,7 +239,7 @@ def link(classes: DataFrame, documents: DataFrame, shingle: int) -> DataFrame:
         if turn < NEIGHBOUR_TURNS:
             found = confirm(_neighbours(open_members), texts, shingle)
         else:
-            found = compare_blocks(_cells(open_members), texts, shingle)
+            found = compare_blocks(_cells(open_members, texts), texts, shingle)
         found = found.checkpoint()
         if not found.isEmpty():
             links = links.union(found)
