@@ -14,7 +14,6 @@ import hashlib
 import json
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,10 +63,8 @@ def cross_validate(train: DataFrame, forest_grid: dict, boosted_grid: dict) -> D
     """``model``, its settings and ``cv_r2``, the mean R^2 over the folds of ``train``, for every combination."""
     spark = train.sparkSession
     cells = trees.cells_of(train)
-    folds = []
-    for fold in np.unique(cells.fold).tolist():
-        n, total, squares = (x[cells.fold == fold].sum() for x in (cells.n, cells.total, cells.squares))
-        folds.append((fold, float(squares - total**2 / n)))
+    sums = zip(cells.folds, cells.n.sum(1), cells.total.sum(1), cells.squares, strict=True)
+    folds = [(fold, float(squares - total**2 / n)) for fold, n, total, squares in sums]
     spread = spark.createDataFrame(folds, "fold long, sst double")
     forests = trees.forest_fold_errors(spark, cells, forest_grid).withColumn("model", F.lit("random_forest"))
     boosted = trees.boosted_fold_errors(spark, cells, boosted_grid).withColumn("model", F.lit("boosted_trees"))

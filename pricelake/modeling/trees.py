@@ -5,8 +5,10 @@ the sum and the sum of squares of the prices that share all of them.  Spark
 therefore first reduces the rows to such cells.  Their number follows the
 cities, fuels and days instead of the rows, and codes beyond ``MOST_BINS`` share
 ranges.  With five fuels that is at most two million cells for each year of
-prices, few enough to be sent to every task.  Trees then grow side by side:
-each task grows some trees of a forest, or one boosted model of a search.
+prices, few enough to be sent to every task; rows of different folds share
+cells.  Trees then grow side by side: each task grows some trees of a forest, or
+one boosted model of a search.  The cells are laid out as a table of series by
+dates (``Plane``), so a split is found from sums over its lines and columns.
 
 * Forest: every tree sees a bootstrap sample, drawn cell by cell; rows of one
   cell count with their mean.  All features are tried at every split.  How a
@@ -39,6 +41,9 @@ SEED = 42
 MOST_BINS = 1024
 MOST_LEAVES = 31
 LEAF_ROWS = 20
+PREDICTING_PARTS = 8
+PIECE = 50_000  # cells whose predictions are added up at a time
+SERIES_FEATURES = 2  # the first features tell series apart, the others depend on the date
 
 _BINNED = [f"_bin{k}" for k in range(len(FEATURE_COLUMNS))]
 TREES = (
@@ -49,13 +54,16 @@ TREES = (
 
 @dataclass(frozen=True)
 class Cells:
-    """Rows with equal features: their bins (one line per feature), number, and sums of price and squared price."""
+    """Rows with equal features: their bins (one line per feature), and their number and sum of prices (one line per fold).
+
+    ``squares`` is each fold's sum of squared prices.
+    """
 
     bins: np.ndarray
     n: np.ndarray
     total: np.ndarray
-    squares: np.ndarray
-    fold: np.ndarray
+    squares: list[float]
+    folds: list[int]
     lows: list[int]
     widths: list[int]
 
@@ -89,84 +97,189 @@ def binned(lows: list[int], widths: list[int]) -> dict[str, Column]:
 
 def cells_of(rows: DataFrame) -> Cells:
     """Reduce feature rows with a ``label`` (and a ``fold``, if there is one) to cells, in a fixed order."""
-    ends = rows.agg(*[f(c).alias(f"{f.__name__}_{c}") for f in (F.min, F.max) for c in FEATURE_COLUMNS]).first()
-    lows = [int(ends[f"min_{c}"] or 0) for c in FEATURE_COLUMNS]
-    widths = [((ends[f"max_{c}"] or 0) - low) // MOST_BINS + 1 for c, low in zip(FEATURE_COLUMNS, lows, strict=True)]
     fold = F.col("fold") if "fold" in rows.columns else F.lit(0)
-    sums = [F.count("*").cast("double").alias("n"), F.sum("label").alias("total"), F.sum(F.col("label") ** 2).alias("squares")]
-    table = rows.select(*[c.alias(k) for k, c in binned(lows, widths).items()], "label", fold.alias("fold"))
-    found = table.groupBy("fold", *_BINNED).agg(*sums).toArrow()
-    column = lambda name: found.column(name).to_numpy()
-    order = np.lexsort([column(name) for name in ("fold", *_BINNED)])
+    ends = [f(c).alias(f"{f.__name__}_{c}") for f in (F.min, F.max) for c in FEATURE_COLUMNS]
+    found = rows.groupBy(fold.alias("fold")).agg(F.sum(F.col("label") ** 2).alias("squares"), *ends).orderBy("fold").collect()
+    folds = [r["fold"] for r in found]
+    lows = [min((int(r[f"min_{c}"]) for r in found), default=0) for c in FEATURE_COLUMNS]
+    highs = [max((int(r[f"max_{c}"]) for r in found), default=0) for c in FEATURE_COLUMNS]
+    widths = [(high - low) // MOST_BINS + 1 for low, high in zip(lows, highs, strict=True)]
+    sums = [
+        amount.alias(f"{name}{k}")
+        for k, f in enumerate(folds)
+        for name, amount in (
+            ("n", F.count(F.when(fold == f, 1)).cast("double")),
+            ("total", F.coalesce(F.sum(F.when(fold == f, F.col("label"))), F.lit(0.0))),
+        )
+    ]
+    table = rows.withColumns(binned(lows, widths)).groupBy(*_BINNED).agg(F.count("*").alias("rows"), *sums).toArrow()
+    column = lambda name: table.column(name).to_numpy()
+    order = np.lexsort([column(name) for name in _BINNED])
     bins = np.stack([column(name)[order] for name in _BINNED]).astype(np.int16)
-    return Cells(bins, *(column(name)[order] for name in ("n", "total", "squares", "fold")), lows, widths)
+    n, total = (np.array([column(f"{name}{k}")[order] for k in range(len(folds))]).reshape(len(folds), len(order)) for name in ("n", "total"))
+    return Cells(bins, n, total, [r["squares"] for r in found], folds, lows, widths)
+
+
+class Plane:
+    """Cells laid out as a table with a line for each series (city and fuel) and a column for each date.
+
+    Every split parts either lines or columns, so a node of a tree is the product
+    of some lines and some columns.  The sums by series and by date therefore
+    hold all that the splits of a node are judged by.
+    """
+
+    def __init__(self, bins: np.ndarray):
+        self.sides, places = [], []
+        for part in (bins[:SERIES_FEATURES], bins[SERIES_FEATURES:]):
+            key = np.zeros(bins.shape[1], np.int64)
+            for line in part[::-1].astype(np.int64):
+                low = line.min(initial=0)
+                key = key * (line.max(initial=0) - low + 1) + line - low
+            _, first, place = np.unique(key, return_index=True, return_inverse=True)
+            self.sides.append(part[:, first].astype(np.int64))
+            places.append(place)
+        self.shape = tuple(side.shape[1] for side in self.sides)
+        self.place = places[0] * self.shape[1] + places[1]
+
+    def table(self, amounts: np.ndarray) -> np.ndarray:
+        return np.bincount(self.place, amounts, self.shape[0] * self.shape[1]).reshape(self.shape)
+
+
+def _runs(node: np.ndarray, length: int) -> np.ndarray:
+    """Where runs of one node begin in a table, given line by line; no run crosses lines."""
+    begins = np.append(True, node[1:] != node[:-1])
+    begins[::length] = True
+    return np.flatnonzero(begins)
 
 
-def grow_deep(
-    bins: np.ndarray, n: np.ndarray, total: np.ndarray, depth: int, least: int, seen: Callable | None = None
-) -> Tree:
-    """Grow one tree level by level; nodes of ``least`` rows or more split down to ``depth``.
+def _descend(plane: Plane, side: int, node: np.ndarray, starts: np.ndarray, nodes: tuple[np.ndarray, ...]) -> np.ndarray:
+    """Move every place from its node to the child it belongs to; leaves keep theirs.
 
-    Each feature keeps the cells sorted by node and bin.  A split only parts
-    the cells of a node, so the order is carried on instead of sorted again.
-    ``seen`` is called for each level with its number, the cells in node order and
-    the node of each, and the nodes' rows, values, parents and whether they split.
+    ``nodes`` holds feature, threshold and left child.  With ``side`` 1 the table is given column by column.
     """
-    orders = [np.argsort(line, kind="stable") for line in bins]
-    sizes, parents, nodes, first = np.array([bins.shape[1]]), np.zeros(1, np.int64), [], 0
+    own, other = plane.sides[side], plane.sides[1 - side]
+    at = node[starts]
+    feature, threshold, left = (x[at] for x in nodes)
+    low = side * SERIES_FEATURES
+    decided = (feature >= low) & (feature < low + len(own))  # the whole run goes one way
+    inner = (feature >= 0) & ~decided
+    line = np.where(inner, feature - (1 - side) * SERIES_FEATURES, 0) * other.shape[1]
+    right = own[np.where(decided, feature - low, 0), starts // other.shape[1]] > threshold
+    limit = np.where(inner, threshold, np.where(decided & right, -2, MOST_BINS))
+    lengths = np.diff(np.append(starts, len(node)))
+    places = np.repeat(line.astype(np.int32), lengths).reshape(-1, other.shape[1])
+    places += np.arange(other.shape[1], dtype=np.int32)
+    goes = other.astype(np.int16).ravel().take(places.ravel()) > np.repeat(limit.astype(np.int16), lengths)
+    child = np.repeat(np.where(feature >= 0, left, at).astype(np.int32), lengths)
+    child += goes
+    return child
+
+
+def leaves_on(plane: Plane, nodes: list[np.ndarray]) -> np.ndarray:
+    """The leaf of every place of the table in a tree of the given features, thresholds and left children."""
+    node = np.zeros(plane.shape[0] * plane.shape[1], np.int32)
+    while (nodes[0][node[starts := _runs(node, plane.shape[1])]] >= 0).any():
+        node = _descend(plane, 0, node, starts, nodes)
+    return node
+
+
+def _by_bin(key: np.ndarray, rows: np.ndarray, total: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
+    """The distinct keys below ``size`` in order, with the sums of each."""
+    if size <= 4 * len(key):
+        held = np.bincount(key, rows, size)
+        found = np.flatnonzero(held)
+        return found, held[found], np.bincount(key, total, size)[found]
+    order = np.argsort(key, kind="stable")
+    key = key[order]
+    begins = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
+    return key[begins], np.add.reduceat(rows[order], begins), np.add.reduceat(total[order], begins)
+
+
+@dataclass
+class Grown:
+    """A deep tree, the rows of each node, where its levels begin, and the leaf of each place of the table."""
+
+    tree: Tree
+    rows: np.ndarray
+    levels: list[int]
+    leaf: np.ndarray
+
+    def cut(self, depth: int, least: int) -> np.ndarray:
+        """The values of all nodes if nodes split only above ``depth`` and with ``least`` rows; lower nodes take that of the node they end in."""
+        value, ended = self.tree.value.copy(), self.rows < least
+        for level, (low, high) in enumerate(itertools.pairwise(self.levels)):
+            at = low + np.flatnonzero((ended[low:high] | (level >= depth)) & (self.tree.feature[low:high] >= 0))
+            for child in (self.tree.left[at], self.tree.left[at] + 1):
+                value[child], ended[child] = value[at], True
+        return value
+
+
+def grow_on(plane: Plane, n: np.ndarray, total: np.ndarray, depth: int, least: int) -> Grown:
+    """Grow one tree level by level on tables of rows and prices; nodes of ``least`` rows or more split down to ``depth``."""
+    tables = [[np.ascontiguousarray(x).ravel() for x in pair] for pair in ((n, total), (n.T, total.T))]
+    labels = [np.zeros(n.size, np.int32) for _ in tables]
+    levels, counts, nodes = [0], [], []
+    width = [int(line.max(initial=0)) + 1 for side in plane.sides for line in side]
+    size = 1
     for level in range(depth + 1):
-        starts = np.cumsum(sizes) - sizes
-        node = np.repeat(np.arange(len(sizes)), sizes)
-        rows, sums = np.add.reduceat(n[orders[0]], starts), np.add.reduceat(total[orders[0]], starts)
-        value = sums / np.maximum(rows, 1e-300)
-        best, feature, threshold = np.zeros(len(sizes)), np.full(len(sizes), -1), np.zeros(len(sizes), np.int64)
-        if level < depth:
-            for k, order in enumerate(orders):
-                line, held, summed = bins[k][order], np.cumsum(n[order]), np.cumsum(total[order])
-                held -= (held[starts] - n[order[starts]])[node]
-                summed -= (summed[starts] - total[order[starts]])[node]
-                rest = rows[node] - held
-                possible = np.append((line[1:] != line[:-1]) & (node[1:] == node[:-1]), False) & (held > 0.5) & (rest > 0.5)
-                at = np.flatnonzero(possible)
-                if not len(at):
-                    continue
-                owner = node[at]
-                gain = summed[at] ** 2 / held[at] + (sums[owner] - summed[at]) ** 2 / rest[at] - (sums**2 / np.maximum(rows, 1e-300))[owner]
-                begin = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
-                most = np.maximum.reduceat(gain, begin)
-                top = np.flatnonzero(gain == np.repeat(most, np.diff(np.append(begin, len(at)))))[::-1]
-                place = np.zeros(len(sizes), np.int64)
-                place[owner[top]] = at[top]  # of equal gains the first
-                better = np.zeros(len(sizes), bool)
-                better[owner[begin]] = most > best[owner[begin]] + 1e-9 * np.abs(sums * value)[owner[begin]]
-                best[owner[begin]] = np.where(better[owner[begin]], most, best[owner[begin]])
-                feature[better], threshold[better] = k, line[place[better]]
+        first = levels[-1]
+        starts = [_runs(label, length) for label, length in zip(labels, plane.shape[::-1], strict=True)]
+        sums = [[np.add.reduceat(x, at) for x in table] for table, at in zip(tables, starts, strict=True)]
+        own = labels[0][starts[0]] - first
+        rows, summed = (np.bincount(own[own >= 0], x[own >= 0], size) for x in sums[0])
+        value = summed / np.maximum(rows, 1e-300)
+        before = summed**2 / np.maximum(rows, 1e-300)
+        best, feature, threshold = np.zeros(size), np.full(size, -1), np.zeros(size, np.int64)
+        for k in range(len(width) if level < depth else 0):
+            side = int(k >= SERIES_FEATURES)
+            if k in (0, SERIES_FEATURES):
+                node = labels[side][starts[side]].astype(np.int64) - first
+                held = np.flatnonzero((node >= 0) & (sums[side][0] > 0))
+                node, line = node[held], starts[side][held] // plane.shape[1 - side]
+                amounts = [x[held] for x in sums[side]]
+            if width[k] == 1:
+                continue
+            key, left, part = _by_bin(node * width[k] + plane.sides[side][k - side * SERIES_FEATURES][line], *amounts, size * width[k])
+            owner = key // width[k]
+            begin = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
+            lengths = np.diff(np.append(begin, len(key)))
+            for x in (left, part):
+                ahead = np.cumsum(x)
+                x[:] = ahead - np.repeat(ahead[begin] - x[begin], lengths)
+            rest = rows[owner] - left
+            at = np.flatnonzero(rest > 0.5)
+            if not len(at):
+                continue
+            owner, left, part, rest = owner[at], left[at], part[at], rest[at]
+            gain = part**2 / left + (summed[owner] - part) ** 2 / rest - before[owner]
+            begin = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
+            most = np.maximum.reduceat(gain, begin)
+            top = np.flatnonzero(gain == np.repeat(most, np.diff(np.append(begin, len(at)))))[::-1]
+            place = np.zeros(size, np.int64)
+            place[owner[top]] = key[at[top]] % width[k]  # of equal gains the first
+            asked = owner[begin]
+            better = most > best[asked] + 1e-9 * np.abs(summed * value)[asked]
+            chosen = asked[better]
+            best[chosen], feature[chosen], threshold[chosen] = most[better], k, place[chosen]
         feature[rows < least] = -1
         split = feature >= 0
-        if seen:
-            seen(level, orders[0], node, rows, value, parents, split)
-        left = np.where(split, first + len(sizes) + 2 * (np.cumsum(split) - 1), 0)
+        left = np.where(split, first + size + 2 * (np.cumsum(split) - 1), 0)
         nodes.append((feature, threshold, left, value, np.where(split, best, 0.0)))
-        first += len(sizes)
+        counts.append(rows)
+        levels.append(first + size)
         if not split.any():
             break
-        right = np.zeros(bins.shape[1], bool)
-        right[orders[0]] = bins[feature[node], orders[0]] > threshold[node]
-        stays = split[node]
-        parent = (np.cumsum(split) - 1)[node[stays]]
-        goes = right[orders[0][stays]]
-        sizes = np.stack([np.bincount(parent, ~goes), np.bincount(parent, goes)], 1).astype(np.int64).ravel()
-        begins = np.cumsum(sizes) - sizes
-        skipped = np.stack([np.cumsum(sizes[::2]) - sizes[::2], np.cumsum(sizes[1::2]) - sizes[1::2]], 1).ravel()
-        for k, order in enumerate(orders):
-            order = order[stays]
-            goes = right[order]
-            child = 2 * parent + goes
-            turn = np.where(goes, np.cumsum(goes), np.cumsum(~goes)) - 1
-            orders[k] = np.empty_like(order)
-            orders[k][begins[child] + turn - skipped[child]] = order
-        parents = np.repeat(np.flatnonzero(split), 2)
-    return Tree(*(np.concatenate(parts) for parts in zip(*nodes, strict=True)))
+        # Places of earlier leaves stay where they are.
+        known = [np.concatenate([np.full(first, end), x]) for end, x in zip((-1, 0, 0), (feature, threshold, left), strict=True)]
+        labels = [_descend(plane, side, labels[side], starts[side], known) for side in (0, 1)]
+        size = 2 * int(split.sum())
+    return Grown(Tree(*(np.concatenate(parts) for parts in zip(*nodes, strict=True))), np.concatenate(counts), levels, labels[0])
+
+
+def grow_deep(bins: np.ndarray, n: np.ndarray, total: np.ndarray, depth: int, least: int) -> Tree:
+    """Grow one tree on cells; nodes of ``least`` rows or more split down to ``depth``."""
+    plane = Plane(bins)
+    return grow_on(plane, plane.table(n), plane.table(total), depth, least).tree
 
 
 class Boosting:
@@ -178,16 +291,30 @@ class Boosting:
         self.feature = np.repeat(np.arange(len(widths)), widths)
         self.last = np.zeros(widths.sum(), bool)
         self.last[self.first + widths - 1] = True
-        self.places = np.ascontiguousarray((bins + self.first[:, None]).T)
-        self.bins, self.n, self.depth, self.rate = bins, n, depth, rate
+        self.plane, self.depth, self.rate = Plane(bins), depth, rate
+        firsts = self.first[:SERIES_FEATURES], self.first[SERIES_FEATURES:]
+        self.places = [side + first[:, None] for side, first in zip(self.plane.sides, firsts, strict=True)]
+        self.n, self.total, self.cells = self.plane.table(n), self.plane.table(total), (n, total)
         self.start = total.sum() / max(n.sum(), 1)
-        self.prediction = np.full(bins.shape[1], self.start)
-        self.left_over = total - n * self.start
-
-    def _histogram(self, cells: np.ndarray) -> np.ndarray:
-        places, lines = self.places[cells].ravel(), len(self.first)
-        size = len(self.last)
-        return np.stack([np.bincount(places, np.repeat(x[cells], lines), size) for x in (self.n, self.left_over)])
+        self.predicted = np.full(self.plane.shape, self.start)
+
+    @property
+    def prediction(self) -> np.ndarray:
+        """The prediction of each cell."""
+        return self.predicted.ravel()[self.plane.place]
+
+    @property
+    def left_over(self) -> np.ndarray:
+        """What the model leaves unexplained of each cell's sum of prices."""
+        return self.cells[1] - self.cells[0] * self.prediction
+
+    def _histogram(self, sides: list[np.ndarray], part: np.ndarray) -> np.ndarray:
+        """Rows and unexplained prices by feature and bin of the given lines and columns."""
+        places = [place[:, side] for place, side in zip(self.places, sides, strict=True)]
+        sums = part.sum(2), part.sum(1)
+        amounts = [np.concatenate([np.tile(x[k], len(place)) for x, place in zip(sums, places, strict=True)]) for k in (0, 1)]
+        places = np.concatenate([place.ravel() for place in places])
+        return np.stack([np.bincount(places, x, len(self.last)) for x in amounts])
 
     def _best(self, histogram: np.ndarray) -> tuple[float, int]:
         """The gain and place of the best split of a node."""
@@ -204,42 +331,44 @@ class Boosting:
 
     def grow(self) -> Tree:
         """Add one tree to the model."""
-        everything = np.arange(len(self.n))
+        everything = [np.arange(length) for length in self.plane.shape]
+        part = np.stack([self.n, self.total - self.n * self.predicted])
         nodes = [[-1, 0, 0, 0.0, 0.0]]
-        histogram = self._histogram(everything)
+        histogram = self._histogram(everything, part)
         gain, place = self._best(histogram)
-        waiting = [(-gain, 0, 0, place, everything, histogram)]
-        leaves, done = 1, []
+        waiting = [(-gain, 0, 0, place, everything, part, histogram)]
+        leaves = 1
         while waiting:
-            gain, at, level, place, cells, histogram = heapq.heappop(waiting)
+            gain, at, level, place, sides, part, histogram = heapq.heappop(waiting)
             if -gain <= 1e-9 or leaves >= MOST_LEAVES or level >= self.depth:
-                done.append((at, cells))
+                rows, left_over = part.sum((1, 2))
+                nodes[at][3] = value = self.rate * left_over / max(rows, 1)
+                self.predicted[np.ix_(*sides)] += value
                 continue
             feature = int(self.feature[place])
             threshold = int(place - self.first[feature])
-            goes = self.bins[feature, cells] > threshold
-            parts = [cells[~goes], cells[goes]]
-            small = int(len(parts[1]) < len(parts[0]))
-            counted = self._histogram(parts[small])
-            halves = [counted, histogram - counted] if small == 0 else [histogram - counted, counted]
+            cut = int(feature >= SERIES_FEATURES)
+            goes = self.plane.sides[cut][feature - cut * SERIES_FEATURES, sides[cut]] > threshold
+            halves = []
+            for chosen in (np.flatnonzero(~goes), np.flatnonzero(goes)):
+                kept = list(sides)
+                kept[cut] = sides[cut][chosen]
+                halves.append((kept, part.take(chosen, cut + 1)))
+            small = int(halves[1][1].size < halves[0][1].size)
+            counted = self._histogram(*halves[small])
+            sums = [counted, histogram - counted] if small == 0 else [histogram - counted, counted]
             nodes[at] = [feature, threshold, len(nodes), 0.0, -gain]
-            for part, half in zip(parts, halves, strict=True):
-                best, where = self._best(half)
-                heapq.heappush(waiting, (-best, len(nodes), level + 1, where, part, half))
+            for half, summed in zip(halves, sums, strict=True):
+                best, where = self._best(summed)
+                heapq.heappush(waiting, (-best, len(nodes), level + 1, where, *half, summed))
                 nodes.append([-1, 0, 0, 0.0, 0.0])
             leaves += 1
-        for at, cells in done:
-            value = self.rate * self.left_over[cells].sum() / max(self.n[cells].sum(), 1)
-            nodes[at][3] = value
-            self.prediction[cells] += value
-            self.left_over[cells] -= value * self.n[cells]
         columns = list(zip(*nodes, strict=True))
         return Tree(*(np.array(c) for c in columns))
 
 
-def _bootstrap(cells: Cells, chosen: np.ndarray, *seed: int) -> np.ndarray:
-    """How often each chosen cell is drawn when as many rows as they hold are drawn with replacement."""
-    n = cells.n * chosen
+def _bootstrap(n: np.ndarray, *seed: int) -> np.ndarray:
+    """How often each cell is drawn when as many rows as the cells hold are drawn with replacement."""
     drawn = np.random.default_rng([SEED, *seed]).multinomial(int(n.sum()), n / max(n.sum(), 1)) if n.any() else n
     return drawn.astype(float)
 
@@ -280,10 +409,9 @@ def fit_forest(rows: DataFrame, n_estimators: int = 100, max_depth: int = 10, mi
 
     def grow(k: int) -> Iterator[pa.RecordBatch]:
         cells = shared.value
-        drawn = _bootstrap(cells, np.ones(len(cells.n)), k)
-        held = np.flatnonzero(drawn)
-        mean = cells.total[held] / cells.n[held]
-        tree = grow_deep(cells.bins[:, held], drawn[held], drawn[held] * mean, max_depth, min_samples_split)
+        n, total = cells.n.sum(0), cells.total.sum(0)
+        drawn = _bootstrap(n, k)
+        tree = grow_deep(cells.bins, drawn, drawn * total / n, max_depth, min_samples_split)
         tree.value = tree.value / n_estimators
         yield pa.RecordBatch.from_pylist([_row(k, tree, cells)], _ARROW)
 
@@ -297,7 +425,7 @@ def fit_boosted(rows: DataFrame, n_estimators: int = 200, max_depth: int = 10, l
 
     def grow(_: int) -> Iterator[pa.RecordBatch]:
         cells = shared.value
-        model = Boosting(cells.bins, cells.n, cells.total, max_depth, learning_rate)
+        model = Boosting(cells.bins, cells.n.sum(0), cells.total.sum(0), max_depth, learning_rate)
         mean = Tree(np.array([-1]), np.zeros(1, int), np.zeros(1, int), np.array([model.start]), np.zeros(1))
         yield pa.RecordBatch.from_pylist([_row(0, mean, cells)], _ARROW)
         for k in range(n_estimators):
@@ -318,18 +446,21 @@ def predict(model: DataFrame, rows: DataFrame) -> DataFrame:
     shared = rows.sparkSession.sparkContext.broadcast(bins)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, seen = np.zeros(shared.value.shape[1]), False
+        plane = None
         for batch in batches:
             for k in range(batch.num_rows):
-                seen = True
-                parts = (batch.column(name)[k].values.to_numpy() for name in ("feature", "threshold", "left", "value"))
-                total += Tree(*parts, np.zeros(0)).predict(shared.value)
-        if seen:
-            arrays = [*(pa.array(line.astype(np.int32)) for line in shared.value), pa.array(total)]
+                if plane is None:
+                    plane = Plane(shared.value)
+                    total = np.zeros(plane.shape[0] * plane.shape[1])
+                *nodes, value = (batch.column(name)[k].values.to_numpy() for name in ("feature", "threshold", "left", "value"))
+                total += value[leaves_on(plane, nodes)]
+        if plane is not None:
+            arrays = [*(pa.array(line.astype(np.int32)) for line in shared.value), pa.array(total[plane.place])]
             yield from pa.Table.from_arrays(arrays, [*_BINNED, "part"]).to_batches(100_000)
 
     schema = ", ".join([*(f"{name} int" for name in _BINNED), "part double"])
-    parts = model.select("feature", "threshold", "left", "value").mapInArrow(add_up, schema)
+    # Each part predicts all cells with some of the trees.
+    parts = model.select("feature", "threshold", "left", "value").repartition(PREDICTING_PARTS).mapInArrow(add_up, schema)
     predicted = parts.groupBy(*_BINNED).agg(F.sum("part").alias("prediction"))
     return marked.join(predicted, _BINNED).drop(*_BINNED)
 
@@ -339,82 +470,72 @@ def forest_fold_errors(spark: SparkSession, cells: Cells, grid: dict[str, list],
 
     Only the largest forest of the deepest trees is grown for each fold.  Every
     task grows a few of its trees and predicts the fold with all cuts of them.
+    The predictions are then added up over the tasks, a piece of the fold at a time.
     """
     sizes = sorted(grid["n_estimators"])
     cuts = list(itertools.product(grid["max_depth"], grid["min_samples_split"]))
     blocks = [
-        (fold, trees, min(size for size in sizes if size > trees[0]))
-        for fold in np.unique(cells.fold).tolist()
+        (k, range(start, min(start + block, high)))
+        for k in range(len(cells.folds))
         for low, high in itertools.pairwise([0, *sizes])
-        for trees in (range(k, min(k + block, high)) for k in range(low, high, block))
+        for start in range(low, high, block)
     ]
     shared = spark.sparkContext.broadcast(cells)
-    names = [f"cut{k}" for k in range(len(cuts))]
 
     def grow(task: int) -> Iterator[pa.RecordBatch]:
         cells = shared.value
-        fold, trees, size = blocks[task]
-        asked = np.flatnonzero(cells.fold == fold)
-        sums = np.zeros((len(cuts), len(cells.n)))
+        k, trees = blocks[task]
+        n, total = cells.n.sum(0) - cells.n[k], cells.total.sum(0) - cells.total[k]
+        plane, mean, asked = Plane(cells.bins), total / np.maximum(n, 1), np.flatnonzero(cells.n[k])
+        sums = np.zeros((len(cuts), len(asked)))
         for tree in trees:
-            drawn = _bootstrap(cells, cells.fold != fold, fold, tree)
-            held = np.flatnonzero((drawn > 0) | (cells.fold == fold))
-            found = np.zeros((len(cuts), len(held)))
-            ended = [np.zeros((1, len(cuts)), bool)]
-
-            def note(level, order, node, rows, value, parents, split, found=found, ended=ended):
-                before = ended[0][parents]
-                ends = np.array([level >= depth for depth, _ in cuts]) | (rows[:, None] < [least for _, least in cuts]) | ~split[:, None]
-                for k, now in enumerate((ends & ~before).T):
-                    if now.any():
-                        at = np.flatnonzero(now[node])
-                        found[k, order[at]] = value[node[at]]
-                ended[0] = before | ends
-
-            mean = cells.total[held] / cells.n[held]
-            grow_deep(cells.bins[:, held], drawn[held], drawn[held] * mean, max(grid["max_depth"]), min(grid["min_samples_split"]), note)
-            sums[:, held] += found
-        stats = [pa.array(x[asked]) for x in (cells.n, cells.total, cells.squares)]
-        arrays = [pa.array(np.full(len(asked), fold)), pa.array(np.full(len(asked), size)), pa.array(asked), *stats]
-        table = pa.Table.from_arrays([*arrays, *map(pa.array, sums[:, asked])], ["fold", "size", "cell", "n", "total", "squares", *names])
-        yield from table.to_batches(100_000)
-
-    columns = ["fold long", "size long", "cell long", *(f"{c} double" for c in ("n", "total", "squares", *names))]
-    parts = _in_tasks(spark, len(blocks), grow, ", ".join(columns))
-    means = [
-        F.struct(
-            F.lit(size).alias("n_estimators"),
-            F.lit(depth).alias("max_depth"),
-            F.lit(least).alias("min_samples_split"),
-            (F.sum(F.when(F.col("size") <= size, F.col(name)).otherwise(0.0)) / size).alias("mean"),
-        )
-        for size in sizes
-        for name, (depth, least) in zip(names, cuts, strict=True)
-    ]
-    cell = parts.groupBy("fold", "cell", "n", "total", "squares").agg(F.array(*means).alias("means"))
-    error = F.col("squares") - 2 * F.col("m.mean") * F.col("total") + F.col("n") * F.col("m.mean") ** 2
+            drawn = _bootstrap(n, cells.folds[k], tree)
+            grown = grow_on(plane, plane.table(drawn), plane.table(drawn * mean), max(grid["max_depth"]), min(grid["min_samples_split"]))
+            leaf = grown.leaf[plane.place[asked]]
+            for line, cut in zip(sums, cuts, strict=True):
+                line += grown.cut(*cut)[leaf]
+        for piece, low in enumerate(range(0, len(asked), PIECE)):
+            found = pa.array([sums[:, low : low + PIECE].ravel()], pa.list_(pa.float64()))
+            yield pa.RecordBatch.from_arrays([*(pa.array([x]) for x in (k, piece, trees[0])), found], ["k", "piece", "first", "sums"])
+
+    def score(parts: pa.Table) -> pa.Table:
+        cells, parts = shared.value, parts.sort_by("first")
+        k, piece = parts.column("k")[0].as_py(), parts.column("piece")[0].as_py()
+        asked = np.flatnonzero(cells.n[k])[piece * PIECE : (piece + 1) * PIECE]
+        n, total, found = cells.n[k][asked], cells.total[k][asked], []
+        summed = np.zeros((len(cuts), len(asked)))
+        for low, size in itertools.pairwise([0, *sizes]):
+            for first, sums in zip(parts.column("first").to_pylist(), parts.column("sums"), strict=True):
+                if low <= first < size:
+                    summed += sums.values.to_numpy().reshape(summed.shape)
+            mean = summed / size
+            errors = (n * mean**2 - 2 * mean * total).sum(1) + (cells.squares[k] if piece == 0 else 0)
+            found += [(cells.folds[k], size, *cut, error) for cut, error in zip(cuts, errors.tolist(), strict=True)]
+        return pa.Table.from_pylist([dict(zip(["fold", *settings, "e"], row, strict=True)) for row in found])
+
     settings = ["n_estimators", "max_depth", "min_samples_split"]
-    each = cell.select("fold", "n", "total", "squares", F.explode("means").alias("m"))
-    return each.select("fold", *(f"m.{s}" for s in settings), error.alias("e")).groupBy("fold", *settings).agg(F.sum("e").alias("sse"))
+    parts = _in_tasks(spark, len(blocks), grow, "k long, piece long, first long, sums array<double>")
+    errors = parts.groupBy("k", "piece").applyInArrow(score, ", ".join(f"{c} long" for c in ("fold", *settings)) + ", e double")
+    return errors.groupBy("fold", *settings).agg(F.sum("e").alias("sse"))
 
 
 def boosted_fold_errors(spark: SparkSession, cells: Cells, grid: dict[str, list]) -> DataFrame:
     """``(fold, n_estimators, max_depth, learning_rate, sse)``; each task boosts one setting on one fold."""
-    tasks = list(itertools.product(np.unique(cells.fold).tolist(), grid["max_depth"], grid["learning_rate"]))
+    tasks = list(itertools.product(range(len(cells.folds)), grid["max_depth"], grid["learning_rate"]))
     shared = spark.sparkContext.broadcast(cells)
 
     def boost(task: int) -> Iterator[pa.RecordBatch]:
         cells = shared.value
-        fold, depth, rate = tasks[task]
-        held_out = cells.fold == fold
-        model = Boosting(cells.bins, cells.n * ~held_out, cells.total * ~held_out, depth, rate)
+        k, depth, rate = tasks[task]
+        model = Boosting(cells.bins, cells.n.sum(0) - cells.n[k], cells.total.sum(0) - cells.total[k], depth, rate)
         found = []
-        for k in range(1, max(grid["n_estimators"]) + 1):
+        for rounds in range(1, max(grid["n_estimators"]) + 1):
             model.grow()
-            if k in grid["n_estimators"]:
+            if rounds in grid["n_estimators"]:
                 mean = model.prediction
-                error = (cells.squares - 2 * mean * cells.total + cells.n * mean**2)[held_out].sum()
-                found.append({"fold": fold, "n_estimators": k, "max_depth": depth, "learning_rate": rate, "sse": float(error)})
+                error = cells.squares[k] + (cells.n[k] * mean**2 - 2 * mean * cells.total[k]).sum()
+                setting = {"n_estimators": rounds, "max_depth": depth, "learning_rate": rate}
+                found.append({"fold": cells.folds[k], **setting, "sse": float(error)})
         yield pa.RecordBatch.from_pylist(found)
 
     return _in_tasks(spark, len(tasks), boost, "fold long, n_estimators long, max_depth long, learning_rate double, sse double")

@@ -119,6 +119,32 @@ def test_trees_take_the_best_split_at_every_node():
     assert np.allclose(boosting.prediction, boosting.start + first.predict(bins))
 
 
+def test_cells_don_t_grow_with_folds_or_cities(spark):
+    """Made-up rows of 3,000 cities that share ranges of codes, on four days, in five folds."""
+    city = F.col("id") % 3000
+    day = F.floor(F.col("id") / 3000) % 4
+    columns = [city, F.lit(0), day, day + 1, F.lit(1), F.lit(2024), day]
+    rows = spark.range(24_000).select(
+        *[c.cast("int").alias(f) for c, f in zip(columns, FE.FEATURE_COLUMNS, strict=True)],
+        (city + day).cast("double").alias("label"),
+        F.pmod(F.xxhash64("id"), F.lit(5)).cast("int").alias("fold"),
+    )
+    cells = trees.cells_of(rows)
+    assert cells.bins.shape[1] == 1000 * 4 and cells.folds == [0, 1, 2, 3, 4]
+    sums = rows.groupBy("fold").agg(F.count("*"), F.sum("label"), F.sum(F.col("label") ** 2)).orderBy("fold").collect()
+    assert np.allclose([tuple(r)[1:] for r in sums], np.stack([cells.n.sum(1), cells.total.sum(1), cells.squares], 1))
+
+
+def test_leaves_of_unseen_bins():
+    rng = np.random.default_rng(5)
+    bins = rng.integers(0, [[90], [4], [7], [31]], (4, 3000)).astype(np.int16)
+    tree = trees.grow_deep(bins, np.ones(3000), bins[0] * 2.0 + bins[2] * bins[3] + rng.normal(size=3000), 12, 2)
+    asked = rng.integers(-1, [[trees.MOST_BINS + 1], [6], [8], [40]], (4, 2000)).astype(np.int16)
+    plane = trees.Plane(asked)
+    found = tree.value[trees.leaves_on(plane, [tree.feature, tree.threshold, tree.left])][plane.place]
+    assert np.array_equal(found, tree.predict(asked))
+
+
 def test_every_city_can_be_told_apart(spark):
     """Made-up prices that depend on the city alone, for 200 cities."""
     rows = [(f"c{c:03}", c, 0, d % 7, d + 1, 1, 2024, d, float((c * 37) % 100)) for c in range(200) for d in range(25)]
