@@ -151,7 +151,8 @@ def price_change_audit(silver: DataFrame, tolerance: float = 0.005) -> DataFrame
 
     from pricelake.operators.silver import collapse_stored_silver
 
-    rows = collapse_stored_silver(silver).select("city_id", "fuel_type", "applicable_on", "retail_price", "price_change")
+    # Dealt out by key first, a task sorts one partition of the shuffle, not the many rows of a whole Parquet split.
+    rows = collapse_stored_silver(silver.repartition(*schemas.SILVER_KEY)).select("city_id", "fuel_type", "applicable_on", "retail_price", "price_change")
     w = Window.partitionBy("city_id", "fuel_type").orderBy("applicable_on")
     with_prev = rows.select(
         "*",

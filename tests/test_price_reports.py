@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from pricelake import schemas
 from pricelake.modeling.outlook import forecast_backtest, price_outlook
+from pricelake.operators import audit
 from pricelake.operators.drift import layer_drift, provider_corrections
 from pricelake.operators.explore import approx_price_quartiles
 from pricelake.operators.gold import approx_city_counts
@@ -127,3 +128,10 @@ def test_backtest_leaves_out_new_series_and_keeps_the_last_price(spark):
     petrol = rows["petrol", "boosted_trees"]
     assert abs(petrol.baseline_mae - 10 / 19) < 1e-9 and abs(petrol.baseline_rmse - (100 / 19) ** 0.5) < 1e-9
     assert forecast_backtest(stored.limit(0), 10).count() == 0
+
+
+def test_price_change_audit_sorts_only_dealt_out_rows(spark, sf001):
+    """Rows are shuffled as read: sorting a whole Parquet split before would take the memory of all its rows."""
+    plan = audit.price_change_audit(read_table(spark, sf001, "silver_prices"))._jdf.queryExecution().executedPlan().toString()
+    first_shuffle = plan.rindex("Exchange")
+    assert "Aggregate" in plan[:first_shuffle] and "Aggregate" not in plan[first_shuffle:]
