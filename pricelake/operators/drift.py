@@ -67,7 +67,8 @@ def layer_drift(bronze: DataFrame, silver: DataFrame, gold: DataFrame) -> DataFr
     """Days of silver and gold compared with what the layer below gives now."""
     prices = ["retail_price", "price_change"]
     statistics = ["avg_price", "min_price", "max_price", "price_std_dev", "city_count"]
-    stored = collapse_stored_silver(silver)
+    # Dealt out by key first, a task sorts one partition of the shuffle, not the many rows of a whole Parquet split.
+    stored = collapse_stored_silver(silver.repartition(*schemas.SILVER_KEY))
     return _days("silver", silver_normalize(bronze), stored, schemas.SILVER_KEY, "applicable_on", prices).unionByName(
         _days("gold", state_analytics(silver), gold, schemas.GOLD_KEY, "report_date", statistics)
     )
