@@ -214,29 +214,86 @@ class Grown:
         return value
 
 
+def _pairs(begin: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pair each item with ``count`` entries from ``begin`` on: these entries, and where each item's pairs start."""
+    ends = np.cumsum(count)
+    entries = np.repeat(begin - ends + count, count)
+    entries += np.arange(len(entries))
+    return entries, ends - count
+
+
+@dataclass
+class Side:
+    """The lines (or the columns) of all nodes of one level, node after node, with their sums of rows and prices in the node."""
+
+    node: np.ndarray
+    line: np.ndarray
+    rows: np.ndarray
+    total: np.ndarray
+
+    def spans(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Where each node's entries begin, and their number."""
+        count = np.bincount(self.node, minlength=size)
+        return np.cumsum(count) - count, count
+
+
+def _halved(plane: Plane, tables: list[np.ndarray], sides: list[Side], size: int, feature: np.ndarray, threshold: np.ndarray) -> list[Side]:
+    """The sides of the children of all nodes that split; a node's children follow each other.
+
+    A split parts the entries of one side and leaves their sums as they are.  On
+    the other side only the smaller child is added up; the rest is the larger one's.
+    """
+    split = feature >= 0
+    child = 2 * (np.cumsum(split) - 1)
+    halves = []
+    for cut, (parted, whole) in enumerate((sides, sides[::-1])):
+        asked = split & ((feature >= SERIES_FEATURES) == bool(cut))
+        begin, count = whole.spans(size)
+        chosen = np.flatnonzero(asked[parted.node])
+        node, line = parted.node[chosen], parted.line[chosen]
+        goes = plane.sides[cut][feature[node] - cut * SERIES_FEATURES, line] > threshold[node]
+        halves.append((cut, child[node] + goes, line, parted.rows[chosen], parted.total[chosen]))
+        right = np.bincount(node, goes, size)
+        small = right * 2 < np.bincount(node, minlength=size)  # whether the right child is the smaller one
+        counted = np.flatnonzero(goes == small[node])
+        strides = (plane.shape[1], 1) if cut == 0 else (1, plane.shape[1])
+        lengths = count[node[counted]]
+        entries, _ = _pairs(begin[node[counted]], lengths)
+        places = np.repeat(line[counted] * strides[0], lengths)
+        places += (whole.line * strides[1])[entries]
+        held = np.flatnonzero(asked[whole.node])
+        sums = [np.bincount(entries, table[places], len(whole.node))[held] for table in tables]
+        node, line = whole.node[held], whole.line[held]
+        halves.append((1 - cut, child[node] + small[node], line, *sums))
+        halves.append((1 - cut, child[node] + ~small[node], line, whole.rows[held] - sums[0], whole.total[held] - sums[1]))
+    found = []
+    for side in (0, 1):
+        parts = [np.concatenate(x) for x in zip(*(half[1:] for half in halves if half[0] == side), strict=True)]
+        order = np.argsort(parts[0] * plane.shape[side] + parts[1])
+        found.append(Side(*(x[order] for x in parts)))
+    return found
+
+
 def grow_on(plane: Plane, n: np.ndarray, total: np.ndarray, depth: int, least: int) -> Grown:
     """Grow one tree level by level on tables of rows and prices; nodes of ``least`` rows or more split down to ``depth``."""
-    tables = [[np.ascontiguousarray(x).ravel() for x in pair] for pair in ((n, total), (n.T, total.T))]
-    labels = [np.zeros(n.size, np.int32) for _ in tables]
+    tables = [np.ascontiguousarray(x).ravel() for x in (n, total)]
+    sides = [Side(np.zeros(length, np.int64), np.arange(length), n.sum(1 - k), total.sum(1 - k)) for k, length in enumerate(plane.shape)]
+    leaf = np.zeros(n.size, np.int32)
     levels, counts, nodes = [0], [], []
     width = [int(line.max(initial=0)) + 1 for side in plane.sides for line in side]
     size = 1
     for level in range(depth + 1):
         first = levels[-1]
-        starts = [_runs(label, length) for label, length in zip(labels, plane.shape[::-1], strict=True)]
-        sums = [[np.add.reduceat(x, at) for x in table] for table, at in zip(tables, starts, strict=True)]
-        own = labels[0][starts[0]] - first
-        rows, summed = (np.bincount(own[own >= 0], x[own >= 0], size) for x in sums[0])
+        rows, summed = (np.bincount(sides[0].node, x, size) for x in (sides[0].rows, sides[0].total))
         value = summed / np.maximum(rows, 1e-300)
         before = summed**2 / np.maximum(rows, 1e-300)
         best, feature, threshold = np.zeros(size), np.full(size, -1), np.zeros(size, np.int64)
         for k in range(len(width) if level < depth else 0):
             side = int(k >= SERIES_FEATURES)
             if k in (0, SERIES_FEATURES):
-                node = labels[side][starts[side]].astype(np.int64) - first
-                held = np.flatnonzero((node >= 0) & (sums[side][0] > 0))
-                node, line = node[held], starts[side][held] // plane.shape[1 - side]
-                amounts = [x[held] for x in sums[side]]
+                held = np.flatnonzero(sides[side].rows > 0)
+                node, line = sides[side].node[held], sides[side].line[held]
+                amounts = sides[side].rows[held], sides[side].total[held]
             if width[k] == 1:
                 continue
             key, left, part = _by_bin(node * width[k] + plane.sides[side][k - side * SERIES_FEATURES][line], *amounts, size * width[k])
@@ -267,13 +324,16 @@ def grow_on(plane: Plane, n: np.ndarray, total: np.ndarray, depth: int, least: i
         nodes.append((feature, threshold, left, value, np.where(split, best, 0.0)))
         counts.append(rows)
         levels.append(first + size)
+        # The places of a node that has ended are all pairs of its lines and columns.
+        ended = np.flatnonzero(~split[sides[0].node])
+        node, (begin, count) = sides[0].node[ended], sides[1].spans(size)
+        columns, _ = _pairs(begin[node], count[node])
+        leaf[np.repeat(sides[0].line[ended] * plane.shape[1], count[node]) + sides[1].line[columns]] = np.repeat(first + node, count[node])
         if not split.any():
             break
-        # Places of earlier leaves stay where they are.
-        known = [np.concatenate([np.full(first, end), x]) for end, x in zip((-1, 0, 0), (feature, threshold, left), strict=True)]
-        labels = [_descend(plane, side, labels[side], starts[side], known) for side in (0, 1)]
+        sides = _halved(plane, tables, sides, size, feature, threshold)
         size = 2 * int(split.sum())
-    return Grown(Tree(*(np.concatenate(parts) for parts in zip(*nodes, strict=True))), np.concatenate(counts), levels, labels[0])
+    return Grown(Tree(*(np.concatenate(parts) for parts in zip(*nodes, strict=True))), np.concatenate(counts), levels, leaf)
 
 
 def grow_deep(bins: np.ndarray, n: np.ndarray, total: np.ndarray, depth: int, least: int) -> Tree:
@@ -282,6 +342,15 @@ def grow_deep(bins: np.ndarray, n: np.ndarray, total: np.ndarray, depth: int, le
     return grow_on(plane, plane.table(n), plane.table(total), depth, least).tree
 
 
+def _added_up(table: np.ndarray, sides: list[np.ndarray], axis: int) -> np.ndarray:
+    """The sums over the given lines (``axis`` 0) for each given column, or the other way round."""
+    if 5 * len(sides[0]) * len(sides[1]) < table.size:
+        return table[np.ix_(*sides)].sum(axis)
+    inside = np.zeros(table.shape[axis])
+    inside[sides[axis]] = 1
+    return (table @ inside if axis else inside @ table)[sides[1 - axis]]
+
+
 class Boosting:
     """Boosted trees on cells; cells with ``n`` 0 are only predicted."""
 
@@ -295,6 +364,7 @@ class Boosting:
         firsts = self.first[:SERIES_FEATURES], self.first[SERIES_FEATURES:]
         self.places = [side + first[:, None] for side, first in zip(self.plane.sides, firsts, strict=True)]
         self.n, self.total, self.cells = self.plane.table(n), self.plane.table(total), (n, total)
+        self.rows = [self.n.sum(1), self.n.sum(0)]
         self.start = total.sum() / max(n.sum(), 1)
         self.predicted = np.full(self.plane.shape, self.start)
 
@@ -308,10 +378,9 @@ class Boosting:
         """What the model leaves unexplained of each cell's sum of prices."""
         return self.cells[1] - self.cells[0] * self.prediction
 
-    def _histogram(self, sides: list[np.ndarray], part: np.ndarray) -> np.ndarray:
-        """Rows and unexplained prices by feature and bin of the given lines and columns."""
+    def _histogram(self, sides: list[np.ndarray], sums: list[np.ndarray]) -> np.ndarray:
+        """Rows and unexplained prices by feature and bin, from their sums by line and by column."""
         places = [place[:, side] for place, side in zip(self.places, sides, strict=True)]
-        sums = part.sum(2), part.sum(1)
         amounts = [np.concatenate([np.tile(x[k], len(place)) for x, place in zip(sums, places, strict=True)]) for k in (0, 1)]
         places = np.concatenate([place.ravel() for place in places])
         return np.stack([np.bincount(places, x, len(self.last)) for x in amounts])
@@ -329,40 +398,56 @@ class Boosting:
         place = int(gain.argmax())
         return float(gain[place] - total**2 / rows), place
 
+    def _add(self, leaves: list[tuple[np.ndarray, np.ndarray, float]]) -> None:
+        """Add the value of each leaf to the predictions of its lines and columns."""
+        member = np.zeros((self.plane.shape[0], len(leaves)), bool)
+        for k, (lines, _, _) in enumerate(leaves):
+            member[lines, k] = True
+        # Lines in the same leaves get the same values.
+        _, first, kind = np.unique(np.packbits(member, 1).view(f"V{-(-len(leaves) // 8)}").ravel(), return_index=True, return_inverse=True)
+        values = np.zeros((len(first), self.plane.shape[1]))
+        for k, (_, columns, value) in enumerate(leaves):
+            values[np.ix_(member[first, k], columns)] = value
+        self.predicted += values[kind]
+
     def grow(self) -> Tree:
         """Add one tree to the model."""
         everything = [np.arange(length) for length in self.plane.shape]
-        part = np.stack([self.n, self.total - self.n * self.predicted])
+        left_over = self.total - self.n * self.predicted
+        tables = self.n, left_over
+        sums = [np.stack([rows, left_over.sum(1 - side)]) for side, rows in enumerate(self.rows)]
         nodes = [[-1, 0, 0, 0.0, 0.0]]
-        histogram = self._histogram(everything, part)
+        histogram = self._histogram(everything, sums)
         gain, place = self._best(histogram)
-        waiting = [(-gain, 0, 0, place, everything, part, histogram)]
-        leaves = 1
+        waiting = [(-gain, 0, 0, place, everything, sums, histogram)]
+        leaves, ended = 1, []
         while waiting:
-            gain, at, level, place, sides, part, histogram = heapq.heappop(waiting)
+            gain, at, level, place, sides, sums, histogram = heapq.heappop(waiting)
             if -gain <= 1e-9 or leaves >= MOST_LEAVES or level >= self.depth:
-                rows, left_over = part.sum((1, 2))
-                nodes[at][3] = value = self.rate * left_over / max(rows, 1)
-                self.predicted[np.ix_(*sides)] += value
+                rows, unexplained = sums[0].sum(1)
+                nodes[at][3] = value = self.rate * unexplained / max(rows, 1)
+                ended.append((*sides, value))
                 continue
             feature = int(self.feature[place])
             threshold = int(place - self.first[feature])
             cut = int(feature >= SERIES_FEATURES)
             goes = self.plane.sides[cut][feature - cut * SERIES_FEATURES, sides[cut]] > threshold
-            halves = []
-            for chosen in (np.flatnonzero(~goes), np.flatnonzero(goes)):
-                kept = list(sides)
-                kept[cut] = sides[cut][chosen]
-                halves.append((kept, part.take(chosen, cut + 1)))
-            small = int(halves[1][1].size < halves[0][1].size)
+            halves = [[list(sides), list(sums)] for _ in range(2)]
+            for half, chosen in zip(halves, (~goes, goes), strict=True):
+                half[0][cut], half[1][cut] = sides[cut][chosen], sums[cut][:, chosen]
+            # Only the smaller half is added up; the rest is the larger one's.
+            small = int(2 * goes.sum() < len(goes))
+            halves[small][1][1 - cut] = np.stack([_added_up(table, halves[small][0], cut) for table in tables])
+            halves[1 - small][1][1 - cut] = sums[1 - cut] - halves[small][1][1 - cut]
             counted = self._histogram(*halves[small])
-            sums = [counted, histogram - counted] if small == 0 else [histogram - counted, counted]
+            histograms = [counted, histogram - counted] if small == 0 else [histogram - counted, counted]
             nodes[at] = [feature, threshold, len(nodes), 0.0, -gain]
-            for half, summed in zip(halves, sums, strict=True):
+            for half, summed in zip(halves, histograms, strict=True):
                 best, where = self._best(summed)
                 heapq.heappush(waiting, (-best, len(nodes), level + 1, where, *half, summed))
                 nodes.append([-1, 0, 0, 0.0, 0.0])
             leaves += 1
+        self._add(ended)
         columns = list(zip(*nodes, strict=True))
         return Tree(*(np.array(c) for c in columns))
 

@@ -119,6 +119,22 @@ def test_trees_take_the_best_split_at_every_node():
     assert np.allclose(boosting.prediction, boosting.start + first.predict(bins))
 
 
+def test_splits_add_up_only_the_smaller_child(monkeypatch):
+    """Made-up prices that grow fourfold every day, so that each split cuts off a single day."""
+    lines, days = 50, 30
+    bins = np.zeros((7, lines * days), np.int16)
+    bins[0], bins[6] = np.divmod(np.arange(lines * days), days)
+    paired, pairs = [], trees._pairs
+    monkeypatch.setattr(trees, "_pairs", lambda begin, count: paired.append(int(count.sum())) or pairs(begin, count))
+    plane = trees.Plane(bins)
+    n = np.ones(lines * days)
+    grown = trees.grow_on(plane, plane.table(n), plane.table(4.0 ** bins[6]), 20, 2)
+    assert len(grown.levels) == 22
+    assert np.allclose(grown.tree.value[grown.leaf[plane.place]], grown.tree.predict(bins))
+    # Every place is written once and read about once, not once for each of the 20 levels.
+    assert sum(paired) <= 2 * lines * days + 20 * lines
+
+
 def test_cells_don_t_grow_with_folds_or_cities(spark):
     """Made-up rows of 3,000 cities that share ranges of codes, on four days, in five folds."""
     city = F.col("id") % 3000
