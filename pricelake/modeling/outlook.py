@@ -49,7 +49,8 @@ def price_outlook(stored: DataFrame, store: LayerStore, horizon: int = 365) -> D
     encoders = FE.fit_encoders(silver)
     features = FE.feature_matrix(silver, encoders)
     split = FE.with_split(features)
-    model = trees.fit_boosted(split.where("split = 'train'"))
+    with TR.kept(split.where("split = 'train'")) as train:
+        model = trees.fit_boosted(train)
     scored = trees.predict(model, split.where("split = 'test'")).withColumn("model", F.lit("boosted_trees"))
     errors = FE.regression_metrics(scored).unionByName(FE.baseline_regression_metrics(features))
     errors.write.parquet(store.path("regression_metrics"))

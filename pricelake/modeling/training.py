@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import hashlib
 import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -47,16 +49,30 @@ def _parts(features: DataFrame) -> tuple[DataFrame, DataFrame]:
     return split.where("split = 'train'").drop("split"), split.where("split = 'test'").drop("split")
 
 
+@contextmanager
+def kept(rows: DataFrame) -> Iterator[DataFrame]:
+    """The features and labels of rows, kept while a model is fitted, which reads them more than once."""
+    rows = rows.select(*FEATURE_COLUMNS, "label").persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def random_forest(features: DataFrame) -> DataFrame:
     """Test rows scored by a forest of 100 trees of depth 10, fitted on the training rows."""
     train, test = _parts(features)
-    return within_training_range(trees.predict(trees.fit_forest(train), test), train).select(*KEY, "label", "prediction")
+    with kept(train) as train:
+        scored = within_training_range(trees.predict(trees.fit_forest(train), test), train)
+    return scored.select(*KEY, "label", "prediction")
 
 
 def boosted_trees(features: DataFrame) -> DataFrame:
     """Test rows scored by 200 boosted trees of depth 10 at rate 0.1, fitted on the training rows."""
     train, test = _parts(features)
-    return trees.predict(trees.fit_boosted(train), test).select(*KEY, "label", "prediction")
+    with kept(train) as train:
+        model = trees.fit_boosted(train)
+    return trees.predict(model, test).select(*KEY, "label", "prediction")
 
 
 def cross_validate(train: DataFrame, forest_grid: dict, boosted_grid: dict) -> DataFrame:

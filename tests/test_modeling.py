@@ -169,6 +169,20 @@ def test_every_city_can_be_told_apart(spark):
     assert scored.where(F.abs(F.col("prediction") - F.col("label")) > 1e-6).count() == 0
 
 
+def test_training_rows_are_computed_once_for_a_model(spark, matrix):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    rows = matrix.limit(500).mapInPandas(counted, matrix.schema)
+    with TR.kept(rows) as train:
+        trees.fit_boosted(train, 5)
+    assert computed.value == 500
+
+
 def test_cut_forests_score_like_separate_ones(spark, matrix):
     train = FE.with_fold(matrix)
     cells = trees.cells_of(train)
