@@ -12,7 +12,8 @@ from __future__ import annotations
 
 import hashlib
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -75,15 +76,20 @@ def boosted_trees(features: DataFrame) -> DataFrame:
     return trees.predict(model, test).select(*KEY, "label", "prediction")
 
 
-def cross_validate(train: DataFrame, forest_grid: dict, boosted_grid: dict) -> DataFrame:
-    """``model``, its settings and ``cv_r2``, the mean R^2 over the folds of ``train``, for every combination."""
+def cross_validate(train: DataFrame, forest_grid: dict, boosted_grid: dict, cells: trees.Cells | None = None) -> DataFrame:
+    """``model``, its settings and ``cv_r2``, the mean R^2 over the folds of ``train``, for every combination.
+
+    ``cells`` are those of ``train``, if they are known already.
+    """
     spark = train.sparkSession
-    cells = trees.cells_of(train)
+    cells = trees.cells_of(train) if cells is None else cells
     sums = zip(cells.folds, cells.n.sum(1), cells.total.sum(1), cells.squares, strict=True)
     folds = [(fold, float(squares - total**2 / n)) for fold, n, total, squares in sums]
     spread = spark.createDataFrame(folds, "fold long, sst double")
     forests = trees.forest_fold_errors(spark, cells, forest_grid).withColumn("model", F.lit("random_forest"))
     boosted = trees.boosted_fold_errors(spark, cells, boosted_grid).withColumn("model", F.lit("boosted_trees"))
+    # With a shuffle of their own the boosted models don't wait until all forests are scored.
+    boosted = boosted.repartition(1)
     scored = forests.unionByName(boosted, allowMissingColumns=True).join(F.broadcast(spread), "fold")
     r2 = F.when(F.col("sst") > 0, 1 - F.col("sse") / F.col("sst"))
     settings = [F.col(s).cast("double" if s == "learning_rate" else "int").alias(s) for s in SETTINGS]
@@ -135,14 +141,21 @@ def grid_search(features: DataFrame, forest_grid: dict = FOREST_GRID, boosted_gr
         folder = new_work_dir(spark, "search")
         train, _ = _parts(features)
         train = with_fold(train).persist()
-        cross_validate(train, forest_grid, boosted_grid).coalesce(1).write.parquet(f"{folder}/cv_scores")
+        cells = trees.cells_of(train)
+        train.unpersist()
+        cross_validate(train, forest_grid, boosted_grid, cells).coalesce(1).write.parquet(f"{folder}/cv_scores")
         best = {r["model"]: r for r in winners(spark.read.parquet(f"{folder}/cv_scores")).collect()}
-        for model, fit, grid in (("random_forest", trees.fit_forest, forest_grid), ("boosted_trees", trees.fit_boosted, boosted_grid)):
+
+        def refit(model: str, fit: Callable[..., DataFrame], grid: dict) -> None:
             if model in best:
-                fit(train.drop("fold"), **{s: best[model][s] for s in grid}).write.parquet(f"{folder}/{model}")
+                fitted = fit(train, **{s: best[model][s] for s in grid}, cells=cells)
             else:  # no training rows
-                spark.createDataFrame([], trees.TREES).write.parquet(f"{folder}/{model}")
-        train.unpersist()
+                fitted = spark.createDataFrame([], trees.TREES)
+            fitted.write.parquet(f"{folder}/{model}")
+
+        # Boosting is a single task, which leaves room for the forest.
+        with ThreadPoolExecutor(len(MODELS)) as pool:
+            list(pool.map(refit, MODELS, (trees.fit_forest, trees.fit_boosted), (forest_grid, boosted_grid)))
         # Written last, so that only finished searches are found.
         spark.createDataFrame([(folder,)], "folder string").coalesce(1).write.mode("append").json(index)
     scores, *models = (spark.read.parquet(f"{folder}/{name}") for name in ("cv_scores", *MODELS))

@@ -185,6 +185,8 @@ def leaves_on(plane: Plane, nodes: list[np.ndarray]) -> np.ndarray:
 
 def _by_bin(key: np.ndarray, rows: np.ndarray, total: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
     """The distinct keys below ``size`` in order, with the sums of each."""
+    if (key[1:] > key[:-1]).all():
+        return key, rows.copy(), total.copy()
     if size <= 4 * len(key):
         held = np.bincount(key, rows, size)
         found = np.flatnonzero(held)
@@ -269,7 +271,8 @@ def _halved(plane: Plane, tables: list[np.ndarray], sides: list[Side], size: int
     found = []
     for side in (0, 1):
         parts = [np.concatenate(x) for x in zip(*(half[1:] for half in halves if half[0] == side), strict=True)]
-        order = np.argsort(parts[0] * plane.shape[side] + parts[1])
+        # The parts are mostly in order already, which a stable sort makes use of.
+        order = np.argsort(parts[0] * plane.shape[side] + parts[1], kind="stable")
         found.append(Side(*(x[order] for x in parts)))
     return found
 
@@ -302,19 +305,24 @@ def grow_on(plane: Plane, n: np.ndarray, total: np.ndarray, depth: int, least: i
             lengths = np.diff(np.append(begin, len(key)))
             for x in (left, part):
                 ahead = np.cumsum(x)
-                x[:] = ahead - np.repeat(ahead[begin] - x[begin], lengths)
-            rest = rows[owner] - left
-            at = np.flatnonzero(rest > 0.5)
-            if not len(at):
-                continue
-            owner, left, part, rest = owner[at], left[at], part[at], rest[at]
-            gain = part**2 / left + (summed[owner] - part) ** 2 / rest - before[owner]
-            begin = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
+                ahead -= np.repeat(ahead[begin] - x[begin], lengths)
+                x[:] = ahead
+            # A node's last bin leaves nothing on the right.
+            rest = rows.take(owner)
+            rest -= left
+            part *= part
+            part /= left
+            other = summed.take(owner)
+            other -= ahead
+            other *= other
+            other /= np.maximum(rest, 0.5)
+            gain = np.where(rest > 0.5, part + other, -np.inf)
             most = np.maximum.reduceat(gain, begin)
-            top = np.flatnonzero(gain == np.repeat(most, np.diff(np.append(begin, len(at)))))[::-1]
+            top = np.flatnonzero(gain == np.repeat(most, lengths))[::-1]
             place = np.zeros(size, np.int64)
-            place[owner[top]] = key[at[top]] % width[k]  # of equal gains the first
+            place[owner[top]] = key[top] % width[k]  # of equal gains the first
             asked = owner[begin]
+            most -= before[asked]
             better = most > best[asked] + 1e-9 * np.abs(summed * value)[asked]
             chosen = asked[better]
             best[chosen], feature[chosen], threshold[chosen] = most[better], k, place[chosen]
@@ -487,10 +495,15 @@ _ARROW = pa.schema(
 )
 
 
-def fit_forest(rows: DataFrame, n_estimators: int = 100, max_depth: int = 10, min_samples_split: int = 2) -> DataFrame:
-    """Fit a random forest on feature rows with a ``label``; every tree grows in a task of its own."""
+def fit_forest(
+    rows: DataFrame, n_estimators: int = 100, max_depth: int = 10, min_samples_split: int = 2, cells: Cells | None = None
+) -> DataFrame:
+    """Fit a random forest on feature rows with a ``label``; every tree grows in a task of its own.
+
+    ``cells`` are those of the rows, if they are known already.
+    """
     spark = rows.sparkSession
-    shared = spark.sparkContext.broadcast(cells_of(rows))
+    shared = spark.sparkContext.broadcast(cells_of(rows) if cells is None else cells)
 
     def grow(k: int) -> Iterator[pa.RecordBatch]:
         cells = shared.value
@@ -503,10 +516,15 @@ def fit_forest(rows: DataFrame, n_estimators: int = 100, max_depth: int = 10, mi
     return _written(_in_tasks(spark, n_estimators, grow, TREES))
 
 
-def fit_boosted(rows: DataFrame, n_estimators: int = 200, max_depth: int = 10, learning_rate: float = 0.1) -> DataFrame:
-    """Fit boosted trees on feature rows with a ``label``; the first tree is the mean price."""
+def fit_boosted(
+    rows: DataFrame, n_estimators: int = 200, max_depth: int = 10, learning_rate: float = 0.1, cells: Cells | None = None
+) -> DataFrame:
+    """Fit boosted trees on feature rows with a ``label``; the first tree is the mean price.
+
+    ``cells`` are those of the rows, if they are known already.
+    """
     spark = rows.sparkSession
-    shared = spark.sparkContext.broadcast(cells_of(rows))
+    shared = spark.sparkContext.broadcast(cells_of(rows) if cells is None else cells)
 
     def grow(_: int) -> Iterator[pa.RecordBatch]:
         cells = shared.value

@@ -222,6 +222,18 @@ def test_small_grid_search_and_forecast(spark, silver, matrix):
     assert comparison.count() == pairs.count()
 
 
+def test_search_reduces_its_rows_once(matrix, monkeypatch):
+    reduced, cells_of = [], trees.cells_of
+    monkeypatch.setattr(trees, "cells_of", lambda rows: reduced.append(rows) or cells_of(rows))
+    tuned = TR.grid_search(
+        matrix.limit(2000),
+        {"n_estimators": [2], "max_depth": [3], "min_samples_split": [2]},
+        {"n_estimators": [3], "max_depth": [2], "learning_rate": [0.1]},
+    )
+    assert tuned.forest.count() == 2 and tuned.boosted.count() == 4
+    assert len(reduced) == 1
+
+
 def test_comparison_and_report_of_known_forecasts(spark):
     day = datetime.date(2025, 1, 1)
     rows = [(day, "a", "petrol", 101.0), (day, "a", "petrol", 102.5), (day, "b", "petrol", 90.0), (day, "b", "diesel", 5.0), (day, "b", "lpg", 900.0)]
