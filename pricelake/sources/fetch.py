@@ -26,6 +26,9 @@ from pricelake.functions.ranking import dense_codes
 
 FETCH_SCHEMA = "payload_id long, endpoint string, fetched_at timestamp_ntz, status_code int, body string, error string"
 
+# Responses that a task holds before it hands them on.
+HELD = 500
+
 Transport = Callable[[str], tuple]
 
 
@@ -55,9 +58,9 @@ class HttpTransport:
 
 def _fetch_partition(transport: Transport) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for part in (batch[low : low + HELD] for batch in batches for low in range(0, len(batch), HELD)):
             out = []
-            for payload_id, endpoint in zip(batch["payload_id"], batch["endpoint"], strict=True):
+            for payload_id, endpoint in zip(part["payload_id"], part["endpoint"], strict=True):
                 fetched_at = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
                 try:
                     status, body = transport(endpoint)

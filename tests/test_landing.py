@@ -4,6 +4,7 @@ import datetime as dt
 import json
 from decimal import Decimal
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,6 +16,7 @@ from pricelake.plans import refresh as R
 from pricelake.plans.backfill import history_backfill
 from pricelake.plans.jobs import layer_showcase, normalize_into
 from pricelake.plans.store import LayerStore
+from pricelake.sources import fetch
 from pricelake.sources.payloads import payload_scan
 from pricelake.sources.tables import read_table
 from pricelake.streaming.ingest import run_stream
@@ -60,6 +62,13 @@ def test_fetching_fills_bronze_and_reports_failures(spark):
     assert {r.unit for r in store.read("quarantine").collect()} == {"payload"}
 
 
+def test_responses_are_handed_on_before_many_pile_up():
+    asked = pd.DataFrame({"payload_id": range(1200), "endpoint": [f"history/s/{k}" for k in range(1200)]})
+    frames = list(fetch._fetch_partition(lambda endpoint: (200, endpoint))(iter([asked, asked[:0]])))
+    assert max(map(len, frames)) <= 500
+    assert [e for f in frames for e in f["body"]] == asked["endpoint"].tolist()
+
+
 def test_without_locations_the_default_cities_are_fetched(spark):
     store = LayerStore.create(spark, "t-default")
     R.fetch_to_bronze(store, locations(spark).limit(0), provider({"mumbai": body("mumbai", {0: 100})}))
