@@ -134,7 +134,7 @@ def future_grid(silver: DataFrame, horizon: int = 365, encoders: Encoders | None
 
 def baseline_regression_metrics(features: DataFrame) -> DataFrame:
     """Test error of predicting each series' training mean (global training mean when unseen)."""
-    rows = with_split(features)
+    rows = features if "split" in features.columns else with_split(features)
     train = rows.where(F.col("split") == "train")
     test = rows.where(F.col("split") == "test")
     series = train.groupBy("city_id", "fuel_type").agg(F.avg("label").alias("_series_mean"))

@@ -47,13 +47,14 @@ def price_outlook(stored: DataFrame, store: LayerStore, horizon: int = 365) -> D
     """
     silver = layer_scan(stored)
     encoders = FE.fit_encoders(silver)
-    features = FE.feature_matrix(silver, encoders)
-    split = FE.with_split(features)
+    # Written once, as each of the steps below reads them.
+    staging, split = store.staging_table("features", FE.with_split(FE.feature_matrix(silver, encoders)))
     with TR.kept(split.where("split = 'train'")) as train:
         model = trees.fit_boosted(train)
     scored = trees.predict(model, split.where("split = 'test'")).withColumn("model", F.lit("boosted_trees"))
-    errors = FE.regression_metrics(scored).unionByName(FE.baseline_regression_metrics(features))
+    errors = FE.regression_metrics(scored).unionByName(FE.baseline_regression_metrics(split))
     errors.write.parquet(store.path("regression_metrics"))
+    store.drop_staging(staging)
     TR.feature_importance(model).write.parquet(store.path("feature_importance"))
     grid = FE.future_grid(silver, horizon, encoders)
     forecast_rows(TR.score_grid(grid, model)).write.parquet(store.path("forecast"))

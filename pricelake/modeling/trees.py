@@ -43,6 +43,7 @@ MOST_LEAVES = 31
 LEAF_ROWS = 20
 PREDICTING_PARTS = 8
 PIECE = 50_000  # cells whose predictions are added up at a time
+MOST_SENT = 3_000_000  # predicted cells that are sent to every executor
 SERIES_FEATURES = 2  # the first features tell series apart, the others depend on the date
 
 _BINNED = [f"_bin{k}" for k in range(len(FEATURE_COLUMNS))]
@@ -547,6 +548,9 @@ def predict(model: DataFrame, rows: DataFrame) -> DataFrame:
     wanted = marked.select(*_BINNED).distinct().toArrow()
     bins = np.stack([wanted.column(name).to_numpy() for name in _BINNED]).astype(np.int16)
     shared = rows.sparkSession.sparkContext.broadcast(bins)
+    # One number tells the cells apart; bins begin at -1.
+    steps = list(itertools.accumulate((int(line.max(initial=0)) + 2 for line in bins[:-1]), lambda x, y: x * y, initial=1))
+    cell = sum((F.col(name).cast("long") + 1) * F.lit(step).cast("long") for name, step in zip(_BINNED, steps, strict=True))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         plane = None
@@ -558,14 +562,15 @@ def predict(model: DataFrame, rows: DataFrame) -> DataFrame:
                 *nodes, value = (batch.column(name)[k].values.to_numpy() for name in ("feature", "threshold", "left", "value"))
                 total += value[leaves_on(plane, nodes)]
         if plane is not None:
-            arrays = [*(pa.array(line.astype(np.int32)) for line in shared.value), pa.array(total[plane.place])]
-            yield from pa.Table.from_arrays(arrays, [*_BINNED, "part"]).to_batches(100_000)
+            cells = sum((line.astype(np.int64) + 1) * step for line, step in zip(shared.value, steps, strict=True))
+            yield from pa.table({"_cell": cells, "part": total[plane.place]}).to_batches(100_000)
 
-    schema = ", ".join([*(f"{name} int" for name in _BINNED), "part double"])
     # Each part predicts all cells with some of the trees.
-    parts = model.select("feature", "threshold", "left", "value").repartition(PREDICTING_PARTS).mapInArrow(add_up, schema)
-    predicted = parts.groupBy(*_BINNED).agg(F.sum("part").alias("prediction"))
-    return marked.join(predicted, _BINNED).drop(*_BINNED)
+    parts = model.select("feature", "threshold", "left", "value").repartition(PREDICTING_PARTS).mapInArrow(add_up, "_cell long, part double")
+    predicted = parts.groupBy("_cell").agg(F.sum("part").alias("prediction"))
+    if bins.shape[1] <= MOST_SENT:
+        predicted = F.broadcast(predicted)  # the rows, which may be many more, then stay where they are
+    return marked.withColumn("_cell", cell).join(predicted, "_cell").drop("_cell", *_BINNED)
 
 
 def forest_fold_errors(spark: SparkSession, cells: Cells, grid: dict[str, list], block: int = 25) -> DataFrame:

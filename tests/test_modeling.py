@@ -161,6 +161,12 @@ def test_leaves_of_unseen_bins():
     assert np.array_equal(found, tree.predict(asked))
 
 
+def test_predicted_rows_are_not_shuffled(matrix):
+    model = trees.fit_boosted(matrix, 5)
+    plan = trees.predict(model, matrix.select(*FE.FEATURE_COLUMNS))._jdf.queryExecution().optimizedPlan().toString()
+    assert "strategy=broadcast" in plan
+
+
 def test_every_city_can_be_told_apart(spark):
     """Made-up prices that depend on the city alone, for 200 cities."""
     rows = [(f"c{c:03}", c, 0, d % 7, d + 1, 1, 2024, d, float((c * 37) % 100)) for c in range(200) for d in range(25)]

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricelake import schemas
+from pricelake.modeling import features
 from pricelake.modeling.outlook import forecast_backtest, price_outlook
 from pricelake.operators import audit
 from pricelake.operators.drift import layer_drift, provider_corrections
@@ -119,6 +120,15 @@ def test_outlook_covers_every_month(spark):
     assert spark.read.parquet(store.path("feature_importance")).count() == 7
 
 
+def test_outlook_splits_the_prices_once(spark, monkeypatch):
+    hashed, with_split = [], features.with_split
+    monkeypatch.setattr(features, "with_split", lambda rows: hashed.append(rows) or with_split(rows))
+    store = LayerStore.create(spark, "t-outlook-once")
+    price_outlook(_series(spark), store)
+    assert len(hashed) == 1
+    assert {r.model for r in spark.read.parquet(store.path("regression_metrics")).collect()} == {"boosted_trees", "series_mean"}
+
+
 def test_backtest_leaves_out_new_series_and_keeps_the_last_price(spark):
     stored = _series(spark).where(F.col("applicable_on") != dt.date(2024, 4, 29)).union(
         _silver(spark, [("a", dt.date(2024, 4, 29), "petrol", "110")]))
