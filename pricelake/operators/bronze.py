@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from pricelake import schemas
 from pricelake.functions import json as J
-from pricelake.operators.upsert import collapse_latest, keyed_merge
+from pricelake.operators.upsert import collapse_latest, merge_by_day
 from pricelake.sources.payloads import spread
 
 NAME_LIMIT = 100
@@ -240,13 +240,14 @@ def collapse_stored(bronze: DataFrame) -> DataFrame:
 
 
 def bronze_merge(stored: DataFrame, incoming: DataFrame, run_ts: Column) -> DataFrame:
-    """Upsert collapsed incoming rows into collapsed stored rows on ``(city_id, applicable_on)``.
+    """Upsert collapsed incoming rows into stored rows on ``(city_id, applicable_on)``.
 
     A matched key takes the incoming ``raw_data`` and ``run_ts``; every other
     column keeps its stored value.  New keys are inserted with ``run_ts``.
-    Stored keys without incoming rows are unchanged.
+    Stored keys without incoming rows are unchanged.  Of repeated stored rows the
+    latest counts.
     """
-    return keyed_merge(
+    return merge_by_day(
         stored,
         incoming.withColumn("ingestion_timestamp", F.lit(None).cast("timestamp_ntz")),
         key=schemas.BRONZE_KEY,
@@ -254,12 +255,13 @@ def bronze_merge(stored: DataFrame, incoming: DataFrame, run_ts: Column) -> Data
         stamp="ingestion_timestamp",
         run_ts=run_ts,
         columns=schemas.BRONZE.fieldNames(),
+        day="applicable_on",
     )
 
 
 def bronze_upsert(stored: DataFrame, payloads: DataFrame, run_ts: Column) -> DataFrame:
     """The bronze table after merging ``payloads`` into ``stored`` (both as read)."""
-    return bronze_merge(collapse_stored(stored), collapse_incoming(accepted_items(payloads)), run_ts)
+    return bronze_merge(stored, collapse_incoming(accepted_items(payloads)), run_ts)
 
 
 __all__ = [

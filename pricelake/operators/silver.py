@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pricelake import schemas
 from pricelake.functions import json as J
 from pricelake.operators.bronze import collapse_stored
-from pricelake.operators.upsert import collapse_latest, keyed_merge
+from pricelake.operators.upsert import collapse_latest, merge_by_day
 
 NORMALIZED_COLUMNS = [
     "city_id",
@@ -154,24 +154,30 @@ def collapse_stored_silver(silver: DataFrame) -> DataFrame:
     return collapse_latest(silver, schemas.SILVER_KEY, "processed_timestamp", schemas.SILVER.fieldNames())
 
 
-def silver_merge(stored: DataFrame, incoming: DataFrame, run_ts: Column) -> DataFrame:
-    """Upsert normalized rows into collapsed stored silver on ``(city_id, applicable_on, fuel_type)``.
+def silver_merge(stored: DataFrame, incoming: DataFrame, run_ts: Column, gone: DataFrame | None = None) -> DataFrame:
+    """Upsert normalized rows into stored silver on ``(city_id, applicable_on, fuel_type)``.
 
     A matched key takes the incoming price and change (an incoming NULL
     overwrites) and ``run_ts``; names, state, interval, unit and currency keep
-    their stored values.  Nothing is deleted.
+    their stored values.  Of repeated stored rows the latest counts.  Nothing is
+    deleted but the keys in ``gone``, which ``incoming`` has no rows for.
     """
-    return keyed_merge(
-        stored,
+    incoming = incoming.withColumn("_gone", F.lit(False))
+    if gone is not None:
+        incoming = incoming.unionByName(gone.select(*schemas.SILVER_KEY, F.lit(True).alias("_gone")), allowMissingColumns=True)
+    merged = merge_by_day(
+        stored.withColumn("_gone", F.lit(False)),
         incoming.withColumn("processed_timestamp", F.lit(None).cast("timestamp_ntz")),
         key=schemas.SILVER_KEY,
-        updates=schemas.SILVER_UPDATES,
+        updates=[*schemas.SILVER_UPDATES, "_gone"],
         stamp="processed_timestamp",
         run_ts=run_ts,
-        columns=schemas.SILVER.fieldNames(),
+        columns=[*schemas.SILVER.fieldNames(), "_gone"],
+        day="applicable_on",
     )
+    return merged.where(~F.col("_gone")).drop("_gone")
 
 
 def silver_upsert(stored_silver: DataFrame, bronze: DataFrame, run_ts: Column) -> DataFrame:
     """The silver table after merging the normalized bronze rows into ``stored_silver``."""
-    return silver_merge(collapse_stored_silver(stored_silver), silver_normalize(bronze), run_ts)
+    return silver_merge(stored_silver, silver_normalize(bronze), run_ts)

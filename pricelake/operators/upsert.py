@@ -6,10 +6,15 @@ the update columns and the run time stamp and keeps every other stored
 column; a new key is inserted; a stored key without incoming rows is left
 unchanged.  Nothing is deleted.  An incoming NULL overwrites, so columns are
 chosen by a presence flag, never by ``coalesce``.
+
+``merge_by_day`` does the same to large layers that are written by day.  There
+repeated stored rows collapse in the same step, and one shuffle serves the
+collapse, the match and the layout.
 """
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -59,3 +64,49 @@ def keyed_merge(
             value = F.when(in_s, sc).otherwise(ic)
         out.append(value.alias(c))
     return joined.select(*out)
+
+
+def matched_by_day(
+    sides: dict[str, DataFrame], key: Sequence[str], stamp: str, columns: Sequence[str], day: str
+) -> DataFrame:
+    """One row per key with the latest row of each side (see ``collapse_latest``), NULL where a side has none.
+
+    Rows are dealt out by ranges of days, and of the other key columns where one
+    day is large.  Columns that a side lacks are NULL.
+    """
+    place = [day, *[k for k in key if k != day]]
+    numbered = [rows.withColumn("_side", F.lit(n)) for n, rows in enumerate(sides.values())]
+    rows = functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), numbered).select(*columns, "_side")
+    # A key with a NULL matches nothing, so its rows stay on their side.
+    apart = F.when(functools.reduce(Column.__or__, [F.col(k).isNull() for k in key]), F.col("_side")).alias("_apart")
+    row = F.struct(stamp, *[c for c in columns if c not in key and c != stamp])
+    latest = [F.max(F.when(F.col("_side") == n, row)).alias(name) for n, name in enumerate(sides)]
+    # Grouping needs no further shuffle, as rows with equal keys are together already.
+    return rows.repartitionByRange(*place[:2]).groupBy(*place, apart).agg(*latest)
+
+
+def merge_by_day(
+    stored: DataFrame,
+    incoming: DataFrame,
+    key: Sequence[str],
+    updates: Sequence[str],
+    stamp: str,
+    run_ts: Column,
+    columns: Sequence[str],
+    day: str,
+) -> DataFrame:
+    """Like ``keyed_merge``, but of repeated stored rows the latest counts, and the result is dealt out by day."""
+    merged = matched_by_day({"_s": stored, "_i": incoming}, key, stamp, columns, day)
+    in_s, in_i = F.col("_s").isNotNull(), F.col("_i").isNotNull()
+    out = []
+    for c in columns:
+        if c in key:
+            value = F.col(c)
+        elif c == stamp:
+            value = F.when(in_i, run_ts).otherwise(F.col(f"_s.{c}"))
+        elif c in updates:
+            value = F.when(in_i, F.col(f"_i.{c}")).otherwise(F.col(f"_s.{c}"))
+        else:
+            value = F.when(in_s, F.col(f"_s.{c}")).otherwise(F.col(f"_i.{c}"))
+        out.append(value.alias(c))
+    return merged.select(*out)

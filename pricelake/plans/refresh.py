@@ -188,15 +188,11 @@ def extract_to_bronze(
             ),
         )
         if any_order:
-            dates = accepted.select("applicable_on").distinct()
-            stored = store.read_base("bronze", dates)
             store.append("bronze_items", accepted)
-            incoming = B.collapse_incoming(store.read_dates("bronze_items", dates))
-        else:
-            incoming = B.collapse_incoming(accepted)
-            stored = store.read_dates("bronze", incoming.select("applicable_on"))
-        merged = B.bronze_merge(stored, incoming, ts_literal(params.run_ts))
-        store.overwrite_partitions("bronze", merged)
+            accepted = store.read_dates("bronze_items", accepted)
+        incoming = B.collapse_incoming(accepted)
+        merge = lambda stored: B.bronze_merge(stored, incoming, ts_literal(params.run_ts))
+        store.upsert("bronze", merge, accepted, from_base=any_order)
         store.drop_staging(staging)
         return n_items, n_fetch_failed + n_rejects
 
@@ -247,10 +243,8 @@ def transform_to_silver(
         good = units.where(F.size("reasons") == 0).select(*S.NORMALIZED_COLUMNS)
         n_good, n_rejects = _split_counts(units)
         quarantine_fuel_units(store, units)
-        read = store.read_base if any_order else store.read_dates
-        stored = read("silver", good.select("applicable_on"))
-        merged = S.silver_merge(stored, good, ts_literal(params.run_ts))
-        store.overwrite_partitions("silver", merged)
+        merge = lambda stored: S.silver_merge(stored, good, ts_literal(params.run_ts))
+        store.upsert("silver", merge, good, from_base=any_order)
         store.drop_staging(staging)
         return n_good, n_rejects
 

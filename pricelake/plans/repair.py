@@ -12,12 +12,13 @@ and a run after a finished one changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelake import schemas
 from pricelake.operators import gold as G
 from pricelake.operators import silver as S
+from pricelake.operators.upsert import matched_by_day
 from pricelake.plans.refresh import RefreshParams, quarantine_fuel_units, ts_literal
 from pricelake.plans.store import LAYOUT, LayerStore
 
@@ -53,18 +54,34 @@ def _rewrite(store: LayerStore, name: str, rows: DataFrame, changes: DataFrame)
     store.clear_partitions(name, sorted(emptied))
 
 
+def _silver_changes(stored: DataFrame, units: DataFrame, good: DataFrame, listing: DataFrame) -> DataFrame:
+    """Like ``_changes``; stored rows that no good row matches only matter as leftovers."""
+    sides = {"_stored": stored, "_good": good, "_rejected": units.where(F.size("reasons") > 0), "_listing": listing}
+    matched = matched_by_day(sides, schemas.SILVER_KEY, "processed_timestamp", schemas.SILVER.fieldNames(), "applicable_on")
+    # Rows of one city and day are together already.
+    item = Window.partitionBy("applicable_on", "city_id")
+    listed = F.max(F.col("_listing").isNotNull()).over(item) & F.col("city_id").isNotNull() & F.col("applicable_on").isNotNull()
+    leftover = F.col("_rejected").isNull() & F.col("_listed")
+    old, new = (
+        F.when(F.col(side).isNotNull(), F.struct(*[F.col(f"{side}.{c}").alias(c) for c in schemas.SILVER_UPDATES])).alias(name)
+        for side, name in (("_stored", "old"), ("_good", "new"))
+    )
+    rows = matched.withColumn("_listed", listed).where(F.col("_good").isNotNull() | (F.col("_stored").isNotNull() & leftover))
+    return rows.select(*schemas.SILVER_KEY, old, new).where(~F.col("old").eqNullSafe(F.col("new")))
+
+
 def _repair_silver(store: LayerStore, stamp: Column) -> DataFrame:
     key = schemas.SILVER_KEY
-    bronze, stored = store.read("bronze"), store.read("silver")
+    bronze = store.read("bronze")
     _, units = store.staging_table("repair_units", S.fuel_units(bronze))
+    _, listing = store.staging_table("repair_listing", S.listing_items(bronze))
     quarantine_fuel_units(store, units)
     good = units.where(F.size("reasons") == 0).select(*S.NORMALIZED_COLUMNS)
-    leftovers = stored.join(S.listing_items(bronze), schemas.BRONZE_KEY, "left_semi").join(units, key, "left_anti")
-    # Stored rows without a counterpart below only matter as leftovers.
-    compared = stored.join(good, key, "left_semi").unionByName(leftovers)
-    _, changes = store.staging_table("repair_silver", _changes(compared, good, key, schemas.SILVER_UPDATES))
+    _, changes = store.staging_table("repair_silver", _silver_changes(store.rows("silver"), units, good, listing))
+    # The calendar bounds the number of days.
+    fresh = good.join(F.broadcast(changes.select("applicable_on").distinct()), "applicable_on", "left_semi")
     removed = changes.where("new is null")
-    _rewrite(store, "silver", S.silver_merge(stored, good, stamp).join(removed, key, "left_anti"), changes)
+    store.upsert("silver", lambda stored: S.silver_merge(stored, fresh, stamp, removed), changes)
     return _report("silver", changes, key, "retail_price")
 
 

@@ -17,14 +17,18 @@ bronze_items   ``applicable_on``    append of a stream's accepted items
 bronze_base    ``applicable_on``    bronze as it was before a stream changed it
 silver_base    ``applicable_on``    silver as it was before a stream changed it
 kept_days      (none)               append: the days held in the two above
+imports        (none)               append: where imported tables lie
 =============  ===================  =========================================
 
 Date partitions let the upsert read and rewrite only the dates a batch
 touches: the batch's distinct dates, whose number the calendar bounds, become a
-plain filter, so Spark skips the other folders.  Writes are rebalanced by the
-size of the data: a large date is split over several tasks, small dates share
+plain filter, so Spark skips the other folders.  Rows are dealt out by date before
+they are written: a large date is split over several tasks, small dates share
 one.  Rows are sorted by key, so lookups by city use row-group statistics.
 
+Imported bronze and silver are not copied.  They are read where they lie until the
+first merge, which writes the whole table; until then their files must stay.
+
 A merge that reads the table it rewrites is first written to a staging copy
 in the store; the table is then overwritten from that copy, so a lost
 executor can recompute from durable inputs and re-running a stage converges.
@@ -37,9 +41,10 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -67,8 +72,12 @@ LAYOUT: dict[str, tuple[StructType, str | None, list[str]]] = {
     "bronze_base": (schemas.BRONZE, "applicable_on", schemas.BRONZE_KEY),
     "silver_base": (schemas.SILVER, "applicable_on", schemas.SILVER_KEY),
     "kept_days": (schemas.KEPT_DAYS, None, []),
+    "imports": (schemas.IMPORTS, None, []),
 }
 
+# Imported layers that are read in place, with what makes one row of each key.
+IN_PLACE = {"bronze": ("bronze_prices", collapse_stored), "silver": ("silver_prices", collapse_stored_silver)}
+
 
 class LayerStore:
     """Parquet tables of one refresh under ``root``."""
@@ -76,6 +85,7 @@ class LayerStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = prepare(spark)
         self.root = root.rstrip("/")
+        self._imports: dict[str, Row] | None = None
 
     @classmethod
     def create(cls, spark: SparkSession, label: str = "store") -> "LayerStore":
@@ -103,38 +113,66 @@ class LayerStore:
     # -- reads ---------------------------------------------------------------------------
     def read(self, name: str) -> DataFrame:
         """The table as stored; a table never written yet reads as empty."""
+        rows, source = self.rows(name), self._unwritten_import(name)
+        return IN_PLACE[name][1](rows) if source and source["keyed"] else rows
+
+    def _unwritten_import(self, name: str) -> Row | None:
+        """Where an imported table lies, until the store has a whole one of its own."""
+        if name not in IN_PLACE:
+            return None
+        if self._imports is None:
+            self._imports = {r["layer"]: r for r in self.rows("imports").collect()}
+        source = self._imports.get(name)
+        return source if source and not self._exists(f"{self.path(name)}/_SUCCESS") else None
+
+    def rows(self, name: str) -> DataFrame:
+        """The table's rows; those of an imported table may repeat."""
         schema, _, _ = LAYOUT[name]
+        if source := self._unwritten_import(name):
+            return read_table(self.spark, source["folder"], IN_PLACE[name][0])
         if not self._exists(self.path(name)):
             return self.spark.createDataFrame([], schema)
         df = self.spark.read.schema(schema).parquet(self.path(name))
         return df.select(*schema.fieldNames())
 
     def read_dates(self, name: str, dates: DataFrame) -> DataFrame:
-        """Rows of the partitions named in ``dates`` (one column, the partition column)."""
+        """Rows of the partitions named in ``dates`` (in its column of that name)."""
+        _, part, _ = LAYOUT[name]
+        return self.read(name).where(F.col(part).isin(self._listed(name, dates)))
+
+    def _listed(self, name: str, dates: DataFrame) -> list[_dt.date]:
+        """The distinct dates; the calendar bounds their number, and a plain filter lets Spark skip other folders."""
         _, part, _ = LAYOUT[name]
-        # The calendar bounds how many dates there are; a plain filter lets Spark skip the other folders.
-        wanted = [r[0] for r in dates.select(part).where(F.col(part).isNotNull()).distinct().collect()]
-        return self.read(name).where(F.col(part).isin(wanted))
+        return [r[0] for r in dates.select(part).where(F.col(part).isNotNull()).distinct().collect()]
 
     def read_base(self, name: str, dates: DataFrame) -> DataFrame:
-        """Rows of the given days of bronze or silver as they were when this was first asked for them."""
+        """Rows of the given days of bronze or silver as they were when this was first asked for them.
+
+        They may repeat if they were imported.
+        """
         _, part, _ = LAYOUT[name]
         kept = self.read("kept_days").where(F.col("layer") == name).select(F.col("day").alias(part))
         new = [r[0] for r in dates.select(part).where(F.col(part).isNotNull()).distinct().subtract(kept).collect()]
         if new:
             # The days are noted last: after a stop in between, the same unchanged rows are copied again.
-            self._put_partitions(f"{name}_base", self.read(name).where(F.col(part).isin(new)))
+            rows = self.rows(name).where(F.col(part).isin(new))
+            if self._unwritten_import(name):
+                rows = rows.repartitionByRange(part, "city_id")
+            self._put_partitions(f"{name}_base", rows)
             self.append("kept_days", self.spark.createDataFrame([(name, day) for day in new], schemas.KEPT_DAYS))
         return self.read_dates(f"{name}_base", dates)
 
     # -- writes --------------------------------------------------------------------------
-    def _layout(self, name: str, df: DataFrame) -> DataFrame:
+    def _dealt(self, name: str, df: DataFrame) -> DataFrame:
+        """Rows dealt out by date: large dates go to several tasks, small ones share a task."""
         schema, part, key = LAYOUT[name]
         df = df.select(*schema.fieldNames())
-        if part and key:
-            # Rebalancing splits large dates over several tasks and lets small ones share a task.
-            return df.hint("rebalance", F.col(part)).sortWithinPartitions(part, *key)
-        return df
+        return df.hint("rebalance", F.col(part)) if part and key else df
+
+    def _sorted(self, name: str, df: DataFrame) -> DataFrame:
+        schema, part, key = LAYOUT[name]
+        df = df.select(*schema.fieldNames())
+        return df.sortWithinPartitions(part, *[k for k in key if k != part]) if part and key else df
 
     def _stage(self, name: str, df: DataFrame, prefix: str = "") -> tuple[str, DataFrame]:
         schema, _, _ = LAYOUT[name]
@@ -142,16 +180,42 @@ class LayerStore:
         df.select(*schema.fieldNames()).write.mode("overwrite").parquet(path)
         return path, self.spark.read.schema(schema).parquet(path)
 
+    def upsert(
+        self, name: str, merge: Callable[[DataFrame], DataFrame], dates: DataFrame, from_base: bool = False
+    ) -> None:
+        """Rewrite the given dates of bronze or silver with what ``merge`` makes of their stored rows.
+
+        ``merge`` also collapses repeated rows and deals its result out by date;
+        dates for which it returns nothing are emptied.
+        With ``from_base`` it gets the rows that ``read_base`` keeps.
+        """
+        _, part, _ = LAYOUT[name]
+        listed = self._listed(name, dates)
+        asked = F.col(part).isin(listed)
+        stored = self.read_base(name, dates) if from_base else self.rows(name).where(asked)
+        if self._unwritten_import(name):
+            # The other dates are only in the imported table yet, which a stopped write leaves as it is.
+            others = self.rows(name).where(~F.coalesce(asked, F.lit(False)))
+            self._write_whole(name, merge(stored.unionByName(others) if from_base else self.rows(name)))
+        else:
+            self._overwrite(name, merge(stored), listed)
+
     def overwrite_partitions(self, name: str, df: DataFrame) -> None:
         """Rewrite exactly the partitions present in ``df`` (dynamic partition overwrite)."""
+        self._overwrite(name, self._dealt(name, df))
+
+    def _overwrite(self, name: str, df: DataFrame, dates: Sequence[_dt.date] = ()) -> None:
         staging, staged = self._stage(name, df, MERGE)
         self._put_partitions(name, staged)
+        if dates:
+            self.clear_partitions(name, sorted(set(dates) - set(self._listed(name, staged))))
         self._delete_own(staging)
 
     def _put_partitions(self, name: str, staged: DataFrame) -> None:
+        """Write rows that are dealt out by date already."""
         _, part, _ = LAYOUT[name]
         (
-            self._layout(name, staged)
+            self._sorted(name, staged)
             .write.mode("overwrite")
             .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
             .option("partitionOverwriteMode", "dynamic")
@@ -188,20 +252,23 @@ class LayerStore:
         ``reads_self`` marks a ``df`` computed from this table, which is then
         written to a staging copy first.
         """
-        schema, part, _ = LAYOUT[name]
         staging = None
         if reads_self:
             staging, df = self._stage(name, df)
-        writer = self._layout(name, df).write.mode("overwrite").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+        self._write_whole(name, self._dealt(name, df))
+        if staging:
+            self._delete_own(staging)
+
+    def _write_whole(self, name: str, df: DataFrame) -> None:
+        _, part, _ = LAYOUT[name]
+        writer = self._sorted(name, df).write.mode("overwrite").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         if part:
             writer = writer.partitionBy(part)
         writer.parquet(self.path(name))
-        if staging:
-            self._delete_own(staging)
 
     def append(self, name: str, df: DataFrame) -> None:
         _, part, _ = LAYOUT[name]
-        writer = self._layout(name, df).write.mode("append").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+        writer = self._sorted(name, self._dealt(name, df)).write.mode("append").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         if part:
             writer = writer.partitionBy(part)
         writer.parquet(self.path(name))
@@ -234,18 +301,17 @@ class LayerStore:
 
         With ``keyed`` the bronze and silver layers hold one row per key, so
         repeated stored keys collapse to the latest row (greatest time stamp,
-        ties by the other columns).  Without it they are copied as stored,
+        ties by the other columns).  Without it they are taken as stored,
         repeats included, for jobs defined over the table exactly as it is.
-        The gold state table and the run log are copied as they are.
+        Both are read in place until a merge writes them.  The gold state table
+        and the run log are copied as they are.
         """
         spark = self.spark
         tables = {}
-        if "bronze" in layers:
-            bronze = read_table(spark, source_dir, "bronze_prices")
-            tables["bronze"] = collapse_stored(bronze) if keyed else bronze
-        if "silver" in layers:
-            silver = read_table(spark, source_dir, "silver_prices")
-            tables["silver"] = collapse_stored_silver(silver) if keyed else silver
+        in_place = [(name, source_dir, keyed) for name in layers if name in IN_PLACE]
+        if in_place:
+            self.append("imports", spark.createDataFrame(in_place, schemas.IMPORTS))
+            self._imports = None
         if "gold_state" in layers:
             tables["gold_state"] = read_table(spark, source_dir, "state_analytics")
         if "run_log" in layers:

@@ -9,6 +9,7 @@ import pytest
 from pricelake import schemas
 from pricelake.operators.drift import layer_drift
 from pricelake.operators.gold import state_analytics
+from pricelake.operators.silver import silver_merge
 from pricelake.plans import repair
 from pricelake.plans import refresh as R
 from pricelake.plans.store import LayerStore
@@ -121,3 +122,26 @@ def test_a_repair_that_stopped_before_gold_is_completed(spark, monkeypatch):
         with pytest.raises(RuntimeError):
             repair.repair_layers(store)
     assert changes(repair.repair_layers(store)) == GOLD
+
+
+def test_imported_layers_are_first_written_by_a_merge(spark, tmp_path):
+    """A made-up source with a repeated row and a day that no payload touches."""
+    later = (*silver("a", NEXT, "petrol", 5)[:-1], THEN + dt.timedelta(1))
+    spark.createDataFrame([silver("a", NEXT, "petrol", 4), later, silver("b", DAY, "lpg", 3)], schemas.SILVER).write.parquet(f"{tmp_path}/silver_prices.parquet")
+    spark.createDataFrame([bronze("b", DAY, fuels(petrol=2))], schemas.BRONZE).write.parquet(f"{tmp_path}/bronze_prices.parquet")
+    store = LayerStore.create(spark, "t-import").import_layers(str(tmp_path), ("bronze", "silver"))
+    prices = lambda store: {(r.city_id, r.fuel_type, r.retail_price) for r in store.read("silver").collect()}
+    assert not store._exists(store.path("silver"))  # a copy would shuffle and write every row once more
+    assert prices(store) == {("a", "petrol", 5), ("b", "lpg", 3)}
+    R.transform_to_silver(LayerStore(spark, store.root))
+    assert store._exists(store.path("silver")) and not store._exists(store.path("bronze"))
+    assert prices(store) == {("a", "petrol", 5), ("b", "lpg", 3), ("b", "petrol", 2)}
+    assert store.read("silver").count() == 3
+
+
+def test_a_merge_deals_rows_out_once(spark):
+    """The collapse of repeated rows, the match and the layout by day share one shuffle."""
+    stored = spark.createDataFrame([silver("a", DAY, "petrol", 1), silver("a", DAY, "petrol", 1)], schemas.SILVER)
+    merged = silver_merge(stored, stored.drop("processed_timestamp").limit(1).localCheckpoint(), R.ts_literal(THEN))
+    assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    assert merged.count() == 1
